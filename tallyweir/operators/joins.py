@@ -1,0 +1,27 @@
+"""Joining many rows to a table with one row per key, when one key may hold most of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 32
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``table`` is within the session's broadcast threshold."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner", spread_by: str = "record_offset"
+) -> DataFrame:
+    """Join ``rows``, static or streaming, to ``table``; ``how`` is ``inner`` or ``left``.
+
+    A table that passes the size check is broadcast, so ``rows`` aren't shuffled at all. A larger one is
+    copied once per salt, and ``spread_by`` deals the rows of a hot key out over the copies.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")

@@ -1,0 +1,48 @@
+"""Finding records that a sender sent again under a new offset."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyweir.functions.clock import duration
+from tallyweir.functions.text import byte_length
+from tallyweir.operators.records import whole_records
+from tallyweir.operators.windows import with_preceding
+from tallyweir.schemas import PARTITION, RECORD
+from tallyweir.workspace import materialize
+
+CONTENT = [*PARTITION, "record_key", "payload"]
+
+
+def _with_recurring_content(records: DataFrame) -> DataFrame:
+    """The records whose content hash occurs at several offsets. A collision only adds a candidate."""
+    hashed = records.where(byte_length(F.col("payload")) > 0).withColumn("content_hash", F.xxhash64(*CONTENT))
+    recurring = (
+        hashed.groupBy("content_hash")
+        .agg((F.min("record_offset") < F.max("record_offset")).alias("recurs"))
+        .where("recurs")
+        .select("content_hash")
+    )
+    return whole_records(hashed.join(materialize(recurring, "recurring-content"), "content_hash", "left_semi"))
+
+
+def sender_retries(records: DataFrame, within: float = 60) -> DataFrame:
+    """The records that repeat the key and payload of their predecessor within ``within`` seconds.
+
+    A predecessor is the nearest lower record of the partition with the same bytes. ``original_offset`` is
+    where the chain of retries began. Most content is unique and is set aside by its hash; the rest is
+    compared byte for byte.
+    """
+    offset = F.col("record_offset")
+    linked = with_preceding(
+        _with_recurring_content(records),
+        CONTENT,
+        offset,
+        previous=(F.max, F.struct("record_offset", "append_time")),
+    )
+    is_retry = F.abs(F.col("append_time") - F.col("previous.append_time")) <= duration(within)
+    marked = linked.select(
+        *CONTENT, offset, F.when(is_retry, F.col("previous.record_offset")).alias("previous_offset")
+    )
+    is_original = F.col("previous_offset").isNull()
+    chained = with_preceding(marked, CONTENT, offset, original_offset=(F.max, F.when(is_original, offset)))
+    return chained.where(~is_original).select(*RECORD, "previous_offset", "original_offset")

@@ -1,0 +1,14 @@
+"""The Spark session used by the command line."""
+
+from pyspark.sql import SparkSession
+
+
+def build_session(name: str = "tallyweir", master: str | None = None, **settings: str) -> SparkSession:
+    """Return a session; anything not given here comes from ``spark-submit`` or the cluster's defaults.
+
+    No result depends on a session setting, so the library works just as well in a session built elsewhere.
+    """
+    builder = SparkSession.builder.appName(name).config(map=settings)
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()
