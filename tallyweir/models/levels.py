@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.text import mask_numbers
+from tallyweir.functions.text import blank_separated, mask_numbers
 from tallyweir.operators.logs import filter_level, log_lines
 from tallyweir.operators.records import count_records
 
@@ -28,7 +28,7 @@ def train_level_model(lines: DataFrame, path: str) -> None:
     masked = lines.withColumn("pattern", mask_numbers(F.col("message")))
     examples = count_records(masked, ["log_level", "pattern"], "weight").select(
         (F.array_position(F.lit(LEVELS), F.col("log_level")) - 1).alias("label"),
-        F.split("pattern", " ").alias("words"),
+        blank_separated(F.col("pattern")).alias("words"),
         "weight",
     )
     # One wordless example per level keeps every level in the model, even one that the lines lack.
@@ -45,5 +45,5 @@ def train_level_model(lines: DataFrame, path: str) -> None:
 
 def predict_levels(lines: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_level`` to a table or stream of lines, from ``message`` alone, with a saved model."""
-    worded = lines.withColumn("words", F.split(mask_numbers(F.col("message")), " "))
+    worded = lines.withColumn("words", blank_separated(mask_numbers(F.col("message"))))
     return PipelineModel.load(path).transform(worded).select(*lines.columns, "predicted_level")

@@ -23,20 +23,30 @@ def message_pattern(message: Column) -> Column:
     return mask_numbers(F.regexp_replace(message, DECORATION_PATTERN, ""))
 
 
-def _variable_places(templates: DataFrame, least_variants: int) -> DataFrame:
-    """For each template with words that prove to be variables, its hash and the ``places`` of those words.
+def _with_id(texts: DataFrame, column: str) -> DataFrame:
+    return texts.withColumn(f"{column}_id", F.xxhash64(column))
 
-    A place is also a variable if it holds the wildcard in a template that is otherwise the same.
-    """
-    words = F.split("template", " ")
+
+def _slots(texts: DataFrame, column: str) -> DataFrame:
+    """One row per ``word`` of each text: its ``place``, the text's ``length``, and a hash of its context."""
+    words = F.split(column, " ")
     hashes = F.transform(words, lambda word, place: F.xxhash64(word, place))
     whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, part: total.bitwiseXOR(part))
-    is_wildcard = F.col("word") == WILDCARD
-    slots = (
-        templates.select(F.xxhash64("template").alias("template_id"), whole.alias("whole"), words.alias("words"))
-        .select("template_id", "whole", F.posexplode("words").alias("place", "word"))
-        .withColumn("context", F.xxhash64(F.col("whole").bitwiseXOR(F.xxhash64("word", "place")), "place"))
+    others = F.col("whole").bitwiseXOR(F.xxhash64("word", "place"))
+    return (
+        _with_id(texts, column)
+        .withColumns({"whole": whole, "words": words, "length": F.size(words)})
+        .select(f"{column}_id", "whole", "length", F.posexplode("words").alias("place", "word"))
+        .withColumn("context", F.xxhash64(others, "place"))
     )
+
+
+def _variable_places(templates: DataFrame, least_variants: int) -> DataFrame:
+    """For each template with words that prove to be variables, the ``places`` of those words.
+
+    A place is also a variable if it holds the wildcard in a template that is otherwise the same.
+    """
+    slots, is_wildcard = _slots(templates, "template"), F.col("word") == WILDCARD
     variable = (
         slots.groupBy("context")
         .agg(F.count("*").alias("variants"), F.bool_or(is_wildcard).alias("is_known"))
@@ -50,32 +60,57 @@ def _variable_places(templates: DataFrame, least_variants: int) -> DataFrame:
     )
 
 
-def learn_templates(records: DataFrame, least_variants: int = 4, passes: int = 4) -> DataFrame:
-    """The ``template`` of each ``pattern`` in the valid lines of any level."""
-    patterns = log_lines(records).select(message_pattern(F.col("message")).alias("pattern")).distinct()
-    learnt = materialize(patterns, "patterns").withColumn("template", F.col("pattern"))
+def learn_templates(records: DataFrame, least_variants: int = 4, passes: int = 2) -> DataFrame:
+    """The model: a table of each ``template`` found in the valid lines of any level."""
+    patterns = log_lines(records).select(message_pattern(F.col("message")).alias("template"))
+    templates = materialize(patterns.distinct(), "patterns")
     masked = F.transform(
         F.split("template", " "),
         lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word),
     )
     for _ in range(passes):
-        found = materialize(_variable_places(learnt.select("template").distinct(), least_variants), "variables")
-        if found.isEmpty():
-            break
-        learnt = (
-            learnt.withColumn("template_id", F.xxhash64("template"))
-            .join(found, "template_id", "left")
-            .select("pattern", F.array_join(masked, " ").alias("template"))
+        wider = (
+            _with_id(templates, "template")
+            .join(_variable_places(templates, least_variants), "template_id", "left")
+            .select(F.array_join(masked, " ").alias("template"))
         )
-    return learnt
+        templates = materialize(wider.distinct(), "templates")
+    return templates
+
+
+def match_templates(patterns: DataFrame, templates: DataFrame) -> DataFrame:
+    """For each distinct ``pattern`` that fits a template, the fitting one with the most variables.
+
+    A template is only tried on the patterns that have its rarest fixed word in the same place.
+    """
+    slot = ["length", "place", "word"]
+    fixed = _slots(templates, "template").where(F.col("word") != WILDCARD)
+    anchors = (
+        fixed.join(fixed.groupBy(*slot).count(), slot)
+        .groupBy("template_id")
+        .agg(F.min(F.struct("count", *slot)).alias("rarest"))
+        .select("template_id", "rarest.*")
+    )
+    words = F.split("template", " ")
+    agreement = F.zip_with(words, F.split("pattern", " "), lambda own, other: (own == WILDCARD) | (own == other))
+    fixed_words = F.size(F.array_remove(words, WILDCARD))
+    return (
+        _slots(patterns, "pattern")
+        .join(anchors, slot)
+        .join(_with_id(templates, "template"), "template_id")
+        .join(_with_id(patterns, "pattern"), "pattern_id")
+        .where(~F.array_contains(agreement, False))
+        .groupBy("pattern")
+        .agg(F.min_by("template", F.struct(fixed_words, "template")).alias("template"))
+    )
 
 
 def errors_per_template(records: DataFrame, templates: DataFrame) -> DataFrame:
-    """ERROR lines per template and minute. A pattern that ``templates`` lacks is its own template."""
+    """ERROR lines per template and minute. A message that fits none of ``templates`` is its own."""
     lines = minute_buckets(error_lines(records)).withColumn("pattern", message_pattern(F.col("message")))
+    counts = materialize(count_records(lines, ["pattern", "log_time"], "log_count"), "pattern-minutes")
     return (
-        count_records(lines, ["pattern", "log_time"], "log_count")
-        .join(templates, "pattern", "left")
+        counts.join(match_templates(counts.select("pattern").distinct(), templates), "pattern", "left")
         .groupBy(F.coalesce("template", "pattern").alias("template"), "log_time")
         .agg(F.sum("log_count").alias("log_count"))
     )

@@ -10,8 +10,13 @@ def stated_queries() -> list[str]:
     return sorted(path.stem for path in FOLDER.glob("*/*.sql"))
 
 
+def with_definitions(select: str) -> str:
+    """Make a statement of a query that uses the shared definitions of records, lines and words."""
+    definitions = (FOLDER / "decoded_records.sql").read_text(encoding="utf-8")
+    return f"{definitions}SELECT * FROM (\n{select})"
+
+
 def expected_sql(name: str) -> str:
     """One statement, over views named like the data folder's tables, for the result of query ``name``."""
     (path,) = FOLDER.glob(f"*/{name}.sql")
-    definitions = (FOLDER / "decoded_records.sql").read_text(encoding="utf-8")
-    return f"{definitions}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return with_definitions(path.read_text(encoding="utf-8"))

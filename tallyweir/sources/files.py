@@ -14,6 +14,7 @@ from tallyweir.sources.base import RecordSource, Topics, check_start
 from tallyweir.workspace import materialize
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
+DEFAULT_WINDOWS = 2
 # Spark would otherwise skip any file that is a week older than the newest one.
 ANY_FILE_AGE = "36500d"
 
@@ -69,7 +70,7 @@ class FileSource(RecordSource):
     def resume(self, topics: Topics, positions: DataFrame) -> DataFrame:
         return unread_records(self.subscribe(topics), positions)
 
-    def offset_windows(self, count: int = 2) -> list["FileSource"]:
+    def offset_windows(self, count: int = DEFAULT_WINDOWS) -> list["FileSource"]:
         """Split a finished archive, in whatever row order, into ordered sources to be read one after another.
 
         Each is a single batch of a similar share of the rows, and all its offsets lie below the next one's.
