@@ -96,6 +96,7 @@ def build_parser() -> ArgumentParser:
     command("word-totals", commands.word_totals, _source, _every(5), _windows, _folder)
     parser = command("error-totals", commands.error_totals, _source, _every(5), _windows, _folder_or_database)
     parser.add_argument("--self-seeding", action="store_true", help="also read partitions without a position")
+    parser.add_argument("--no-holes", action="store_true", help="fail if offsets are missing before a batch")
     command("read-tallies", commands.read_tallies, _source, _every(5), _windows, _folder_or_database)
     command("log-archive", commands.log_archive, _source, _every(5), _windows, _folder)
 

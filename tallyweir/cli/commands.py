@@ -104,7 +104,8 @@ def word_totals(options: Namespace) -> None:
 
 def error_totals(options: Namespace) -> None:
     """Keep ERROR totals per minute, exactly once."""
-    _run_in_order(errors.start_error_totals, options, _store(options), self_seeding=options.self_seeding)
+    settings = {"self_seeding": options.self_seeding, "allow_holes": not options.no_holes}
+    _run_in_order(errors.start_error_totals, options, _store(options), **settings)
 
 
 def read_tallies(options: Namespace) -> None:

@@ -7,7 +7,6 @@ run of capitals) and a message without line breaks. Every function takes the raw
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyweir.functions.clock import HOUR, MINUTE, SECOND, duration
 from tallyweir.functions.text import utf8_text
 
 # The accepted times: any month may name days up to 31, and 24:00:00 is allowed; year 0000 is not.
@@ -16,12 +15,17 @@ CLOCK_PATTERN = r"(?:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d|24:00:00)"
 STAMP_PATTERN = rf"\A{DATE_PATTERN} {CLOCK_PATTERN}"
 HEADER_PATTERN = rf"{STAMP_PATTERN}\s[A-Z]"
 # A dot matches anything but LF, CR, U+0085, U+2028 and U+2029.
-LINE_PATTERN = rf"{HEADER_PATTERN}.*+\z"
+LINE_PATTERN = rf"{HEADER_PATTERN}.*\z"
 
 STAMP_LENGTH = 19
 LEVEL_START = STAMP_LENGTH + 2
 
 
+def _ascii_field(line: Column, start: int, length: int) -> Column:
+    """A header is ASCII, so its fields can be cut out by bytes, without counting characters."""
+    return F.substring(line.cast("binary"), start, length).cast("string")
+
+
 def has_stamp(line: Column) -> Column:
     """Whether the line begins with an accepted time."""
     return line.cast("string").rlike(STAMP_PATTERN)
@@ -39,14 +43,13 @@ def is_valid(line: Column) -> Column:
 
 def has_level(line: Column, level: str) -> Column:
     """Whether exactly ``level`` stands where a level belongs. Much cheaper than parsing the line."""
-    text = line.cast("string")
-    following = F.substring(text, LEVEL_START + len(level), 1)
-    return (F.substring(text, LEVEL_START, len(level)) == level) & ~following.between("A", "Z")
+    following = _ascii_field(line, LEVEL_START + len(level), 1)
+    return (_ascii_field(line, LEVEL_START, len(level)) == level) & ~following.between("A", "Z")
 
 
 def line_stamp(line: Column) -> Column:
     """The time as it was written."""
-    return F.substring(line.cast("string"), 1, STAMP_LENGTH)
+    return _ascii_field(line, 1, STAMP_LENGTH)
 
 
 def stamp_time(stamp: Column) -> Column:
@@ -55,19 +58,15 @@ def stamp_time(stamp: Column) -> Column:
     A day beyond the month's end means its last day, and then 24:00:00 means the next midnight. The plain
     cast rejects those two forms, so only they pay for the arithmetic.
     """
-
-    def field(start: int) -> Column:
-        return F.substring(stamp, start, 2).try_cast("int")
-
-    month = F.substring(stamp, 1, 7).try_cast("date")
-    day = F.least(F.date_add(month, field(9) - 1), F.last_day(month))
-    clock = duration(SECOND) * (field(12) * HOUR + field(15) * MINUTE + field(18))
+    month_end = F.last_day(F.substring(stamp, 1, 7).try_cast("date"))
+    day = F.coalesce(F.substring(stamp, 1, 10).try_cast("date"), month_end)
+    clock = F.substring(stamp, 12, 8).try_cast("interval hour to second")
     return F.coalesce(stamp.try_cast("timestamp_ntz"), day.cast("timestamp_ntz") + clock)
 
 
 def line_level(line: Column) -> Column:
     """The level of a line with a header: ``ERROR:`` and ``ERROR_DB`` give ERROR, and ``Error`` gives E."""
-    return F.regexp_extract(line.cast("string"), "[A-Z]++", 0)
+    return F.regexp_extract(line.cast("string"), "[A-Z]+", 0)
 
 
 def line_message(line: Column, level: Column) -> Column:
@@ -77,4 +76,4 @@ def line_message(line: Column, level: Column) -> Column:
 
 def request_word(message: Column) -> Column:
     """The message's first word that starts with ``req=``, or null."""
-    return F.regexp_substr(message, F.lit(r"(?<![^ \t])req=[^ \t]*+"))
+    return F.regexp_substr(message, F.lit(r"(?<![^ \t])req=[^ \t]*"))

@@ -34,4 +34,4 @@ def blank_separated(text: Column) -> Column:
 def mask_numbers(text: Column) -> Column:
     """The non-empty pieces joined by single spaces, each one holding a digit replaced by the wildcard."""
     spaced = F.array_join(blank_separated(text), " ")
-    return F.regexp_replace(spaced, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)
+    return F.regexp_replace(spaced, "(?<![^ ])[^ 0-9]*[0-9][^ ]*", WILDCARD)

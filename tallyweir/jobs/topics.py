@@ -3,15 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyweir import schemas
-from tallyweir.operators import partitions
+from tallyweir.operators import duplicates, partitions
 from tallyweir.operators.records import decoded_records, whole_records
-from tallyweir.schemas import PARTITION, RECORD
 from tallyweir.sources import RecordSource, Topics
 from tallyweir.stores import Combine, FolderStore, Store, Table, Transaction
-from tallyweir.streaming.deliveries import take_new
+from tallyweir.streaming.deliveries import with_new_records
 from tallyweir.streaming.exactly_once import Partitions, start_positions
 from tallyweir.streaming.views import RunningView, StreamView
 
@@ -73,35 +71,14 @@ class CleanCopy(StreamView):
     takes_redeliveries = True
 
     def fold(self, records: DataFrame, transaction: Transaction) -> None:
-        new = take_new(records, transaction, self.name, ordered=False)
-        written = transaction.add(CLEAN_RECORDS, whole_records(new))
-        balance = records.select(*RECORD, F.lit(1).alias("extra")).unionByName(
-            written.select(*RECORD, F.lit(-1).alias("extra"))
-        )
-        transaction.add(REDELIVERIES, REDELIVERIES.merged(balance).where(F.col("extra") > 0))
+        def write(new: DataFrame) -> None:
+            written = transaction.add(CLEAN_RECORDS, whole_records(new))
+            transaction.add(REDELIVERIES, duplicates.extra_deliveries(records, written))
+
+        with_new_records(records, transaction, self.name, write, ordered=False)
 
     def report(self, tables: Transaction) -> DataFrame:
-        clean = tables.read(CLEAN_RECORDS).groupBy(*PARTITION).agg(F.count("*").alias("record_count"))
-        repeats = (
-            tables.read(REDELIVERIES)
-            .groupBy(*PARTITION)
-            .agg(
-                F.sum("extra").alias("extra_rows"),
-                F.count("*").alias("redelivered_records"),
-                F.max("extra").alias("most_extra"),
-            )
-        )
-        return (
-            clean.join(repeats, PARTITION, "left")
-            .fillna(0)
-            .select(
-                *PARTITION,
-                (F.col("record_count") + F.col("extra_rows")).alias("row_count"),
-                "record_count",
-                "redelivered_records",
-                (F.col("most_extra") + 1).alias("most_deliveries"),
-            )
-        )
+        return duplicates.redelivery_summary(tables.read(CLEAN_RECORDS), tables.read(REDELIVERIES))
 
 
 @dataclass(frozen=True)

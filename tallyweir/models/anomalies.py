@@ -57,12 +57,19 @@ def _with_quiet_hours(active: DataFrame) -> DataFrame:
         .scalar()
     )
     lifetime = F.filter("calendar", lambda entry: entry["hour"].between(F.col("first"), F.col("last")))
-    return (
+    grid = (
         active.groupBy("host")
         .agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
         .withColumn("calendar", calendar)
         .select("host", F.inline(lifetime))
-        .join(active, ["host", "hour"], "left")
+    )
+    figures = ["rhythm", "line_count", *(f"{kind}_count" for kind in KINDS)]
+    # One shuffle by host serves this aggregation and all the windows that follow.
+    return (
+        grid.unionByName(active, allowMissingColumns=True)
+        .repartition("host")
+        .groupBy("host", "hour")
+        .agg(*(F.max(name).alias(name) for name in figures))
         .fillna(0)
     )
 

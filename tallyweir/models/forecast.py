@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.clock import DAY, HOUR, tick_start, ticks
 from tallyweir.operators.logs import error_lines
 from tallyweir.operators.records import count_records
+from tallyweir.workspace import materialize
 
 HOURS_PER_DAY = DAY // HOUR
 # In order of preference, should they do equally well.
@@ -21,12 +22,12 @@ def hourly_errors(records: DataFrame) -> DataFrame:
     """``actual_count`` ERROR lines per topic, ``day`` and ``hour`` of appending, with zeros filled in."""
     day = ticks("append_time", DAY)
     lines = error_lines(records).withColumns({"day": day, "hour": F.hour("append_time")})
-    counts = count_records(lines, ["topic", "day", "hour"], "actual_count")
+    counts = materialize(count_records(lines, ["topic", "day", "hour"], "actual_count"), "hourly-errors")
     # The list has one entry per calendar day, however many records there are.
     days = records.agg(F.collect_set(day)).scalar()
     grid = (
         counts.groupBy("topic")
-        .agg(F.min(F.when(F.col("actual_count") > 0, F.col("day"))).alias("first_day"))
+        .agg(F.min("day").alias("first_day"))
         .withColumn("days", days)
         .select("topic", "first_day", F.array_max("days").alias("last_day"), F.explode("days").alias("day"))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.text import blank_separated, mask_numbers
 from tallyweir.operators.logs import filter_level, log_lines
 from tallyweir.operators.records import count_records
+from tallyweir.workspace import materialize
 
 LEVELS = ["DEBUG", "INFO", "WARN", "ERROR"]
 HASHED_WORDS = 2**16
@@ -23,8 +24,8 @@ def labelled_lines(records: DataFrame) -> DataFrame:
     return log_lines(filter_level(records, *LEVELS))
 
 
-def train_level_model(lines: DataFrame, path: str) -> None:
-    """Fit the model to :func:`labelled_lines` and save it in the new folder ``path``."""
+def train_level_model(lines: DataFrame) -> PipelineModel:
+    """Fit a model to :func:`labelled_lines`. It is saved and loaded like any Spark pipeline."""
     masked = lines.withColumn("pattern", mask_numbers(F.col("message")))
     examples = count_records(masked, ["log_level", "pattern"], "weight").select(
         (F.array_position(F.lit(LEVELS), F.col("log_level")) - 1).alias("label"),
@@ -40,10 +41,10 @@ def train_level_model(lines: DataFrame, path: str) -> None:
         NaiveBayes(weightCol="weight"),
         IndexToString(inputCol="prediction", outputCol="predicted_level", labels=LEVELS),
     ]
-    Pipeline(stages=stages).fit(examples.unionByName(priors)).save(path)
+    return Pipeline(stages=stages).fit(materialize(examples, "level-examples").unionByName(priors))
 
 
-def predict_levels(lines: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted_level`` to a table or stream of lines, from ``message`` alone, with a saved model."""
+def predict_levels(lines: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``predicted_level`` to a table or stream of lines, from ``message`` alone."""
     worded = lines.withColumn("words", blank_separated(mask_numbers(F.col("message"))))
-    return PipelineModel.load(path).transform(worded).select(*lines.columns, "predicted_level")
+    return model.transform(worded).select(*lines.columns, "predicted_level")

@@ -15,7 +15,7 @@ from tallyweir.operators.records import count_records
 from tallyweir.workspace import materialize
 
 # What the logger adds to a message: the rest of a level such as "ERROR_DB", and the request's id.
-DECORATION_PATTERN = r"\A[^ \t]++|(?<=[ \t])req=[^ \t]*+"
+DECORATION_PATTERN = r"\A[^ \t]+|(?<=[ \t])req=[^ \t]*"
 
 
 def message_pattern(message: Column) -> Column:

@@ -4,21 +4,50 @@ Every node moves to the first of itself and its neighbours in a hashed order, an
 ends. A constant share of the nodes vanishes in each pass whatever the graph's shape, so even a long chain
 takes only logarithmically many passes over ever fewer edges (Bögeholz, Brand and Todor, "In-database
 connected component analysis", ICDE 2020). Neighbours are aggregated and never listed, so hubs are harmless.
+The last passes would each cost several shuffles for a handful of edges, so a small remainder is finished in
+one step.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.workspace import materialize
 
+# The most edges that are finished in one task.
+REMAINDER_EDGES = 50_000
+
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    both_ways = edges.select(
-        F.explode(F.array("left", "right")).alias("node"),
-        F.explode(F.array("left", "right")).alias("neighbour"),
+    """Each node's ``target``: the first of itself and its neighbours."""
+    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("order"), F.col(end).alias("id")) for end in edges.columns]
+    return (
+        edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("first"))
+        .groupBy("node")
+        .agg(F.min_by("first.id", "first.order").alias("target"))
     )
-    first = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(seed)))
-    return both_ways.groupBy("node").agg(first.alias("target"))
+
+
+def _final_moves(remainder: DataFrame) -> DataFrame:
+    """Move each node of a graph of at most ``REMAINDER_EDGES`` edges to one node of its component."""
+
+    def unite(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for frame in frames:
+            for left, right in frame.itertuples(index=False):
+                parents[root(left)] = root(right)
+        yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "target"])
+
+    return remainder.coalesce(1).mapInPandas(unite, "node bigint, target bigint")
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -27,24 +56,24 @@ def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return rows.join(steps, column, "left").withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
+def _simple(edges: DataFrame) -> DataFrame:
+    """Each edge once, without loops."""
+    ordered = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+    return ordered.where(F.col("left") != F.col("right")).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``(left, right)`` with a ``component``, which is one of its nodes.
 
     A node whose only edges lead to itself gets no row.
     """
-    is_link = F.col("left") != F.col("right")
-    edges = materialize(edges.where(is_link).select("left", "right").distinct(), "edges")
-    labels = edges.select(F.col("left").alias("node"), F.col("right").alias("target")).limit(0)
+    edges = materialize(_simple(edges), "edges")
     passes = []
-    while not edges.isEmpty():
+    while not passes or edges.count() > REMAINDER_EDGES:
         moves = _moves(edges, seed=len(passes))
-        moves = materialize(_follow(moves, "target", moves), "moves")
-        passes.append(moves)
-        moved = _follow(_follow(edges, "left", moves), "right", moves).where(is_link)
-        ordered = moved.select(
-            F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-        )
-        edges = materialize(ordered.distinct(), "edges")
+        passes.append(materialize(_follow(moves, "target", moves), "moves"))
+        edges = materialize(_simple(_follow(_follow(edges, "left", passes[-1]), "right", passes[-1])), "edges")
+    labels = _final_moves(edges)
     for moves in reversed(passes):
         labels = _follow(moves, "target", labels)
     return labels.select("node", F.col("target").alias("component"))

@@ -1,4 +1,4 @@
-"""Finding records that a sender sent again under a new offset."""
+"""The two kinds of duplicate: a record delivered again, and content sent again under a new offset."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,35 @@ from tallyweir.workspace import materialize
 CONTENT = [*PARTITION, "record_key", "payload"]
 
 
+def extra_deliveries(rows: DataFrame, first_deliveries: DataFrame) -> DataFrame:
+    """Per record, how many of ``rows`` are ``extra``: all of them, less one if it is a first delivery."""
+    balance = rows.select(*RECORD, F.lit(1).alias("extra")).unionByName(
+        first_deliveries.select(*RECORD, F.lit(-1).alias("extra"))
+    )
+    return balance.groupBy(*RECORD).agg(F.sum("extra").alias("extra")).where(F.col("extra") > 0)
+
+
+def redelivery_summary(records: DataFrame, extras: DataFrame) -> DataFrame:
+    """Per partition, deliveries and records, from each record once and its :func:`extra_deliveries`."""
+    counts = records.groupBy(*PARTITION).agg(F.count("*").alias("record_count"))
+    repeats = extras.groupBy(*PARTITION).agg(
+        F.sum("extra").alias("extra_rows"),
+        F.count("*").alias("redelivered_records"),
+        F.max("extra").alias("most_extra"),
+    )
+    return (
+        counts.join(repeats, PARTITION, "left")
+        .fillna(0)
+        .select(
+            *PARTITION,
+            (F.col("record_count") + F.col("extra_rows")).alias("row_count"),
+            "record_count",
+            "redelivered_records",
+            (F.col("most_extra") + 1).alias("most_deliveries"),
+        )
+    )
+
+
 def _with_recurring_content(records: DataFrame) -> DataFrame:
     """The records whose content hash occurs at several offsets. A collision only adds a candidate."""
     hashed = records.where(byte_length(F.col("payload")) > 0).withColumn("content_hash", F.xxhash64(*CONTENT))

@@ -7,12 +7,13 @@ as a fresh count. Such a series grows with the calendar and not with the traffic
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions.clock import DAY, HOUR, MINUTE, duration, floor_time, ticks
+from tallyweir.functions.clock import DAY, HOUR, MINUTE, duration, floor_time, tick_start, ticks
 from tallyweir.operators.logs import error_lines, minute_buckets
 from tallyweir.operators.records import distinct_records
 from tallyweir.operators.windows import with_trailing
 
 ALL_TOPICS = "*"
+MINUTES_PER_DAY = DAY // MINUTE
 GRAINS = {"hour": HOUR, "day": DAY}
 
 
@@ -40,21 +41,26 @@ def roll_up(minutes: DataFrame) -> DataFrame:
 
 def dense_series(minutes: DataFrame, mean_minutes: int = 15) -> DataFrame:
     """Every minute of each date with errors, with the day's running total and a moving mean."""
-    zeros = (
-        minutes.select(floor_time("log_time", DAY).alias("midnight"))
-        .distinct()
-        .withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(DAY // MINUTE - 1))))
-        .select((F.col("midnight") + duration(MINUTE) * F.col("minute")).alias("log_time"))
+    minute, midnight = ticks("log_time", MINUTE), ticks("log_time", DAY) * MINUTES_PER_DAY
+    same_day = Window.partitionBy(F.to_date("log_time")).orderBy("log_time")
+    # Each counted minute brings the quiet ones after it, and a date's first one also those before it.
+    first = F.when(F.lag(minute).over(same_day).isNull(), midnight).otherwise(minute)
+    last = F.coalesce(F.lead(minute).over(same_day), midnight + MINUTES_PER_DAY) - 1
+    dense = (
+        minutes.withColumn("filled", F.sequence(first, last))
+        .withColumn("filled", F.explode("filled"))
+        .select(
+            tick_start(F.col("filled"), MINUTE).alias("log_time"),
+            F.when(F.col("filled") == minute, F.col("log_count")).otherwise(0).alias("log_count"),
+        )
     )
-    dense = zeros.join(minutes, "log_time", "left").fillna(0, ["log_count"])
     recent = with_trailing(
         dense, [], ticks("log_time", MINUTE), (1 - mean_minutes, 0), recent_count=F.sum("log_count")
     )
-    day_so_far = Window.partitionBy(F.to_date("log_time")).orderBy("log_time")
     return recent.select(
         "log_time",
         "log_count",
-        F.sum("log_count").over(day_so_far).alias("day_total"),
+        F.sum("log_count").over(same_day).alias("day_total"),
         (F.col("recent_count") / mean_minutes).alias("moving_mean"),
     )
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import HOUR, MICROSECOND, micros_between, tick_start, ticks, to_seconds
 from tallyweir.functions.text import byte_length
-from tallyweir.operators.joins import lookup
+from tallyweir.operators.sizing import lookup
 from tallyweir.operators.ranges import records_in_ranges
 from tallyweir.operators.records import count_records, distinct_records
 from tallyweir.operators.selection import exact_percentile
 from tallyweir.operators.windows import MICROSECOND_BUCKET_BITS, with_preceding
-from tallyweir.schemas import HIGHEST_OFFSET, LOWEST_OFFSET, PARTITION
+from tallyweir.schemas import HIGHEST_OFFSET, LOWEST_OFFSET, PARTITION, RECORD
 from tallyweir.workspace import materialize
 
 READER = ["group_id", "topic"]
@@ -117,13 +117,9 @@ def cover_times(commits: DataFrame) -> DataFrame:
     return ranges.where(F.col("cover_time").isNotNull()).drop("commit_time")
 
 
-def _covered_records(records: DataFrame, commits: DataFrame) -> DataFrame:
-    return records_in_ranges(distinct_records(records, "append_time"), cover_times(commits))
-
-
 def commit_latency(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and topic, how long records waited for the first commit that passed them."""
-    waits = _covered_records(records, commits).select(
+    waits = records_in_ranges(records.select(*RECORD, "append_time"), cover_times(commits)).select(
         *READER, micros_between("append_time", "cover_time").alias("wait")
     )
     waits = materialize(waits, "commit-waits")
@@ -159,7 +155,7 @@ def _backlog_changes(records: DataFrame, commits: DataFrame, partitions: DataFra
     )
     ranges = cover_times(commits).unionByName(uncovered, allowMissingColumns=True)
     stays = records_in_ranges(
-        distinct_records(records, ticks("append_time", HOUR).alias("joins")),
+        records.select(*RECORD, ticks("append_time", HOUR).alias("joins")),
         ranges.withColumn("leaves", ticks("cover_time", HOUR)),
     ).where(F.col("leaves").isNull() | (F.col("leaves") > F.col("joins")))
     moves = F.array(

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyweir.functions.clock import MICROSECOND, ticks
 from tallyweir.operators.logs import error_lines, minute_buckets
 from tallyweir.operators.ranges import records_in_ranges, with_records_below
-from tallyweir.operators.records import distinct_records
 from tallyweir.operators.windows import MICROSECOND_BUCKET_BITS, with_preceding
-from tallyweir.schemas import HIGHEST_OFFSET, PARTITION
+from tallyweir.schemas import HIGHEST_OFFSET, PARTITION, RECORD
+from tallyweir.workspace import materialize
 
 JOB_PARTITION = ["job_name", *PARTITION]
 ENTRY = ["job_name", "batch_time", *PARTITION, "from_offset", "until_offset"]
@@ -115,7 +115,8 @@ def delivery_audit(records: DataFrame, journal: DataFrame) -> DataFrame:
 
 
 def _error_minutes(records: DataFrame) -> DataFrame:
-    return distinct_records(minute_buckets(error_lines(records)), "log_time")
+    """The ERROR lines' minutes, written so that the range join, which reads them twice, parses only once."""
+    return materialize(minute_buckets(error_lines(records)).select(*RECORD, "log_time"), "error-minutes")
 
 
 def batch_errors(records: DataFrame, journal: DataFrame) -> DataFrame:

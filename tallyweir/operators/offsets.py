@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.joins import lookup
+from tallyweir.operators.sizing import lookup
 from tallyweir.schemas import PARTITION
 
 # The outcomes of :func:`judge_ranges` that make a batch fail.
@@ -38,15 +38,16 @@ def offset_ranges(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def next_ranges(positions: DataFrame, batch: DataFrame) -> DataFrame:
+def next_ranges(positions: DataFrame, batch: DataFrame, allow_holes: bool = True) -> DataFrame:
     """The ranges that lead from a reader's ``positions`` past a ``batch`` of unread records.
 
-    A range starts at the position, so ranges adjoin across offset holes. An idle partition has equal ends.
+    A range starts at the position, so ranges adjoin across offset holes. Without ``allow_holes`` it starts
+    at its first record, and so fails the guard if records before that are missing. An idle partition's
+    range has equal ends.
     """
+    start = F.coalesce("next_offset", "from_offset") if allow_holes else F.coalesce("from_offset", "next_offset")
     return positions.join(offset_ranges(batch), PARTITION, "full").select(
-        *PARTITION,
-        F.coalesce("next_offset", "from_offset").alias("from_offset"),
-        F.coalesce("until_offset", "next_offset").alias("until_offset"),
+        *PARTITION, start.alias("from_offset"), F.coalesce("until_offset", "next_offset").alias("until_offset")
     )
 
 

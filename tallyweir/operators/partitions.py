@@ -1,31 +1,25 @@
 """The shape of partitions: holes, load, backlog and places to replay from."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import DAY, HOUR, floor_time
 from tallyweir.functions.text import byte_length, utf8_text
-from tallyweir.operators.joins import lookup
+from tallyweir.operators.sizing import lookup
 from tallyweir.operators.ranges import with_records_below
-from tallyweir.operators.records import count_records, distinct_records
-from tallyweir.operators.windows import with_preceding
-from tallyweir.schemas import PARTITION
+from tallyweir.operators.records import count_records, distinct_records, in_offset_order
+from tallyweir.schemas import PARTITION, RECORD
 from tallyweir.workspace import materialize
 
 
-def _sized_records(records: DataFrame, *columns: str) -> DataFrame:
-    return distinct_records(records, byte_length(F.col("payload")).alias("size"), *columns)
+def _size() -> Column:
+    return byte_length(F.col("payload")).alias("size")
 
 
 def offset_holes(records: DataFrame) -> DataFrame:
     """The stretches of offsets missing between neighbouring records, with the times on both sides."""
     offset = F.col("record_offset")
-    neighbours = with_preceding(
-        distinct_records(records, "append_time"),
-        PARTITION,
-        offset,
-        previous=(F.max, F.struct("record_offset", "append_time")),
-    )
+    neighbours = in_offset_order(records.select(*RECORD, "append_time"))
     first_missing = F.col("previous.record_offset") + 1
     return neighbours.where(first_missing < offset).select(
         *PARTITION,
@@ -45,16 +39,10 @@ def catch_up_plan(records: DataFrame, positions: DataFrame, batch_size: int = 10
         .fillna(0, ["next_offset"])
         .where(offset >= F.col("next_offset"))
     )
-    ranked = with_preceding(
-        _sized_records(backlog, "next_offset"),
-        PARTITION,
-        offset,
-        earlier=(F.sum, F.lit(1)),
-        previous_offset=(F.max, offset),
-    )
-    batch_number = F.call_function("div", F.coalesce("earlier", F.lit(0)), F.lit(batch_size)) + 1
+    ranked = in_offset_order(backlog.select(*RECORD, "next_offset", _size()))
+    batch_number = F.call_function("div", F.col("rank"), F.lit(batch_size)) + 1
     return ranked.groupBy(*PARTITION, batch_number.alias("batch_number")).agg(
-        F.min(F.coalesce(F.col("previous_offset") + 1, "next_offset")).alias("from_offset"),
+        F.min(F.coalesce(F.col("previous.record_offset") + 1, "next_offset")).alias("from_offset"),
         (F.max(offset) + 1).alias("until_offset"),
         F.count("*").alias("record_count"),
         F.sum("size").alias("payload_bytes"),
@@ -96,7 +84,7 @@ def offsets_for_times(records: DataFrame, period: float = DAY) -> DataFrame:
 def partition_skew(records: DataFrame) -> DataFrame:
     """Each partition's load relative to its topic's mean, and the key with the most records in it."""
     keys = (
-        _sized_records(records, "record_key")
+        distinct_records(records, "record_key", _size())
         .groupBy(*PARTITION, "record_key")
         .agg(F.count("*").alias("records"), F.sum("size").alias("size"))
     )
@@ -129,9 +117,8 @@ def batch_spans(records: DataFrame, interval: float) -> DataFrame:
 
 def batch_loads(records: DataFrame, interval: float) -> DataFrame:
     """The number and bytes of the records that each topic took in each ``interval`` seconds."""
-    batched = records.withColumn("batch_time", floor_time("append_time", interval))
     return (
-        _sized_records(batched, "batch_time")
+        distinct_records(records, floor_time("append_time", interval).alias("batch_time"), _size())
         .groupBy("topic", "batch_time")
         .agg(F.count("*").alias("record_count"), F.sum("size").alias("payload_bytes"))
     )

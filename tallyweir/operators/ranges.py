@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.bitmaps import bits_from, offset_block
-from tallyweir.operators.records import offset_bitmaps
+from tallyweir.functions.bitmaps import BLOCK_BITS, bits_from, offset_block
+from tallyweir.operators.records import offset_bitmaps, record_pages
 from tallyweir.operators.windows import with_preceding
 from tallyweir.schemas import PARTITION
 
@@ -42,17 +42,17 @@ def _ranges_by_block(ranges: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """One row per record and range that covers it, with the columns of both. Ranges may overlap.
+    """One row per distinct record and range that covers it, with the columns of both. Ranges may overlap.
 
-    The join key is a block of 64 offsets, so a busy partition is spread over the whole cluster.
+    Records are joined a block of 64 offsets at a time, so a busy partition spreads over the whole cluster.
     """
     offset = F.col("record_offset")
-    in_blocks = records.withColumn("_block", offset_block(offset))
-    blocks = in_blocks.select(*PARTITION, "_block").distinct()
+    blocks = record_pages(records, BLOCK_BITS).withColumnRenamed("page", "_block")
+    range_columns = [name for name in ranges.columns if name not in PARTITION]
     return (
-        in_blocks.join(_ranges_by_block(ranges, blocks), [*PARTITION, "_block"])
+        blocks.join(_ranges_by_block(ranges, blocks.drop("members")), [*PARTITION, "_block"])
+        .select(*PARTITION, F.inline("members"), *range_columns)
         .where((offset >= F.col("from_offset")) & (offset < F.col("until_offset")))
-        .drop("_block")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import HOUR, duration
 from tallyweir.operators.groups import group_positions, topic_readers
-from tallyweir.operators.joins import lookup
+from tallyweir.operators.sizing import lookup
 from tallyweir.operators.records import count_records, latest_append_time, whole_records
 from tallyweir.schemas import PARTITION
 from tallyweir.workspace import materialize

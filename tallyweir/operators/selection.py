@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.joins import lookup
+from tallyweir.operators.sizing import lookup
 from tallyweir.workspace import materialize
 
 BIN_BITS = 24

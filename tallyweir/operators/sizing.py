@@ -1,21 +1,34 @@
-"""Joining many rows to a table with one row per key, when one key may hold most of the rows."""
+"""Choices that depend on how large a table is. The size is Spark's own estimate, so asking costs no job."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
+SMALL_INPUT_BYTES = 2**30
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark plans with. For files it is their real size; for joins it errs far upwards."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within the session's broadcast threshold."""
+    """Whether ``table`` is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
+
+
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Deal a few small files out over all cores before costly work on each row. Large inputs stay as read."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_narrow = estimated_bytes(table) < SMALL_INPUT_BYTES and len(table.inputFiles()) < cores
+    return table.repartition(cores) if is_narrow else table
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner", spread_by: str = "record_offset"
 ) -> DataFrame:
-    """Join ``rows``, static or streaming, to ``table``; ``how`` is ``inner`` or ``left``.
+    """Join ``rows``, static or streaming, to a ``table`` of one row per key; ``how`` is inner or left.
 
     A table that passes the size check is broadcast, so ``rows`` aren't shuffled at all. A larger one is
     copied once per salt, and ``spread_by`` deals the rows of a hot key out over the copies.

@@ -33,7 +33,7 @@ def _stopped_job_store(spark: SparkSession, data_dir: str) -> FolderStore:
 
 def _resumed_totals(spark: SparkSession, data_dir: str, listing: DataFrame, self_seeding: bool) -> DataFrame:
     store = _stopped_job_store(spark, data_dir)
-    for window in archive(spark, data_dir, "log_records", listing).offset_windows():
+    for window in archive(spark, data_dir, "log_records", listing=listing).offset_windows():
         start_error_totals(window, None, store, self_seeding=self_seeding, drain=True).awaitTermination()
     return store.read(ERROR_TOTALS)
 

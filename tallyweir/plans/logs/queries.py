@@ -52,10 +52,10 @@ def log_level_classifier(spark: SparkSession, data_dir: str, model_path: str | N
     """Learn levels from messages on all days but the last, save the model, and label the last day's lines."""
     records = read_table(spark, data_dir, "log_records")
     is_held_out = F.to_date("append_time") == F.to_date(latest_append_time(records))
-    model_path = model_path or work_folder(spark, "level-model")
-    levels.train_level_model(levels.labelled_lines(records.where(~is_held_out)), model_path)
+    model = levels.train_level_model(levels.labelled_lines(records.where(~is_held_out)))
+    model.save(model_path or work_folder(spark, "level-model"))
     held_out = distinct_records(levels.labelled_lines(records.where(is_held_out)), "log_level", "message")
-    return levels.predict_levels(held_out, model_path).drop("message")
+    return levels.predict_levels(held_out, model).drop("message")
 
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:

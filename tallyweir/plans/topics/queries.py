@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs.topics import BatchRanges, CleanCopy, DecodedRecords, TopicThroughput, start_resumed_scan
 from tallyweir.operators import partitions
-from tallyweir.operators.retries import sender_retries
+from tallyweir.operators.duplicates import sender_retries
 from tallyweir.schemas import RECORD
 from tallyweir.sources import Topics
-from tallyweir.sources.tables import BOTH_RECORD_TABLES, all_records, archive, read_table
+from tallyweir.sources.tables import RECORD_TABLES, all_records, archive, read_table
 from tallyweir.stores import OFFSETS, scratch_store
 
 DEFAULT_SUBSCRIPTION = ("app_logs", "db_logs", "chat_text")
@@ -17,13 +17,13 @@ def topic_scan(
     spark: SparkSession, data_dir: str, topics: Topics = DEFAULT_SUBSCRIPTION, start: str = "earliest"
 ) -> DataFrame:
     """Stream every partition of the named topics, and decode keys and payloads to text."""
-    source = archive(spark, data_dir, BOTH_RECORD_TABLES, read_table(spark, data_dir, "topic_partitions"))
-    return DecodedRecords().run(source, topics, start)
+    listing = read_table(spark, data_dir, "topic_partitions") if start == "latest" else None
+    return DecodedRecords().run(archive(spark, data_dir, *RECORD_TABLES, listing=listing), topics, start)
 
 
 def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log partitions that have a saved position, each from there, refusing expired positions."""
-    source = archive(spark, data_dir, "log_records", read_table(spark, data_dir, "topic_partitions"))
+    source = archive(spark, data_dir, "log_records", listing=read_table(spark, data_dir, "topic_partitions"))
     store = scratch_store(spark, "resumed-scan", {OFFSETS: read_table(spark, data_dir, "saved_offsets")})
     scan = start_resumed_scan(source, None, offsets=store, output=store, drain=True)
     return scan.result().select(*RECORD, "payload_text")
@@ -56,4 +56,4 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each topic's hourly load and its fullest 5-second batch, for sizing stream jobs."""
-    return TopicThroughput().run(archive(spark, data_dir, BOTH_RECORD_TABLES))
+    return TopicThroughput().run(archive(spark, data_dir, *RECORD_TABLES))

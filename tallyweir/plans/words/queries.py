@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs import words as jobs
 from tallyweir.operators import sketches, words
+from tallyweir.operators.sizing import spread_if_small
 from tallyweir.reporting import to_console
 from tallyweir.sources.tables import archive, read_table
 from tallyweir.stores import OFFSETS, scratch_store
@@ -20,7 +21,8 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word in a table of long documents, per source, by the same rule as the stream jobs."""
-    return words.count_tokens(words.tokens(read_table(spark, data_dir, "documents"), "text", ["source"]))
+    documents = spread_if_small(read_table(spark, data_dir, "documents"))
+    return words.count_tokens(words.tokens(documents, "text", ["source"]))
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words per 5-second batch from the broker's latest offsets on, through a stop and a restart."""
-    source = archive(spark, data_dir, "text_records", read_table(spark, data_dir, "topic_partitions"))
+    source = archive(spark, data_dir, "text_records", listing=read_table(spark, data_dir, "topic_partitions"))
     checkpoint = work_folder(spark, "word-count")
 
     def run(sink: Sink) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streaming records from Parquet files: a finished archive, or a folder that keeps filling."""
 
+import functools
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,7 @@ def stream_files(
 
 @dataclass(frozen=True, eq=False)
 class FileSource(RecordSource):
-    """Record files at ``path``, taken oldest first in batches of about ``batch_bytes``.
+    """Record files at one ``path`` or several, taken oldest first in batches of about ``batch_bytes``.
 
     Set ``ordered`` if the files were written in offset order. ``broker_listing`` describes the broker that
     the records came from; without it, the listing is worked out from the files. ``window`` limits the source
@@ -43,7 +45,7 @@ class FileSource(RecordSource):
     """
 
     spark: SparkSession
-    path: str
+    path: str | Sequence[str]
     broker_listing: DataFrame | None = None
     ordered: bool = False
     batch_bytes: int | None = DEFAULT_BATCH_BYTES
@@ -85,11 +87,15 @@ class FileSource(RecordSource):
             for window in itertools.pairwise(bounds)
         ]
 
+    def _paths(self) -> Sequence[str]:
+        return [self.path] if isinstance(self.path, str) else self.path
+
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RECORDS).parquet(self.path)
+        return self.spark.read.schema(schemas.RECORDS).parquet(*self._paths())
 
     def _stream(self) -> DataFrame:
-        stream = stream_files(self.spark, self.path, schemas.RECORDS, self.batch_bytes)
+        streams = [stream_files(self.spark, path, schemas.RECORDS, self.batch_bytes) for path in self._paths()]
+        stream = functools.reduce(DataFrame.unionByName, streams)
         if self.window is None:
             return stream
         low, high = self.window

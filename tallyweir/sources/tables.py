@@ -16,8 +16,7 @@ SCHEMAS = {
     "batch_ranges": schemas.JOURNAL,
     "documents": schemas.DOCUMENTS,
 }
-# A file pattern under which the log topics and the text topics are one source.
-BOTH_RECORD_TABLES = "{log_records,text_records}"
+RECORD_TABLES = ("log_records", "text_records")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the log topics and of the text topics."""
-    return read_table(spark, data_dir, "log_records").unionByName(read_table(spark, data_dir, "text_records"))
+    return spark.read.schema(schemas.RECORDS).parquet(*(table_path(data_dir, name) for name in RECORD_TABLES))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +39,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def archive(spark: SparkSession, data_dir: str, name: str, listing: DataFrame | None = None) -> FileSource:
-    """A table of records as a source for stream jobs."""
-    return FileSource(spark, table_path(data_dir, name), listing)
+def archive(spark: SparkSession, data_dir: str, *names: str, listing: DataFrame | None = None) -> FileSource:
+    """Tables of records as one source for stream jobs."""
+    return FileSource(spark, [table_path(data_dir, name) for name in names], listing)

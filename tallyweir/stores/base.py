@@ -49,12 +49,12 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and with its types."""
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.fields))
+        return rows.selectExpr(*(f"`{each.name}`::{each.dataType.simpleString()}" for each in self.fields))
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """``rows`` as the table would hold them."""
         rows = self.conform(rows)
-        return self.merge(rows).select(*rows.columns) if self.merge else rows
+        return self.conform(self.merge(rows)) if self.merge else rows
 
 
 OFFSETS = Table("offsets", schemas.POSITIONS)

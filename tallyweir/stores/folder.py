@@ -9,11 +9,13 @@ import time
 import uuid
 from collections import deque
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.concurrency import together
 from tallyweir.filesystem import FileSystem
 from tallyweir.functions.clock import DAY
 from tallyweir.operators.offsets import FAILURES, judge_ranges
@@ -29,7 +31,10 @@ Result = TypeVar("Result")
 
 
 class Transaction:
-    """The tables as of one manifest, plus changes that nobody else sees yet."""
+    """The tables as of one manifest, plus changes that nobody else sees yet.
+
+    Different tables may be changed from different threads.
+    """
 
     def __init__(self, spark: SparkSession, path: str, manifest: dict):
         self._spark = spark
@@ -67,6 +72,10 @@ class Transaction:
                 del segments[name]
         return self._scan(table, [added])
 
+    def add_all(self, additions: Mapping[Table, DataFrame]) -> None:
+        """Add to several tables at once."""
+        together(self._spark, *(partial(self.add, table, rows) for table, rows in additions.items()))
+
     def manifest(self) -> dict:
         return {"tables": self._tables, "marks": self.marks}
 
@@ -79,17 +88,26 @@ class Transaction:
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         segment = str(uuid.uuid4())
-        self.written.append(self._folder(table.name, segment))
-        table.merged(rows).write.partitionBy(*table.partition_by).parquet(self.written[-1])
+        folder = self._folder(table.name, segment)
+        self.written.append(folder)
+        table.merged(rows).write.partitionBy(*table.partition_by).parquet(folder)
         return segment
 
     def _scan(self, table: Table, segments: list[str]) -> DataFrame:
         if not segments:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.fields]
-            return self._spark.range(0).select(*nulls).limit(0)
+            nulls = self._spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in table.fields.names))
+            return table.conform(nulls).limit(0)
         reader = self._spark.read.schema(table.schema).option("basePath", f"{self._path}/{table.name}")
-        rows = reader.parquet(*(self._folder(table.name, segment) for segment in segments))
-        return rows.select(*table.fields.names)
+        return table.conform(reader.parquet(*(self._folder(table.name, segment) for segment in segments)))
+
+
+def _raise_on_conflict(judged: DataFrame) -> None:
+    failure = judged.where(F.col("outcome").isin(FAILURES)).first()
+    if failure:
+        raise PositionConflict(
+            f"the batch doesn't start at the stored position of {failure.topic}/{failure.partition_id}, "
+            f"which is {failure.saved_offset}"
+        )
 
 
 class FolderStore:
@@ -148,15 +166,12 @@ class FolderStore:
 
         def change(transaction: Transaction) -> None:
             judged = judge_ranges(transaction.read(OFFSETS), ranges, seed)
-            failure = judged.where(F.col("outcome").isin(FAILURES)).first()
-            if failure:
-                raise PositionConflict(
-                    f"the batch doesn't start at the stored position of {failure.topic}/{failure.partition_id}, "
-                    f"which is {failure.saved_offset}"
-                )
-            transaction.replace(OFFSETS, judged)
-            for table, rows in results.items():
-                transaction.add(table, rows)
+            together(
+                self.spark,
+                lambda: _raise_on_conflict(judged),
+                lambda: transaction.replace(OFFSETS, judged),
+                lambda: transaction.add_all(results),
+            )
 
         self.update(change)
 
@@ -179,5 +194,5 @@ def scratch_store(
     """A new store in the cluster's shared folder, holding copies of ``tables``."""
     store = FolderStore(spark, work_folder(spark, label))
     if tables:
-        store.update(lambda transaction: [transaction.add(table, rows) for table, rows in tables.items()])
+        store.update(lambda transaction: transaction.add_all(tables))
     return store

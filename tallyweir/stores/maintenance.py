@@ -12,6 +12,7 @@ from tallyweir.operators.logs import errors_per_minute
 from tallyweir.reporting import report_errors
 from tallyweir.stores.base import ERROR_TOTALS, OFFSETS
 from tallyweir.stores.folder import FolderStore, Transaction
+from tallyweir.workspace import materialize
 
 
 def merge_error_counts(store: FolderStore, records: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def _rewrite_offsets(
     store: FolderStore, rule: Callable[[DataFrame, DataFrame], DataFrame], argument: DataFrame
 ) -> DataFrame:
     def change(transaction: Transaction) -> DataFrame:
-        outcome = rule(transaction.read(OFFSETS), argument)
+        outcome = materialize(rule(transaction.read(OFFSETS), argument), "offset-changes")
         transaction.replace(OFFSETS, outcome)
         return outcome
 

@@ -7,25 +7,27 @@ a record to one task. Offsets allow something far smaller, and it is committed w
 from pyspark.sql import DataFrame
 
 from tallyweir import schemas
+from tallyweir.concurrency import together
 from tallyweir.operators.offsets import offset_ranges, range_ends, unread_records
 from tallyweir.operators.records import offset_bitmaps, without_offsets
 from tallyweir.stores import Combine, Table, Transaction
+from tallyweir.streaming.runner import Sink
 
 BITMAPS = "topic string, partition_id bigint, block bigint, bits bigint"
 
 
-def take_new(batch: DataFrame, transaction: Transaction, job: str, ordered: bool) -> DataFrame:
-    """The rows of ``batch`` whose record ``job`` hasn't taken before, which are noted as taken.
+def with_new_records(
+    batch: DataFrame, transaction: Transaction, job: str, use: Sink, *, ordered: bool
+) -> None:
+    """Call ``use`` with the rows of ``batch`` whose record ``job`` hasn't had yet, and note that it has.
 
     In an ordered stream one position per partition tells. Otherwise one bit per record does, however far
     apart its deliveries lie. Copies within the batch stay, for operators count those once anyway.
     """
     if ordered:
-        positions = Table(f"{job}_positions", schemas.POSITIONS, Combine(next_offset="max"))
-        new = unread_records(batch, transaction.read(positions))
-        transaction.add(positions, range_ends(offset_ranges(batch)))
+        memory = Table(f"{job}_positions", schemas.POSITIONS, Combine(next_offset="max"))
+        new, noted = unread_records(batch, transaction.read(memory)), range_ends(offset_ranges(batch))
     else:
-        seen = Table(f"{job}_seen", BITMAPS, Combine(bits="bit_or"))
-        new = without_offsets(batch, transaction.read(seen))
-        transaction.add(seen, offset_bitmaps(batch))
-    return new
+        memory = Table(f"{job}_seen", BITMAPS, Combine(bits="bit_or"))
+        new, noted = without_offsets(batch, transaction.read(memory)), offset_bitmaps(batch)
+    together(batch.sparkSession, lambda: use(new), lambda: transaction.add(memory, noted))

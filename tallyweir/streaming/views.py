@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir import schemas
 from tallyweir.sources import RecordSource, Topics
 from tallyweir.stores import FolderStore, Table, Transaction, scratch_store
-from tallyweir.streaming.deliveries import take_new
+from tallyweir.streaming.deliveries import with_new_records
 from tallyweir.streaming.runner import run_per_batch
 
 # Spark sets this on a stream's thread. The id stays the same for as long as the checkpoint exists.
@@ -47,8 +48,11 @@ class StreamView(ABC):
 
     def absorb(self, batch: DataFrame, transaction: Transaction, ordered: bool) -> None:
         """Fold in a batch that may repeat records of earlier ones."""
-        records = batch if self.takes_redeliveries else take_new(batch, transaction, self.name, ordered)
-        self.fold(records, transaction)
+        if self.takes_redeliveries:
+            self.fold(batch, transaction)
+        else:
+            fold = partial(self.fold, transaction=transaction)
+            with_new_records(batch, transaction, self.name, fold, ordered=ordered)
 
     def run(self, source: RecordSource, topics: Topics = None, start: str = "earliest") -> DataFrame:
         """Follow what ``source`` holds now into a new store, and return the result."""

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweir import schemas
-from tallyweir.operators.components import connected_components
-from tallyweir.operators.joins import fits_broadcast, lookup
+from tallyweir.operators import components
+from tallyweir.operators.sizing import fits_broadcast, lookup
 from tallyweir.operators.ranges import records_in_ranges, with_records_below
-from tallyweir.operators.records import count_records, offset_bitmaps, without_offsets
+from tallyweir.operators.records import count_records, in_offset_order, offset_bitmaps, without_offsets
 from tallyweir.operators.selection import exact_percentile
 from tallyweir.operators.spans import join_spans, time_cells
 from tallyweir.operators.windows import with_preceding, with_trailing
@@ -46,6 +46,16 @@ def test_bitmaps_remove_exactly_their_own_offsets(spark, identities):
     assert rows_of(left) == in_order(row for row in identities if row not in known)
 
 
+def test_records_get_their_rank_and_predecessor_across_pages(spark, identities):
+    ordered = in_offset_order(frame(spark, identities, schemas.IDENTITY))
+
+    def expected(partition, offset):
+        lower = {row[2] for row in identities if row[1] == partition and row[2] < offset}
+        return len(lower), {"record_offset": max(lower)} if lower else None
+
+    assert rows_of(ordered) == in_order((*row, *expected(*row[1:])) for row in set(identities))
+
+
 def test_records_meet_every_range_that_covers_them(spark, rng, identities):
     edges = [row[2] for row in rng.sample(identities, 60)]
     spans = [(edge, edge + rng.choice([-5, 0, 1, 64, 2**14 - 1, 2**14 + 64, 10**15])) for edge in edges]
@@ -54,7 +64,7 @@ def test_records_meet_every_range_that_covers_them(spark, rng, identities):
     joined = records_in_ranges(frame(spark, identities, schemas.IDENTITY), frame(spark, ranges, schemas.RANGES))
     assert rows_of(joined) == in_order(
         (*row, start, end)
-        for row in identities
+        for row in set(identities)
         for _, partition, start, end in ranges
         if partition == row[1] and start <= row[2] < end
     )
@@ -126,12 +136,14 @@ def test_exact_percentile_is_the_kth_smallest(spark, rng, percent):
     }
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+@pytest.mark.parametrize("remainder", [0, components.REMAINDER_EDGES])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, monkeypatch, remainder):
+    monkeypatch.setattr(components, "REMAINDER_EDGES", remainder)
     chain = [(node, node + 1) for node in range(400)]
     hub = [(1000, 1001 + spoke) for spoke in range(300)]
     cycle = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000)]
     edges = frame(spark, [*chain, *hub, *cycle, (3000, 3000)], "left bigint, right bigint")
-    labels = as_dict(connected_components(edges), "node", "component")
+    labels = as_dict(components.connected_components(edges), "node", "component")
     members = [sorted(node for node in labels if labels[node] == label) for label in set(labels.values())]
     assert sorted(members) == [list(range(401)), list(range(1000, 1301)), [2000, 2001, 2002]]
 

@@ -6,6 +6,8 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+from pyspark.ml import PipelineModel
+
 from tallyweir.models import anomalies, levels, templates
 from tallyweir.models.forecast import forecast_last_day
 from tallyweir.plans.errors.queries import error_forecast
@@ -58,13 +60,13 @@ def test_the_saved_classifier_beats_the_commonest_level_and_labels_new_lines(spa
 
     expected = {"connection refused by peer 1": "ERROR", "heartbeat 2 sent": "DEBUG", "": "INFO"}
     unlabelled = frame(spark, [(message,) for message in expected], "message string")
-    assert as_dict(levels.predict_levels(unlabelled, model), "message", "predicted_level") == expected
+    labelled = levels.predict_levels(unlabelled, PipelineModel.load(model))
+    assert as_dict(labelled, "message", "predicted_level") == expected
 
 
-def test_levels_missing_from_the_training_lines_do_not_shift_the_others(spark, tmp_path):
+def test_levels_missing_from_the_training_lines_do_not_shift_the_others(spark):
     lines = levels.labelled_lines(log_records(spark, [(NOON, b"h", "ERROR broke"), (NOON, b"h", "INFO fine")] * 5))
-    levels.train_level_model(lines, str(tmp_path / "model"))
-    labelled = levels.predict_levels(lines, str(tmp_path / "model"))
+    labelled = levels.predict_levels(lines, levels.train_level_model(lines))
     assert set(rows_of(labelled.select("log_level", "predicted_level"))) == {("ERROR", "ERROR"), ("INFO", "INFO")}
 
 
