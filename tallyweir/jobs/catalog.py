@@ -32,6 +32,7 @@ TABLES: dict[str, Table] = {
         ERROR_TOTALS,
         logs.READ_TALLIES,
         logs.LOG_ARCHIVE,
+        logs.ARCHIVED_RANGES,
         topics.CLEAN_RECORDS,
         words.BATCH_WORDS,
         words.GROUP_WORDS,

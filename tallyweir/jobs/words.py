@@ -163,7 +163,7 @@ def start_word_totals(
         source,
         topics,
         store,
-        lambda records: {WORD_TOTALS: words.word_counts(records, ["topic"])},
+        lambda records, _ranges: {WORD_TOTALS: words.word_counts(records, ["topic"])},
         interval=interval,
         drain=drain,
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import duration
 from tallyweir.functions.text import byte_length
+from tallyweir.operators.logs import ERROR, errors_per_minute, filter_level
 from tallyweir.operators.records import whole_records
 from tallyweir.operators.windows import with_preceding
 from tallyweir.schemas import PARTITION, RECORD
@@ -74,4 +75,14 @@ def sender_retries(records: DataFrame, within: float = 60) -> DataFrame:
     )
     is_original = F.col("previous_offset").isNull()
     chained = with_preceding(marked, CONTENT, offset, original_offset=(F.max, F.when(is_original, offset)))
-    return chained.where(~is_original).select(*RECORD, "previous_offset", "original_offset")
+    return chained.where(~is_original).select(*RECORD, "previous_offset", "original_offset", "payload")
+
+
+def retry_overcount(records: DataFrame) -> DataFrame:
+    """The minutes whose ERROR total includes senders' retries, with the total as it would be without."""
+    retries = errors_per_minute(sender_retries(filter_level(records, ERROR)))
+    return (
+        errors_per_minute(records)
+        .join(retries.withColumnRenamed("log_count", "retry_count"), "log_time")
+        .withColumn("true_count", F.col("log_count") - F.col("retry_count"))
+    )

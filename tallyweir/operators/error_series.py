@@ -1,15 +1,13 @@
 """Views of the per-minute ERROR series.
 
-Most take ``minutes``, the result of ``errors_per_minute``, so they serve a stream job's stored totals as well
-as a fresh count. Such a series grows with the calendar and not with the traffic.
+They take the result of ``errors_per_minute``, so they serve a stream job's stored totals as well as a fresh
+count. Such a series grows with the calendar and not with the traffic.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import DAY, HOUR, MINUTE, duration, floor_time, tick_start, ticks
-from tallyweir.operators.logs import error_lines, minute_buckets
-from tallyweir.operators.records import distinct_records
 from tallyweir.operators.windows import with_trailing
 
 ALL_TOPICS = "*"
@@ -117,19 +115,6 @@ def bursts(minutes: DataFrame, factor: int = 2) -> DataFrame:
     )
 
 
-def late_updates(records: DataFrame, late_after: float = 120, interval: float = 5) -> DataFrame:
-    """Per minute, how many ERROR lines came late or early, in how many batches, and when the last came."""
-    lines = distinct_records(minute_buckets(error_lines(records)), "log_time", "append_time")
-    appended, minute = F.col("append_time"), F.col("log_time")
-    return lines.groupBy("log_time").agg(
-        F.count("*").alias("log_count"),
-        F.count_if(appended >= minute + duration(late_after)).alias("late_count"),
-        F.count_if(appended < minute).alias("early_count"),
-        F.count_distinct(ticks(appended, interval)).alias("batch_count"),
-        F.max(appended).alias("settled_time"),
-    )
-
-
 def _shifted(time: str, minutes: range) -> Column:
     return F.explode(F.array(*(F.col(time) + duration(MINUTE * shift) for shift in minutes)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.jobs.errors import SlidingErrorCounts, start_error_totals
 from tallyweir.models.forecast import forecast_last_day
-from tallyweir.operators import error_series, logs
+from tallyweir.operators import duplicates, error_series, lateness, logs
 from tallyweir.operators.offsets import consumed_records
 from tallyweir.operators.totals import audit_totals
 from tallyweir.schemas import PARTITION
@@ -116,7 +116,17 @@ def error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_error_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long each minute's ERROR total kept changing, and how much of it came late or early."""
-    return error_series.late_updates(read_table(spark, data_dir, "log_records"))
+    return lateness.late_updates(read_table(spark, data_dir, "log_records"))
+
+
+def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the ERROR lines that a stream job would lose to watermarks of a minute up to a day."""
+    return lateness.watermark_loss(read_table(spark, data_dir, "log_records"))
+
+
+def retry_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the minutes whose ERROR totals senders' retries inflate even when each record is read once."""
+    return duplicates.retry_overcount(read_table(spark, data_dir, "log_records"))
 
 
 def sliding_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs.hosts import HostErrorSessions, HostStatus, SilentHosts, WarningsBeforeErrors
 from tallyweir.models.anomalies import score_host_hours
-from tallyweir.operators import cascades, hosts
+from tallyweir.operators import cascades, hosts, lateness
 from tallyweir.sources.tables import archive, read_table
 
 
@@ -33,6 +33,11 @@ def silent_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return SilentHosts().run(archive(spark, data_dir, "log_records"))
 
 
+def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hosts whose clocks are off, so that their errors are counted in the wrong minutes."""
+    return lateness.clock_skew(read_table(spark, data_dir, "log_records"))
+
+
 def failure_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group ERROR lines into cascades linked by shared requests or by a host failing again within seconds."""
     return cascades.failure_cascades(read_table(spark, data_dir, "log_records"))

@@ -41,7 +41,7 @@ def drop_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the log records that a sender sent again under a new offset, which no reader can tell apart."""
-    return sender_retries(read_table(spark, data_dir, "log_records"))
+    return sender_retries(read_table(spark, data_dir, "log_records")).drop("payload")
 
 
 def offset_holes(spark: SparkSession, data_dir: str) -> DataFrame:

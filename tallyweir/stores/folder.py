@@ -5,6 +5,7 @@ segments of a transaction visible at once. An upsert writes only its own rows; r
 the table's merge rule, and so do writers whenever enough small segments have piled up.
 """
 
+import threading
 import time
 import uuid
 from collections import deque
@@ -125,6 +126,7 @@ class FolderStore:
         self._log = CommitLog(self._files, f"{self.path}/_commits")
         self._own_live: set[str] = set()
         self._own_replaced: deque[tuple[float, str]] = deque()
+        self._publishing = threading.Lock()
 
     def snapshot(self) -> Transaction:
         """A consistent view of all tables, for reading."""
@@ -155,9 +157,10 @@ class FolderStore:
             except Exception:
                 self._discard(transaction)
                 raise
-            if self._log.publish(version + 1, transaction.manifest()):
-                self._expire_own_segments(transaction)
-                return result
+            with self._publishing:
+                if self._log.publish(version + 1, transaction.manifest()):
+                    self._expire_own_segments(transaction)
+                    return result
             self._discard(transaction)
         raise RuntimeError(f"other writers changed {self.path} during each of {UPDATE_ATTEMPTS} attempts")
 

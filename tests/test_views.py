@@ -7,7 +7,8 @@ from tallyweir.jobs import errors, hosts, topics, words
 from tallyweir.plans.topics.queries import DEFAULT_SUBSCRIPTION
 from tallyweir.sources import FileSource
 from tallyweir.stores import FolderStore
-from tests.support import assert_as_stated, deliver, in_order, listing, record, rows_of, run_together
+from tallyweir.streaming import views
+from tests.support import NOON, assert_as_stated, deliver, in_order, listing, record, rows_of, run_together
 
 LOGS, TEXTS = ["log_records"], ["text_records"]
 # By the query whose SQL states the result: the view, and the tables that it reads.
@@ -78,6 +79,16 @@ def test_the_clean_copy_holds_every_record_once_and_unchanged(spark, awkward_dir
     assert rows_of(store.read(topics.CLEAN_RECORDS)) == in_order(set(awkward_tables["log_records"]))
 
 
+def test_a_job_that_lost_its_checkpoint_counts_nothing_twice_and_skips_nothing(spark, tmp_path, monkeypatch):
+    source, store = FileSource(spark, str(tmp_path / "inbox")), FolderStore(spark, str(tmp_path / "store"))
+    deliver(tmp_path / "inbox", [record(5, "")])
+    topics.BatchRanges().start(source, None, store, drain=True).result()
+    deliver(tmp_path / "inbox", [record(3, "")])
+    monkeypatch.setattr(views, "checkpoint_folder", lambda _store, _job: str(tmp_path / "new-checkpoint"))
+    result = topics.BatchRanges().start(source, None, store, drain=True).result()
+    assert rows_of(result) == [(NOON, "logs", 0, 3, 6, 2)]
+
+
 def test_a_latest_start_skips_what_the_broker_listed_and_reads_new_partitions_whole(spark, tmp_path):
     deliver(tmp_path, [record(4, "old"), record(5, "new"), record(0, "added", partition=1)])
     source = FileSource(spark, str(tmp_path), listing(spark, {0: (0, 5)}))
