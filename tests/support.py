@@ -112,6 +112,10 @@ def as_dict(result: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -1,13 +1,16 @@
 """Every ready-made query against its SQL: on sample data, on awkward rows and on empty tables."""
 
+import re
+
 import pytest
 
 from tallyweir.plans.catalog import QUERIES
 from tallyweir.plans.expected import stated_queries
-from tests.support import assert_as_stated, run_together
+from tests.support import assert_as_stated, physical_plan, run_together
 
 # These estimate, learn or iterate. Their results are checked in the tests of their own modules.
 UNSTATED = sorted(set(QUERIES) - set(stated_queries()))
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +20,12 @@ def folders(sample_dir, awkward_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    yield from run_together(request, lambda name, data: QUERIES[name](spark, folders[data]).toArrow())
+    def run(name: str, data: str):
+        result = QUERIES[name](spark, folders[data])
+        assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+        return result.toArrow()
+
+    yield from run_together(request, run)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
