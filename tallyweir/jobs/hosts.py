@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyweir.functions.clock import HOUR
 from tallyweir.operators import hosts
+from tallyweir.operators.logs import on_dates_near, with_log_date
 from tallyweir.operators.spans import join_spans
 from tallyweir.schemas import IDENTITY
 from tallyweir.stores import Combine, Table, Transaction
@@ -16,7 +17,11 @@ HOST_STATUS = Table(
     f"host string, {IDENTITY}, append_time timestamp_ntz, log_time timestamp_ntz, log_level string",
     hosts.latest_per_host,
 )
-ALARM_LINES = Table("alarm_lines", f"{IDENTITY}, host string, log_time timestamp_ntz, log_level string")
+ALARM_LINES = Table(
+    "alarm_lines",
+    f"{IDENTITY}, host string, log_time timestamp_ntz, log_level string, log_date date",
+    partition_by=["log_date"],
+)
 WARNED_ERRORS = Table(
     "warned_errors",
     f"{IDENTITY}, host string, log_time timestamp_ntz, warn_count bigint, last_warn_time timestamp_ntz",
@@ -88,8 +93,9 @@ class WarningsBeforeErrors(StreamView):
     columns = ("record_key", "payload")
 
     def fold(self, records: DataFrame, transaction: Transaction) -> None:
-        new = transaction.add(ALARM_LINES, hosts.alarm_lines(records))
-        transaction.add(WARNED_ERRORS, hosts.rematch_warnings(transaction.read(ALARM_LINES), new, self.lookback))
+        new = transaction.add(ALARM_LINES, with_log_date(hosts.alarm_lines(records)))
+        history = on_dates_near(transaction.read(ALARM_LINES), new, 2 * self.lookback)
+        transaction.add(WARNED_ERRORS, hosts.rematch_warnings(history, new, self.lookback))
 
     def report(self, tables: Transaction) -> DataFrame:
         return tables.read(WARNED_ERRORS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import SECOND, duration, ticks
 from tallyweir.functions.text import utf8_text
-from tallyweir.operators.logs import ERROR, error_lines, filter_level, log_lines
+from tallyweir.operators.logs import ERROR, error_lines, filter_level, log_lines, with_log_date
 from tallyweir.operators.records import count_records, distinct_records
 from tallyweir.operators.spans import time_cells
 from tallyweir.operators.windows import top_per_group, with_trailing
@@ -31,7 +31,7 @@ def host_lines(records: DataFrame) -> DataFrame:
 
 def top_error_hosts(records: DataFrame, limit: int = 10) -> DataFrame:
     """Per date of the lines' time, the hosts with the most ERROR lines and their share of the date's."""
-    lines = error_lines(from_known_hosts(records)).withColumn("log_date", F.to_date("log_time"))
+    lines = with_log_date(error_lines(from_known_hosts(records)))
     counts = count_records(lines, ["log_date", "host"], "log_count")
     day_totals = counts.groupBy("log_date").agg(F.sum("log_count").alias("day_total"))
     ranked = top_per_group(counts, ["log_date"], [F.desc("log_count"), "host"], limit, "host_rank")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import loglines
-from tallyweir.functions.clock import MINUTE, floor_time
+from tallyweir.functions.clock import MINUTE, duration, floor_time
 from tallyweir.functions.text import blank_separated, byte_length, mask_numbers
 from tallyweir.operators.records import count_records, distinct_records
 from tallyweir.schemas import PARTITION
@@ -55,6 +55,22 @@ def minute_buckets(lines: DataFrame) -> DataFrame:
     return lines.withColumn("log_time", floor_time("log_time", MINUTE))
 
 
+def with_log_date(lines: DataFrame) -> DataFrame:
+    """Add ``log_date``, the date of ``log_time``."""
+    return lines.withColumn("log_date", F.to_date("log_time"))
+
+
+def on_dates_near(history: DataFrame, lines: DataFrame, reach: float) -> DataFrame:
+    """The rows of ``history`` whose ``log_date`` comes within ``reach`` seconds of one of ``lines``.
+
+    If the history is stored by date, the other dates aren't read at all.
+    """
+    time = F.col("log_time")
+    dates = F.sequence(F.unix_date(F.to_date(time - duration(reach))), F.unix_date(F.to_date(time + duration(reach))))
+    wanted = lines.select(F.explode(dates).alias("date")).agg(F.collect_set("date")).scalar()
+    return history.where(F.array_contains(wanted, F.unix_date("log_date")))
+
+
 def parse_logs(records: DataFrame) -> DataFrame:
     """One row of time and level per record that is a valid line."""
     return distinct_records(log_lines(records), "log_time", "log_level")
@@ -160,8 +176,7 @@ def pattern_catalog(patterns: DataFrame) -> DataFrame:
 
 def dated_lines(records: DataFrame) -> DataFrame:
     """One row per valid line in the form in which it is archived, with the date of its own time."""
-    lines = distinct_records(log_lines(records), "log_time", "log_level", "message")
-    return lines.withColumn("log_date", F.to_date("log_time"))
+    return with_log_date(distinct_records(log_lines(records), "log_time", "log_level", "message"))
 
 
 def archive_summary(lines: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import DAY, HOUR, floor_time
 from tallyweir.functions.text import byte_length, utf8_text
-from tallyweir.operators.sizing import lookup
+from tallyweir.operators.pages import in_offset_order
 from tallyweir.operators.ranges import with_records_below
-from tallyweir.operators.records import count_records, distinct_records, in_offset_order
+from tallyweir.operators.records import count_records, distinct_records
+from tallyweir.operators.sizing import lookup
 from tallyweir.schemas import PARTITION, RECORD
 from tallyweir.workspace import materialize
 

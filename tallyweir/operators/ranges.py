@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.bitmaps import BLOCK_BITS, bits_from, offset_block
-from tallyweir.operators.records import offset_bitmaps, record_pages
+from tallyweir.operators.pages import record_pages
+from tallyweir.operators.records import offset_bitmaps
 from tallyweir.operators.windows import with_preceding
 from tallyweir.schemas import PARTITION
 

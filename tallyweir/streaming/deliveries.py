@@ -1,33 +1,60 @@
 """Telling records that a job hasn't had yet from those that an earlier batch brought.
 
 Spark's streaming ``dropDuplicates`` would keep a state row for every record forever, and send all copies of
-a record to one task. Offsets allow something far smaller, and it is committed with the job's results.
+a record to one task. Offsets allow something far smaller, and it is committed with the job's results: one
+position per partition if the stream is ordered, and otherwise one bit per record.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyweir import schemas
 from tallyweir.concurrency import together
+from tallyweir.functions.bitmaps import offset_bit, offset_block
 from tallyweir.operators.offsets import offset_ranges, range_ends, unread_records
-from tallyweir.operators.records import offset_bitmaps, without_offsets
+from tallyweir.operators.records import offset_bitmaps
+from tallyweir.operators.sizing import fits_broadcast, lookup
+from tallyweir.schemas import PARTITION
 from tallyweir.stores import Combine, Table, Transaction
 from tallyweir.streaming.runner import Sink
 
 BITMAPS = "topic string, partition_id bigint, block bigint, bits bigint"
 
 
-def with_new_records(
-    batch: DataFrame, transaction: Transaction, job: str, use: Sink, *, ordered: bool
-) -> None:
+def _without_offsets(batch: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    offset = F.col("record_offset")
+    is_marked = [
+        *(F.col(f"batch.{key}") == F.col(f"seen.{key}") for key in PARTITION),
+        offset_block(offset) == F.col("block"),
+        offset_bit(offset).bitwiseAND(F.col("bits")) != 0,
+    ]
+    return batch.alias("batch").join(bitmaps.alias("seen"), is_marked, "left_anti")
+
+
+def _within_reach(seen: DataFrame, batch: DataFrame, transaction: Transaction, job: str) -> DataFrame:
+    """The part of a long history of bitmaps that lies within the batch's ranges.
+
+    Both steps are written, so that Spark knows their sizes. As long as records come roughly in order, it can
+    then broadcast them, and neither the history nor the batch is shuffled.
+    """
+    reach = transaction.replace(Table(f"{job}_reach", schemas.RANGES), offset_ranges(batch))
+    is_inside = F.col("block").between(offset_block(F.col("from_offset")), offset_block(F.col("until_offset")))
+    nearby = lookup(seen, reach, PARTITION, spread_by="block").where(is_inside)
+    return transaction.replace(Table(f"{job}_nearby", BITMAPS), nearby)
+
+
+def with_new_records(batch: DataFrame, transaction: Transaction, job: str, use: Sink, *, ordered: bool) -> None:
     """Call ``use`` with the rows of ``batch`` whose record ``job`` hasn't had yet, and note that it has.
 
-    In an ordered stream one position per partition tells. Otherwise one bit per record does, however far
-    apart its deliveries lie. Copies within the batch stay, for operators count those once anyway.
+    Copies within the batch stay, for operators count those once anyway.
     """
     if ordered:
         memory = Table(f"{job}_positions", schemas.POSITIONS, Combine(next_offset="max"))
         new, noted = unread_records(batch, transaction.read(memory)), range_ends(offset_ranges(batch))
     else:
-        memory = Table(f"{job}_seen", BITMAPS, Combine(bits="bit_or"))
-        new, noted = without_offsets(batch, transaction.read(memory)), offset_bitmaps(batch)
+        memory = Table(f"{job}_seen", BITMAPS)
+        seen = transaction.read(memory)
+        if transaction.has(memory) and not fits_broadcast(seen):
+            seen = _within_reach(seen, batch, transaction, job)
+        new, noted = _without_offsets(batch, seen), offset_bitmaps(batch)
     together(batch.sparkSession, lambda: use(new), lambda: transaction.add(memory, noted))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyweir import schemas
 from tallyweir.operators import components
-from tallyweir.operators.sizing import fits_broadcast, lookup
+from tallyweir.operators.pages import in_offset_order
 from tallyweir.operators.ranges import records_in_ranges, with_records_below
-from tallyweir.operators.records import count_records, in_offset_order, offset_bitmaps, without_offsets
+from tallyweir.operators.records import count_records
 from tallyweir.operators.selection import exact_percentile
+from tallyweir.operators.sizing import fits_broadcast, lookup
 from tallyweir.operators.spans import join_spans, time_cells
 from tallyweir.operators.windows import with_preceding, with_trailing
 from tallyweir.schemas import HIGHEST_OFFSET, LOWEST_OFFSET, PARTITION
@@ -39,13 +40,6 @@ def test_counting_by_bitmaps_takes_each_record_once(spark, identities):
     assert as_dict(counts, "partition_id", "records") == Counter(row[1] for row in set(identities))
 
 
-def test_bitmaps_remove_exactly_their_own_offsets(spark, identities):
-    known = identities[:400]
-    bitmaps = offset_bitmaps(frame(spark, known, schemas.IDENTITY))
-    left = without_offsets(frame(spark, identities, schemas.IDENTITY), bitmaps)
-    assert rows_of(left) == in_order(row for row in identities if row not in known)
-
-
 def test_records_get_their_rank_and_predecessor_across_pages(spark, identities):
     ordered = in_offset_order(frame(spark, identities, schemas.IDENTITY))
 

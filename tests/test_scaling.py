@@ -1,18 +1,22 @@
 """Properties that small results don't show: pruned scans, split hot keys, and the shared folder."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweir.operators.logs import on_dates_near, with_log_date
+from tallyweir.operators.pages import in_offset_order
 from tallyweir.operators.ranges import records_in_ranges
-from tallyweir.operators.records import in_offset_order, offset_bitmaps
+from tallyweir.operators.records import offset_bitmaps
 from tallyweir.operators.sizing import lookup
 from tallyweir.operators.windows import with_preceding, with_trailing
 from tallyweir.plans.catalog import QUERIES
-from tallyweir.schemas import PARTITION
+from tallyweir.schemas import MINUTE_TOTALS, PARTITION
+from tallyweir.stores import Combine, FolderStore, Table
 from tallyweir.workspace import materialize, shared_folder
-from tests.support import physical_plan, positions, ranges
+from tests.support import as_dict, frame, physical_plan, positions, ranges
 
 SIZE = 400_000
 OPERATORS = {
@@ -45,10 +49,29 @@ def test_scans_read_only_the_columns_needed(spark, awkward_dir, query, unread):
     assert unread not in physical_plan(QUERIES[query](spark, awkward_dir))
 
 
+@pytest.mark.parametrize("query", ["offset_holes", "catch_up_plan", "dense_error_series", "top_error_hosts"])
+def test_records_are_scanned_once_even_where_a_plan_branches(spark, awkward_dir, query):
+    result = QUERIES[query](spark, awkward_dir)
+    result.toArrow()
+    executed, _, _initial = physical_plan(result).partition("== Initial Plan ==")
+    assert executed.count("FileScan parquet [topic") - executed.count("next_offset:bigint>") == 1
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 10, Partial" in physical_plan(QUERIES["trending_words"](spark, awkward_dir))
 
 
+def test_a_dated_history_is_read_only_near_the_new_lines(spark, tmp_path):
+    table = Table("history", f"{MINUTE_TOTALS}, log_date date", Combine(log_count="sum"), ["log_date"])
+    store, days = FolderStore(spark, str(tmp_path)), [datetime(2024, 1, day) for day in (1, 2, 3)]
+    for _ in range(2):
+        store.add(table, with_log_date(frame(spark, [(day, 1) for day in days], MINUTE_TOTALS)))
+    for path in tmp_path.glob("history/*/log_date=2024-01-01/*.parquet"):
+        path.write_text("Made up for the test: reading this file would fail.")
+    nearby = on_dates_near(store.read(table), frame(spark, [(days[2], 1)], MINUTE_TOTALS), reach=60)
+    assert as_dict(nearby, "log_time", "log_count") == {days[1]: 2, days[2]: 2}
+
+
 def test_working_data_goes_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     assert files
