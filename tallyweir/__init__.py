@@ -1,3 +1 @@
 """Restart-safe counting and monitoring of partitioned text and log streams on PySpark."""
-
-__version__ = "0.1.0"

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions, so they run in generated JVM code."""
+"""Column expressions. All are built from Spark's own functions, so they run in generated JVM code.
+
+Stream jobs build their plans anew for every batch, and each call of the Column API is a trip to the JVM. So
+the functions here take their input as a column name, or any SQL expression, and make one expression of it.
+"""

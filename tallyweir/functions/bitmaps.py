@@ -4,22 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLOCK_BITS = 6
+PLACE_MASK = 2**BLOCK_BITS - 1
 
 
-def _place(offset: Column) -> Column:
-    return offset.bitwiseAND(2**BLOCK_BITS - 1).cast("int")
-
-
-def offset_block(offset: Column) -> Column:
+def offset_block(offset: str) -> Column:
     """The number of the block that holds ``offset``."""
-    return F.shiftright(offset, BLOCK_BITS)
+    return F.expr(f"shiftright({offset}, {BLOCK_BITS})")
 
 
-def offset_bit(offset: Column) -> Column:
+def offset_bit(offset: str) -> Column:
     """The word in which only the bit of ``offset`` is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _place(offset))
+    return F.expr(f"shiftleft(1L, int(({offset}) & {PLACE_MASK}))")
 
 
-def bits_from(offset: Column) -> Column:
+def bits_from(offset: str) -> Column:
     """The word in which the bits of ``offset`` and of the rest of its block are set."""
-    return F.call_function("shiftleft", F.lit(-1).cast("bigint"), _place(offset))
+    return F.expr(f"shiftleft(-1L, int(({offset}) & {PLACE_MASK}))")

@@ -14,46 +14,49 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
+# A midnight before every valid time, so that whole division always floors.
+ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-def _origin() -> Column:
-    """A midnight before every valid time, so that whole division always floors."""
-    return F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
 
+def _interval(seconds: float) -> str:
+    return f"INTERVAL '{seconds:.6f}' SECOND"
 
-def _column(time: Column | str) -> Column:
-    return F.col(time) if isinstance(time, str) else time
+
+def _periods(start: str, end: str, seconds: float) -> str:
+    return f"(({end}) - ({start})) div {_interval(seconds)}"
 
 
 def duration(seconds: float) -> Column:
     """An interval of the given length."""
-    return F.expr(f"INTERVAL '{seconds:.6f}' SECOND")
+    return F.expr(_interval(seconds))
 
 
-def ticks(time: Column | str, seconds: float) -> Column:
+def ticks(time: str, seconds: float) -> Column:
     """The number of the period of the given length that holds ``time``; neighbours differ by one."""
-    return F.call_function("div", _column(time) - _origin(), duration(seconds))
+    return F.expr(_periods(ORIGIN, time, seconds))
 
 
-def tick_start(tick: Column, seconds: float) -> Column:
+def tick_start(tick: str, seconds: float) -> Column:
     """The time at which the period numbered ``tick`` starts."""
-    return _origin() + duration(seconds) * tick
+    return F.expr(f"{ORIGIN} + {_interval(seconds)} * ({tick})")
 
 
-def floor_time(time: Column | str, seconds: float) -> Column:
+def floor_time(time: str, seconds: float) -> Column:
     """The start of the period that holds ``time``. Lengths that divide a day are counted from midnight."""
-    return tick_start(ticks(time, seconds), seconds)
+    return tick_start(_periods(ORIGIN, time, seconds), seconds)
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
+def micros_between(start: str, end: str) -> Column:
     """Whole microseconds from ``start`` to ``end``, negative if ``end`` comes first."""
-    return F.call_function("div", _column(end) - _column(start), duration(MICROSECOND))
+    return F.expr(_periods(start, end, MICROSECOND))
 
 
-def to_seconds(micros: Column) -> Column:
+def to_seconds(micros: str) -> Column:
     """Microseconds as seconds with fractions."""
-    return micros / 1_000_000
+    return F.expr(f"({micros}) / 1000000")
 
 
-def utc_time(instant: Column) -> Column:
+def utc_time(instant: str) -> Column:
     """What a clock in UTC shows at a zoned timestamp."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + duration(MICROSECOND) * F.unix_micros(instant)
+    return F.expr(f"{EPOCH} + {_interval(MICROSECOND)} * unix_micros({instant})")

@@ -1,14 +1,12 @@
 """The parts of a log line.
 
 A valid line is wholly: a time ``yyyy-MM-dd HH:mm:ss``, one ASCII white-space character, a level (the longest
-run of capitals) and a message without line breaks. Every function takes the raw payload, bytes or text.
+run of capitals) and a message without line breaks. ``line`` is the raw payload, as bytes or as text.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyweir.functions.text import utf8_text
-
 # The accepted times: any month may name days up to 31, and 24:00:00 is allowed; year 0000 is not.
 DATE_PATTERN = r"(?!0000)\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 CLOCK_PATTERN = r"(?:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d|24:00:00)"
@@ -16,64 +14,71 @@ STAMP_PATTERN = rf"\A{DATE_PATTERN} {CLOCK_PATTERN}"
 HEADER_PATTERN = rf"{STAMP_PATTERN}\s[A-Z]"
 # A dot matches anything but LF, CR, U+0085, U+2028 and U+2029.
 LINE_PATTERN = rf"{HEADER_PATTERN}.*\z"
+REQUEST_PATTERN = r"(?<![^ \t])req=[^ \t]*"
 
 STAMP_LENGTH = 19
 LEVEL_START = STAMP_LENGTH + 2
 
 
-def _ascii_field(line: Column, start: int, length: int) -> Column:
+def _matches(line: str, pattern: str) -> Column:
+    return F.expr(f"string({line}) RLIKE r'{pattern}'")
+
+
+def _header_field(line: str, start: int, length: int) -> str:
     """A header is ASCII, so its fields can be cut out by bytes, without counting characters."""
-    return F.substring(line.cast("binary"), start, length).cast("string")
+    return f"string(substring(binary({line}), {start}, {length}))"
 
 
-def has_stamp(line: Column) -> Column:
+def has_stamp(line: str) -> Column:
     """Whether the line begins with an accepted time."""
-    return line.cast("string").rlike(STAMP_PATTERN)
+    return _matches(line, STAMP_PATTERN)
 
 
-def has_header(line: Column) -> Column:
+def has_header(line: str) -> Column:
     """Whether the line begins with a time and a level, whatever follows."""
-    return line.cast("string").rlike(HEADER_PATTERN)
+    return _matches(line, HEADER_PATTERN)
 
 
-def is_valid(line: Column) -> Column:
+def is_valid(line: str) -> Column:
     """Whether the whole payload is one valid line; null for a null payload."""
-    return line.cast("string").rlike(LINE_PATTERN)
+    return _matches(line, LINE_PATTERN)
 
 
-def has_level(line: Column, level: str) -> Column:
+def has_level(line: str, level: str) -> Column:
     """Whether exactly ``level`` stands where a level belongs. Much cheaper than parsing the line."""
-    following = _ascii_field(line, LEVEL_START + len(level), 1)
-    return (_ascii_field(line, LEVEL_START, len(level)) == level) & ~following.between("A", "Z")
+    if not (level.isascii() and level.isalpha() and level.isupper()):
+        raise ValueError(f"a level consists of the capitals A to Z, unlike {level!r}")
+    word, following = _header_field(line, LEVEL_START, len(level)), _header_field(line, LEVEL_START + len(level), 1)
+    return F.expr(f"{word} = '{level}' AND NOT ({following} >= 'A' AND {following} <= 'Z')")
 
 
-def line_stamp(line: Column) -> Column:
+def line_stamp(line: str) -> Column:
     """The time as it was written."""
-    return _ascii_field(line, 1, STAMP_LENGTH)
+    return F.expr(_header_field(line, 1, STAMP_LENGTH))
 
 
-def stamp_time(stamp: Column) -> Column:
+def stamp_time(stamp: str) -> Column:
     """The zoneless time that an accepted stamp means.
 
     A day beyond the month's end means its last day, and then 24:00:00 means the next midnight. The plain
     cast rejects those two forms, so only they pay for the arithmetic.
     """
-    month_end = F.last_day(F.substring(stamp, 1, 7).try_cast("date"))
-    day = F.coalesce(F.substring(stamp, 1, 10).try_cast("date"), month_end)
-    clock = F.substring(stamp, 12, 8).try_cast("interval hour to second")
-    return F.coalesce(stamp.try_cast("timestamp_ntz"), day.cast("timestamp_ntz") + clock)
+    month_end = f"last_day(try_cast(substring({stamp}, 1, 7) AS date))"
+    day = f"coalesce(try_cast(substring({stamp}, 1, 10) AS date), {month_end})"
+    clock = f"try_cast(substring({stamp}, 12) AS interval hour to second)"
+    return F.expr(f"coalesce(try_cast({stamp} AS timestamp_ntz), cast({day} AS timestamp_ntz) + {clock})")
 
 
-def line_level(line: Column) -> Column:
+def line_level(line: str) -> Column:
     """The level of a line with a header: ``ERROR:`` and ``ERROR_DB`` give ERROR, and ``Error`` gives E."""
-    return F.regexp_extract(line.cast("string"), "[A-Z]+", 0)
+    return F.expr(f"regexp_extract(string({line}), '[A-Z]+', 0)")
 
 
-def line_message(line: Column, level: Column) -> Column:
-    """Everything after the level."""
-    return F.substr(utf8_text(line), F.length(level) + LEVEL_START)
+def line_message(line: str, level: str) -> Column:
+    """Everything after the line's level, which is in column ``level``, as valid text."""
+    return F.expr(f"make_valid_utf8(string(substring(binary({line}), {LEVEL_START} + length({level}))))")
 
 
-def request_word(message: Column) -> Column:
+def request_word(message: str) -> Column:
     """The message's first word that starts with ``req=``, or null."""
-    return F.regexp_substr(message, F.lit(r"(?<![^ \t])req=[^ \t]*"))
+    return F.expr(f"regexp_substr({message}, r'{REQUEST_PATTERN}')")

@@ -4,34 +4,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WILDCARD = "<*>"
+# A whole piece between spaces and tabs that holds an ASCII digit.
+NUMBER_PATTERN = r"(?<![^ \t])[^ \t0-9]*[0-9][^ \t]*"
 
 
-def utf8_text(raw: Column) -> Column:
+def utf8_text(raw: str) -> Column:
     """Bytes as text, each bad sequence becoming one U+FFFD. Nothing is trimmed or normalised."""
-    return F.make_valid_utf8(raw.cast("string"))
+    return F.expr(f"make_valid_utf8(string({raw}))")
 
 
-def byte_length(raw: Column) -> Column:
+def byte_length(raw: str) -> Column:
     """The number of bytes, with null counting 0."""
-    return F.coalesce(F.octet_length(raw), F.lit(0)).cast("bigint")
+    return F.expr(f"coalesce(octet_length({raw}), 0L)")
 
 
-def space_separated(text: Column) -> Column:
+def space_separated(text: str) -> Column:
     """The pieces between single spaces.
 
     Leading and inner empty pieces are kept and trailing ones are not. Empty text is one empty piece; text
     of only spaces has none and gives null.
     """
-    trimmed = F.rtrim(text)
-    return F.when((trimmed != "") | (text == ""), F.split(trimmed, " "))
+    return F.expr(f"CASE WHEN rtrim({text}) <> '' OR {text} = '' THEN split(rtrim({text}), ' ') END")
 
 
-def blank_separated(text: Column) -> Column:
+def blank_separated(text: str) -> Column:
     """The non-empty pieces between spaces and tabs."""
-    return F.array_remove(F.split(F.replace(text, F.lit("\t"), F.lit(" ")), " "), "")
+    return F.expr(rf"array_remove(split(replace({text}, '\t', ' '), ' '), '')")
 
 
-def mask_numbers(text: Column) -> Column:
+def mask_numbers(text: str) -> Column:
     """The non-empty pieces joined by single spaces, each one holding a digit replaced by the wildcard."""
-    spaced = F.array_join(blank_separated(text), " ")
-    return F.regexp_replace(spaced, "(?<![^ ])[^ 0-9]*[0-9][^ ]*", WILDCARD)
+    return F.array_join(blank_separated(f"regexp_replace({text}, r'{NUMBER_PATTERN}', '{WILDCARD}')"), " ")

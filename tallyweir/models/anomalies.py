@@ -26,10 +26,9 @@ ANOMALY_SCORE = 28.5
 
 def host_hours(records: DataFrame) -> DataFrame:
     """``line_count`` and the count of each kind, per host and ``hour`` of appending with any record."""
-    payload = F.col("payload")
-    level = loglines.line_level(payload)
+    level = loglines.line_level("payload")
     kind = (
-        F.when(payload.isNull() | ~loglines.is_valid(payload), "invalid")
+        F.when(F.isnull("payload") | ~loglines.is_valid("payload"), "invalid")
         .when(level.isin("ERROR", "FATAL"), "error")
         .when(level.isin("WARN", "WARNING"), "warning")
         .otherwise("routine")
@@ -104,7 +103,7 @@ def score_host_hours(records: DataFrame) -> DataFrame:
     ).withColumn("volume", _deviance(lines, F.col("expected_count")))
     scored = deviances.select(
         "host",
-        tick_start(F.col("hour"), HOUR).alias("hour_start"),
+        tick_start("hour", HOUR).alias("hour_start"),
         "line_count",
         *(f"{kind}_count" for kind in KINDS),
         "expected_count",

@@ -69,7 +69,7 @@ def forecast_last_day(records: DataFrame) -> DataFrame:
         )
         for preference, name in enumerate(PREDICTORS)
     ]
-    hour_start = tick_start(F.col("day") * HOURS_PER_DAY + F.col("hour"), HOUR)
+    hour_start = tick_start(f"day * {HOURS_PER_DAY} + hour", HOUR)
     return (
         _with_predictions(series)
         .withColumn("predicted_count", F.least(*entries)["prediction"])

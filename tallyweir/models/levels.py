@@ -26,10 +26,10 @@ def labelled_lines(records: DataFrame) -> DataFrame:
 
 def train_level_model(lines: DataFrame) -> PipelineModel:
     """Fit a model to :func:`labelled_lines`. It is saved and loaded like any Spark pipeline."""
-    masked = lines.withColumn("pattern", mask_numbers(F.col("message")))
+    masked = lines.withColumn("pattern", mask_numbers("message"))
     examples = count_records(masked, ["log_level", "pattern"], "weight").select(
         (F.array_position(F.lit(LEVELS), F.col("log_level")) - 1).alias("label"),
-        blank_separated(F.col("pattern")).alias("words"),
+        blank_separated("pattern").alias("words"),
         "weight",
     )
     # One wordless example per level keeps every level in the model, even one that the lines lack.
@@ -46,5 +46,5 @@ def train_level_model(lines: DataFrame) -> PipelineModel:
 
 def predict_levels(lines: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_level`` to a table or stream of lines, from ``message`` alone."""
-    worded = lines.withColumn("words", blank_separated(mask_numbers(F.col("message"))))
+    worded = lines.withColumn("words", mask_numbers("message")).withColumn("words", blank_separated("words"))
     return model.transform(worded).select(*lines.columns, "predicted_level")

@@ -9,18 +9,19 @@ place, which takes linear time and never pairs them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.loglines import REQUEST_PATTERN
 from tallyweir.functions.text import WILDCARD, mask_numbers
 from tallyweir.operators.logs import error_lines, log_lines, minute_buckets
 from tallyweir.operators.records import count_records
 from tallyweir.workspace import materialize
 
 # What the logger adds to a message: the rest of a level such as "ERROR_DB", and the request's id.
-DECORATION_PATTERN = r"\A[^ \t]+|(?<=[ \t])req=[^ \t]*"
+DECORATION_PATTERN = rf"\A[^ \t]+|{REQUEST_PATTERN}"
 
 
-def message_pattern(message: Column) -> Column:
+def message_pattern(message: str) -> Column:
     """A message without its decoration and with its numbers masked."""
-    return mask_numbers(F.regexp_replace(message, DECORATION_PATTERN, ""))
+    return mask_numbers(f"regexp_replace({message}, r'{DECORATION_PATTERN}', '')")
 
 
 def _with_id(texts: DataFrame, column: str) -> DataFrame:
@@ -62,7 +63,7 @@ def _variable_places(templates: DataFrame, least_variants: int) -> DataFrame:
 
 def learn_templates(records: DataFrame, least_variants: int = 4, passes: int = 2) -> DataFrame:
     """The model: a table of each ``template`` found in the valid lines of any level."""
-    patterns = log_lines(records).select(message_pattern(F.col("message")).alias("template"))
+    patterns = log_lines(records).select(message_pattern("message").alias("template"))
     templates = materialize(patterns.distinct(), "patterns")
     masked = F.transform(
         F.split("template", " "),
@@ -107,7 +108,7 @@ def match_templates(patterns: DataFrame, templates: DataFrame) -> DataFrame:
 
 def errors_per_template(records: DataFrame, templates: DataFrame) -> DataFrame:
     """ERROR lines per template and minute. A message that fits none of ``templates`` is its own."""
-    lines = minute_buckets(error_lines(records)).withColumn("pattern", message_pattern(F.col("message")))
+    lines = minute_buckets(error_lines(records)).withColumn("pattern", message_pattern("message"))
     counts = materialize(count_records(lines, ["pattern", "log_time"], "log_count"), "pattern-minutes")
     return (
         counts.join(match_templates(counts.select("pattern").distinct(), templates), "pattern", "left")

@@ -37,7 +37,7 @@ def failure_cascades(records: DataFrame, gap: float = 10) -> DataFrame:
     No pairs of lines are formed. A host's streak of lines is one node of the graph, and each request ties
     its nodes to the lowest of them. A cascade is named by its least record.
     """
-    request = request_word(F.col("message")).alias("request")
+    request = request_word("message").alias("request")
     lines = distinct_records(error_lines(records), "record_key", "log_time", request)
     # The ids are written before they are used, so that recomputed tasks can't number the lines differently.
     lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()), "error-lines")

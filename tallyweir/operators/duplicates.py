@@ -45,7 +45,7 @@ def redelivery_summary(records: DataFrame, extras: DataFrame) -> DataFrame:
 
 def _with_recurring_content(records: DataFrame) -> DataFrame:
     """The records whose content hash occurs at several offsets. A collision only adds a candidate."""
-    hashed = records.where(byte_length(F.col("payload")) > 0).withColumn("content_hash", F.xxhash64(*CONTENT))
+    hashed = records.where(byte_length("payload") > 0).withColumn("content_hash", F.xxhash64(*CONTENT))
     recurring = (
         hashed.groupBy("content_hash")
         .agg((F.min("record_offset") < F.max("record_offset")).alias("recurs"))

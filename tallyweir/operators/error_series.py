@@ -48,7 +48,7 @@ def dense_series(minutes: DataFrame, mean_minutes: int = 15) -> DataFrame:
         minutes.withColumn("filled", F.sequence(first, last))
         .withColumn("filled", F.explode("filled"))
         .select(
-            tick_start(F.col("filled"), MINUTE).alias("log_time"),
+            tick_start("filled", MINUTE).alias("log_time"),
             F.when(F.col("filled") == minute, F.col("log_count")).otherwise(0).alias("log_count"),
         )
     )

@@ -73,7 +73,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """
     positions = materialize(group_positions(commits), "group-positions")
     cuts = positions.groupBy(*PARTITION).agg(F.collect_set("next_offset").alias("cuts"))
-    sized = distinct_records(records, byte_length(F.col("payload")).alias("size"), "append_time")
+    sized = distinct_records(records, byte_length("payload").alias("size"), "append_time")
     passed_cuts = F.filter("cuts", lambda cut: cut <= F.col("record_offset"))
     stretches = (
         lookup(sized, cuts, PARTITION, "left")
@@ -136,9 +136,9 @@ def commit_latency(records: DataFrame, commits: DataFrame) -> DataFrame:
             *READER,
             covered.alias("covered_records"),
             (F.col("records") - covered).alias("waiting_records"),
-            to_seconds(F.col("mean_wait")).alias("mean_seconds"),
-            to_seconds(F.col("wait")).alias("p95_seconds"),
-            to_seconds(F.col("max_wait")).alias("max_seconds"),
+            to_seconds("mean_wait").alias("mean_seconds"),
+            to_seconds("wait").alias("p95_seconds"),
+            to_seconds("max_wait").alias("max_seconds"),
         )
     )
 
@@ -200,7 +200,7 @@ def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
         )
         .select(
             *READER,
-            tick_start(F.col("hour") + 1, HOUR).alias("check_time"),
+            tick_start("hour + 1", HOUR).alias("check_time"),
             F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("unread_records"),
             F.coalesce(F.sum("lagging_change").over(so_far), F.lit(0)).alias("lagging_partitions"),
             "is_check",

@@ -16,7 +16,7 @@ WARN = "WARN"
 
 def with_host(records: DataFrame) -> DataFrame:
     """Add ``host``, which is null for a record without a key."""
-    return records.withColumn("host", utf8_text(F.col("record_key")))
+    return records.withColumn("host", utf8_text("record_key"))
 
 
 def from_known_hosts(records: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def late_updates(records: DataFrame, late_after: float = 120, interval: float =
         F.count("*").alias("log_count"),
         F.count_if(appended >= minute + duration(late_after)).alias("late_count"),
         F.count_if(appended < minute).alias("early_count"),
-        F.count_distinct(ticks(appended, interval)).alias("batch_count"),
+        F.count_distinct(ticks("append_time", interval)).alias("batch_count"),
         F.max(appended).alias("settled_time"),
     )
 
@@ -74,7 +74,7 @@ def clock_skew(records: DataFrame, tolerance: float = 30) -> DataFrame:
     """
     delay = micros_between("log_time", "append_time").alias("delay")
     delays = materialize(distinct_records(host_lines(records), "host", delay).select("host", "delay"), "delays")
-    median = to_seconds(F.col("delay"))
+    median = to_seconds("delay")
     verdict = F.when(median > tolerance, "behind").when(median < -tolerance, "ahead").otherwise("ok")
     return (
         delays.groupBy("host")

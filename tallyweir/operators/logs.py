@@ -1,5 +1,7 @@
 """Turning raw records into log lines, and counting what the lines say."""
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,17 +18,16 @@ ERROR = "ERROR"
 
 def log_fields(records: DataFrame) -> DataFrame:
     """Keep the valid lines and add their ``stamp``, ``log_level`` and ``message``."""
-    payload = F.col("payload")
     return (
-        records.where(loglines.is_valid(payload))
-        .withColumns({"stamp": loglines.line_stamp(payload), "log_level": loglines.line_level(payload)})
-        .withColumn("message", loglines.line_message(payload, F.col("log_level")))
+        records.where(loglines.is_valid("payload"))
+        .withColumns({"stamp": loglines.line_stamp("payload"), "log_level": loglines.line_level("payload")})
+        .withColumn("message", loglines.line_message("payload", "log_level"))
     )
 
 
 def log_times(fields: DataFrame) -> DataFrame:
     """Replace ``stamp`` by the zoneless ``log_time`` that it means."""
-    return fields.withColumn("log_time", loglines.stamp_time(F.col("stamp"))).drop("stamp")
+    return fields.withColumn("log_time", loglines.stamp_time("stamp")).drop("stamp")
 
 
 def log_lines(records: DataFrame) -> DataFrame:
@@ -39,10 +40,7 @@ def log_lines(records: DataFrame) -> DataFrame:
 
 def filter_level(records: DataFrame, *levels: str) -> DataFrame:
     """Keep the raw records that show one of ``levels``, so that the others are never parsed."""
-    wanted = F.lit(False)
-    for level in levels:
-        wanted |= loglines.has_level(F.col("payload"), level)
-    return records.where(wanted)
+    return records.where(functools.reduce(operator.or_, (loglines.has_level("payload", level) for level in levels)))
 
 
 def error_lines(records: DataFrame) -> DataFrame:
@@ -83,15 +81,14 @@ def errors_per_minute(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def malformed_records(records: DataFrame) -> DataFrame:
     """The records that parsing drops, with their raw payload and the first ``reason`` that applies."""
-    payload = F.col("payload")
     reason = (
-        F.when(payload.isNull(), "null_payload")
-        .when(byte_length(payload) == 0, "empty_payload")
-        .when(~loglines.has_stamp(payload), "bad_time")
-        .when(~loglines.has_header(payload), "no_level")
+        F.when(F.isnull("payload"), "null_payload")
+        .when(byte_length("payload") == 0, "empty_payload")
+        .when(~loglines.has_stamp("payload"), "bad_time")
+        .when(~loglines.has_header("payload"), "no_level")
         .otherwise("line_break")
     )
-    rejected = records.where(payload.isNull() | ~loglines.is_valid(payload))
+    rejected = records.where(F.isnull("payload") | ~loglines.is_valid("payload"))
     return distinct_records(rejected, "payload", reason.alias("reason"))
 
 
@@ -101,11 +98,10 @@ def _total_where(condition: Column, name: str) -> Column:
 
 def multiline_error_counts(records: DataFrame) -> DataFrame:
     """Per minute, the valid ERROR lines and the ERROR records that are invalid only for a line break."""
-    payload = F.col("payload")
     headed = (
         filter_level(records, ERROR)
-        .where(loglines.has_header(payload))
-        .withColumns({"stamp": loglines.line_stamp(payload), "strict": loglines.is_valid(payload)})
+        .where(loglines.has_header("payload"))
+        .withColumns({"stamp": loglines.line_stamp("payload"), "strict": loglines.is_valid("payload")})
     )
     counts = count_records(minute_buckets(log_times(headed)), ["log_time", "strict"], "records")
     return counts.groupBy("log_time").agg(
@@ -131,8 +127,7 @@ def error_rate_per_minute(records: DataFrame) -> DataFrame:
 
 def read_tallies(records: DataFrame) -> DataFrame:
     """Per partition, how many records there are, how many are no valid line and how many are ERROR lines."""
-    payload = F.col("payload")
-    is_error = F.when(loglines.is_valid(payload), loglines.has_level(payload, ERROR))
+    is_error = F.when(loglines.is_valid("payload"), loglines.has_level("payload", ERROR))
     counts = count_records(records.withColumn("is_error", is_error), [*PARTITION, "is_error"], "records")
     return counts.groupBy(*PARTITION).agg(
         F.sum("records").alias("records_read"),
@@ -145,7 +140,7 @@ def error_word_counts(records: DataFrame) -> DataFrame:
     """Per topic, each word of an ERROR message, with its occurrences in ERROR lines and in other lines."""
     lines = distinct_records(log_lines(records), (F.col("log_level") == ERROR).alias("is_error"), "message")
     return (
-        lines.select("topic", "is_error", F.explode(blank_separated(F.col("message"))).alias("word"))
+        lines.select("topic", "is_error", F.explode(blank_separated("message")).alias("word"))
         .groupBy("topic", "word")
         .agg(F.count_if("is_error").alias("error_count"), F.count_if(~F.col("is_error")).alias("other_count"))
         .where(F.col("error_count") > 0)
@@ -155,7 +150,7 @@ def error_word_counts(records: DataFrame) -> DataFrame:
 def error_patterns(records: DataFrame) -> DataFrame:
     """Per topic and message with its numbers masked, the ERROR lines and when they first and last came."""
     lines = distinct_records(
-        error_lines(records), mask_numbers(F.col("message")).alias("pattern"), "append_time"
+        error_lines(records), mask_numbers("message").alias("pattern"), "append_time"
     )
     return lines.groupBy("pattern", "topic").agg(
         F.count("*").alias("log_count"),

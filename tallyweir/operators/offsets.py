@@ -8,33 +8,34 @@ from pyspark.sql import functions as F
 from tallyweir.operators.sizing import lookup
 from tallyweir.schemas import PARTITION
 
-# The outcomes of :func:`judge_ranges` that make a batch fail.
-FAILURES = ["conflict", "missing"]
+# Whether a row of :func:`judge_ranges` makes its batch fail.
+FAILS = "outcome IN ('conflict', 'missing')"
+
+
+def _filter_by_position(records: DataFrame, positions: DataFrame, condition: str) -> DataFrame:
+    placed = lookup(records, positions.selectExpr(*PARTITION, "next_offset"), PARTITION, "left")
+    return placed.where(condition).drop("next_offset")
 
 
 def resume_from_offsets(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Keep only partitions that have a position, each from that position on."""
-    placed = lookup(records, positions.select(*PARTITION, "next_offset"), PARTITION)
-    return placed.where(F.col("record_offset") >= F.col("next_offset")).select(*records.columns)
+    return _filter_by_position(records, positions, "record_offset >= next_offset")
 
 
 def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Keep each partition from its position on, and the whole of a partition that has none."""
-    placed = lookup(records, positions.select(*PARTITION, "next_offset"), PARTITION, "left")
-    position = F.col("next_offset")
-    return placed.where(position.isNull() | (F.col("record_offset") >= position)).select(*records.columns)
+    return _filter_by_position(records, positions, "next_offset IS NULL OR record_offset >= next_offset")
 
 
 def consumed_records(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Keep the records below their partition's position."""
-    placed = lookup(records, positions.select(*PARTITION, "next_offset"), PARTITION)
-    return placed.where(F.col("record_offset") < F.col("next_offset")).select(*records.columns)
+    return _filter_by_position(records, positions, "record_offset < next_offset")
 
 
 def offset_ranges(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The range that the records span in each partition and group of ``by``."""
     return records.groupBy(*by, *PARTITION).agg(
-        F.min("record_offset").alias("from_offset"), (F.max("record_offset") + 1).alias("until_offset")
+        F.expr("min(record_offset) AS from_offset"), F.expr("max(record_offset) + 1 AS until_offset")
     )
 
 
@@ -45,60 +46,51 @@ def next_ranges(positions: DataFrame, batch: DataFrame, allow_holes: bool = True
     at its first record, and so fails the guard if records before that are missing. An idle partition's
     range has equal ends.
     """
-    start = F.coalesce("next_offset", "from_offset") if allow_holes else F.coalesce("from_offset", "next_offset")
-    return positions.join(offset_ranges(batch), PARTITION, "full").select(
-        *PARTITION, start.alias("from_offset"), F.coalesce("until_offset", "next_offset").alias("until_offset")
+    start = "coalesce(next_offset, from_offset)" if allow_holes else "coalesce(from_offset, next_offset)"
+    return positions.join(offset_ranges(batch), PARTITION, "full").selectExpr(
+        *PARTITION, f"{start} AS from_offset", "coalesce(until_offset, next_offset) AS until_offset"
     )
 
 
 def range_ends(ranges: DataFrame) -> DataFrame:
     """The positions of a reader that has taken ``ranges``."""
-    return ranges.select(*PARTITION, F.col("until_offset").alias("next_offset"))
+    return ranges.selectExpr(*PARTITION, "until_offset AS next_offset")
 
 
 def reconcile_offsets(listing: DataFrame, positions: DataFrame) -> DataFrame:
-    """Where each listed or saved partition starts: at its position, or at 0 without one.
+    """The ``start_offset`` of each listed or saved partition: its position, or 0 without one.
 
     Partitions are matched by id, so holes among the ids never reset or hide a position.
     """
-    origin = (
-        F.when(F.col("next_offset").isNull(), "new")
-        .when(F.col("latest_offset").isNull(), "unlisted")
-        .otherwise("saved")
-    )
-    return (
-        listing.join(positions, PARTITION, "full")
-        .withColumns({"start_offset": F.coalesce("next_offset", F.lit(0)), "origin": origin})
-        .drop("next_offset")
+    return listing.join(positions, PARTITION, "full").selectExpr(
+        *listing.columns,
+        "coalesce(next_offset, 0) AS start_offset",
+        """CASE WHEN next_offset IS NULL THEN 'new'
+                WHEN latest_offset IS NULL THEN 'unlisted'
+                ELSE 'saved' END AS origin""",
     )
 
 
 def check_start_offsets(starts: DataFrame) -> DataFrame:
     """Judge reconciled starts against what the broker still keeps, and size the loss and the backlog."""
-    start, earliest, latest = F.col("start_offset"), F.col("earliest_offset"), F.col("latest_offset")
-    listed = F.col("origin") != "unlisted"
-    verdict = (
-        F.when(~listed, "unlisted")
-        .when(F.col("origin") == "new", "unsaved")
-        .when(start < earliest, "expired")
-        .when(start > latest, "ahead")
-        .otherwise("ok")
-    )
-    return starts.withColumns(
-        {
-            "verdict": verdict,
-            "lost_offsets": F.when(listed, F.greatest(earliest - start, F.lit(0))),
-            "backlog_offsets": F.when(listed, F.greatest(latest - F.greatest(start, earliest), F.lit(0))),
-        }
+    lost = "greatest(earliest_offset - start_offset, 0)"
+    backlog = "greatest(latest_offset - greatest(start_offset, earliest_offset), 0)"
+    return starts.selectExpr(
+        "*",
+        """CASE WHEN origin = 'unlisted' THEN 'unlisted'
+                WHEN origin = 'new' THEN 'unsaved'
+                WHEN start_offset < earliest_offset THEN 'expired'
+                WHEN start_offset > latest_offset THEN 'ahead'
+                ELSE 'ok' END AS verdict""",
+        f"CASE WHEN origin <> 'unlisted' THEN {lost} END AS lost_offsets",
+        f"CASE WHEN origin <> 'unlisted' THEN {backlog} END AS backlog_offsets",
     )
 
 
 def seed_offsets(positions: DataFrame, ranges: DataFrame) -> DataFrame:
     """Give each range's partition a position at ``from_offset`` unless it has one."""
-    return positions.join(ranges, PARTITION, "full").select(
-        *PARTITION,
-        F.coalesce("next_offset", "from_offset").alias("next_offset"),
-        F.col("next_offset").isNull().alias("seeded"),
+    return positions.join(ranges, PARTITION, "full").selectExpr(
+        *PARTITION, "coalesce(next_offset, from_offset) AS next_offset", "next_offset IS NULL AS seeded"
     )
 
 
@@ -109,26 +101,22 @@ def judge_ranges(positions: DataFrame, ranges: DataFrame, seed: bool = False) ->
     ``conflict``, ``missing`` (a range without a position) or ``untouched`` (a position without a range).
     With ``seed``, a range without a position counts as starting at one.
     """
-    position = F.coalesce("next_offset", "from_offset") if seed else F.col("next_offset")
-    advances = position == F.col("from_offset")
-    outcome = (
-        F.when(F.col("from_offset").isNull(), "untouched")
-        .when(position.isNull(), "missing")
-        .when(advances, "advanced")
-        .otherwise("conflict")
-    )
-    return positions.join(ranges, PARTITION, "full").select(
+    position = "coalesce(saved_offset, from_offset)" if seed else "saved_offset"
+    saved = positions.withColumnRenamed("next_offset", "saved_offset")
+    return saved.join(ranges, PARTITION, "full").selectExpr(
         *PARTITION,
-        F.col("next_offset").alias("saved_offset"),
-        F.when(advances, F.col("until_offset")).otherwise(position).alias("next_offset"),
-        outcome.alias("outcome"),
+        "saved_offset",
+        f"CASE WHEN {position} = from_offset THEN until_offset ELSE {position} END AS next_offset",
+        f"""CASE WHEN from_offset IS NULL THEN 'untouched'
+                 WHEN {position} IS NULL THEN 'missing'
+                 WHEN {position} = from_offset THEN 'advanced'
+                 ELSE 'conflict' END AS outcome""",
     )
 
 
 def _with_topic_verdict(judged: DataFrame) -> DataFrame:
     verdicts = judged.groupBy("topic").agg(
-        F.bool_or(F.col("outcome").isin(FAILURES)).alias("batch_fails"),
-        F.bool_or(F.col("outcome") != "untouched").alias("has_batch"),
+        F.expr(f"bool_or({FAILS}) AS batch_fails"), F.expr("bool_or(outcome <> 'untouched') AS has_batch")
     )
     return judged.join(verdicts, "topic")
 
@@ -141,29 +129,21 @@ def advance_offsets(positions: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def commit_topic_batches(positions: DataFrame, ranges: DataFrame) -> DataFrame:
     """The offset table after each topic's ranges are seeded and advanced, all of them or none."""
-    fails = F.col("batch_fails")
-    outcome = F.when(fails, "rolled_back").when(F.col("has_batch"), "committed").otherwise("no_batch")
-    return (
-        _with_topic_verdict(judge_ranges(positions, ranges, seed=True))
-        .select(
-            *PARTITION,
-            F.when(fails, F.col("saved_offset")).otherwise(F.col("next_offset")).alias("next_offset"),
-            outcome.alias("outcome"),
-        )
-        .where(F.col("next_offset").isNotNull())
+    settled = _with_topic_verdict(judge_ranges(positions, ranges, seed=True)).selectExpr(
+        *PARTITION,
+        "CASE WHEN batch_fails THEN saved_offset ELSE next_offset END AS next_offset",
+        "CASE WHEN batch_fails THEN 'rolled_back' WHEN has_batch THEN 'committed' ELSE 'no_batch' END AS outcome",
     )
+    return settled.where("next_offset IS NOT NULL")
 
 
 def raise_offsets(positions: DataFrame, others: DataFrame) -> DataFrame:
     """Take over the positions of ``others`` that are new or higher, so that none moves back."""
-    action = (
-        F.when(F.col("next_offset").isNull(), "inserted")
-        .when(F.col("other_offset") > F.col("next_offset"), "raised")
-        .otherwise("kept")
-    )
-    offered = others.select(*PARTITION, F.col("next_offset").alias("other_offset"))
-    return positions.join(offered, PARTITION, "full").select(
+    offered = others.withColumnRenamed("next_offset", "other_offset")
+    return positions.join(offered, PARTITION, "full").selectExpr(
         *PARTITION,
-        F.greatest("next_offset", "other_offset").alias("next_offset"),
-        action.alias("merge_action"),
+        "greatest(next_offset, other_offset) AS next_offset",
+        """CASE WHEN next_offset IS NULL THEN 'inserted'
+                WHEN other_offset > next_offset THEN 'raised'
+                ELSE 'kept' END AS merge_action""",
     )

@@ -14,7 +14,7 @@ from tallyweir.workspace import materialize
 
 
 def _size() -> Column:
-    return byte_length(F.col("payload")).alias("size")
+    return byte_length("payload").alias("size")
 
 
 def offset_holes(records: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def partition_skew(records: DataFrame) -> DataFrame:
         "record_count",
         "payload_bytes",
         (F.col("record_count") / topic_mean).alias("load_ratio"),
-        utf8_text(F.col("top.record_key")).alias("top_key"),
+        utf8_text("top.record_key").alias("top_key"),
         F.coalesce("top.records", F.lit(0)).alias("top_key_records"),
     )
 

@@ -25,7 +25,7 @@ def _ranges_by_block(ranges: DataFrame, blocks: DataFrame) -> DataFrame:
     every grid. So a faulty range that spans billions of unused offsets costs no more than the blocks that
     it really covers.
     """
-    first, last = offset_block(F.col("from_offset")), offset_block(F.col("until_offset") - 1)
+    first, last = offset_block("from_offset"), offset_block("until_offset - 1")
     scale = (F.floor((F.length(F.bin(last - first)) - 1) / SCALE_STEP) * SCALE_STEP).cast("int")
     range_cells = (
         ranges.where(F.col("from_offset") < F.col("until_offset"))
@@ -62,7 +62,7 @@ def with_records_below(marks: DataFrame, offset: str, records: DataFrame) -> Dat
 
     Records are reduced to bitmaps, and each mark is sorted in right after the bitmap of its own block.
     """
-    mark_block = offset_block(F.col(offset))
+    mark_block = offset_block(offset)
     events = marks.unionByName(offset_bitmaps(records), allowMissingColumns=True)
     is_mark = F.col("bits").isNull()
     swept = with_preceding(
@@ -74,7 +74,7 @@ def with_records_below(marks: DataFrame, offset: str, records: DataFrame) -> Dat
     )
     rest_of_block = F.when(
         F.col("_nearest.block") == mark_block,
-        F.bit_count(F.col("_nearest.bits").bitwiseAND(bits_from(F.col(offset)))),
+        F.bit_count(F.col("_nearest.bits").bitwiseAND(bits_from(offset))),
     ).otherwise(0)
     below = F.coalesce(F.col("_through_block") - rest_of_block, F.lit(0))
     return swept.where(is_mark).select(*marks.columns, below.alias("records_below"))

@@ -31,21 +31,20 @@ def whole_records(records: DataFrame) -> DataFrame:
 
 def payloads(records: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per record, with the payload decoded as ``payload_text``."""
-    return distinct_records(records, utf8_text(F.col("payload")).alias("payload_text"), *columns)
+    return distinct_records(records, utf8_text("payload").alias("payload_text"), *columns)
 
 
 def decoded_records(records: DataFrame) -> DataFrame:
     """One row per record, with both key and payload decoded."""
-    decoded = payloads(records, utf8_text(F.col("record_key")).alias("key_text"), "append_time")
+    decoded = payloads(records, utf8_text("record_key").alias("key_text"), "append_time")
     return decoded.select(*RECORD, "key_text", "payload_text", "append_time")
 
 
 def offset_bitmaps(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The set of offsets in each partition and group of ``by``, as rows of ``block`` and ``bits``."""
-    offset = F.col("record_offset")
     keys = dict.fromkeys([*PARTITION, *by])
-    return records.groupBy(*keys, offset_block(offset).alias("block")).agg(
-        F.bit_or(offset_bit(offset)).alias("bits")
+    return records.groupBy(*keys, offset_block("record_offset").alias("block")).agg(
+        F.bit_or(offset_bit("record_offset")).alias("bits")
     )
 
 

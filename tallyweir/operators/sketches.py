@@ -81,11 +81,11 @@ def delay_quantiles(records: DataFrame) -> DataFrame:
     delays = distinct_records(
         log_lines(records),
         F.to_date("append_time").alias("append_date"),
-        to_seconds(micros_between("log_time", "append_time")).alias("delay"),
+        micros_between("log_time", "append_time").alias("delay"),
     )
     summary = delays.groupBy("topic", "append_date").agg(
         F.count("*").alias("line_count"),
-        F.percentile_approx("delay", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx(to_seconds("delay"), list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
     quantiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(DELAY_QUANTILES)]
     return summary.select("topic", "append_date", "line_count", *quantiles)

@@ -14,7 +14,7 @@ from tallyweir.schemas import RECORD
 
 def tokens(texts: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per occurrence of a ``word`` in column ``text``, the empty word included."""
-    return texts.select(*keep, F.explode(space_separated(F.col(text))).alias("word"))
+    return texts.select(*keep, F.explode(space_separated(text)).alias("word"))
 
 
 def record_tokens(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -43,7 +43,7 @@ def as_records(messages: DataFrame) -> DataFrame:
         F.col("offset").alias("record_offset"),
         F.col("key").alias("record_key"),
         F.col("value").alias("payload"),
-        utc_time(F.col("timestamp")).alias("append_time"),
+        utc_time("timestamp").alias("append_time"),
     )
 
 

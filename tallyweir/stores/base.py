@@ -25,9 +25,8 @@ class Combine:
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         keys = [name for name in rows.columns if name not in self.reducers]
-        return rows.groupBy(*keys).agg(
-            *(F.call_function(reducer, F.col(name)).alias(name) for name, reducer in self.reducers.items())
-        )
+        reduced = [F.expr(f"{reducer}(`{name}`) AS `{name}`") for name, reducer in self.reducers.items()]
+        return rows.groupBy(*keys).agg(*reduced)
 
 
 @dataclass(frozen=True, eq=False)

@@ -14,12 +14,11 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyweir.concurrency import together
 from tallyweir.filesystem import FileSystem
 from tallyweir.functions.clock import DAY
-from tallyweir.operators.offsets import FAILURES, judge_ranges
+from tallyweir.operators.offsets import FAILS, judge_ranges
 from tallyweir.stores.base import OFFSETS, PositionConflict, Table
 from tallyweir.stores.commit_log import CommitLog
 from tallyweir.workspace import work_folder
@@ -103,7 +102,7 @@ class Transaction:
 
 
 def _raise_on_conflict(judged: DataFrame) -> None:
-    failure = judged.where(F.col("outcome").isin(FAILURES)).first()
+    failure = judged.where(FAILS).first()
     if failure:
         raise PositionConflict(
             f"the batch doesn't start at the stored position of {failure.topic}/{failure.partition_id}, "

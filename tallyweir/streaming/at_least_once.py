@@ -52,7 +52,7 @@ def run_at_least_once(
             {
                 "group_id": F.lit(group),
                 "committed_offset": F.col("until_offset"),
-                "commit_time": utc_time(F.current_timestamp()),
+                "commit_time": utc_time("current_timestamp()"),
             }
         )
         record_commits(store, commits)

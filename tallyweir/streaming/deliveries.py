@@ -22,11 +22,10 @@ BITMAPS = "topic string, partition_id bigint, block bigint, bits bigint"
 
 
 def _without_offsets(batch: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    offset = F.col("record_offset")
     is_marked = [
-        *(F.col(f"batch.{key}") == F.col(f"seen.{key}") for key in PARTITION),
-        offset_block(offset) == F.col("block"),
-        offset_bit(offset).bitwiseAND(F.col("bits")) != 0,
+        *(F.expr(f"batch.{key} = seen.{key}") for key in PARTITION),
+        offset_block("record_offset") == F.col("block"),
+        offset_bit("record_offset").bitwiseAND(F.col("bits")) != 0,
     ]
     return batch.alias("batch").join(bitmaps.alias("seen"), is_marked, "left_anti")
 
@@ -38,7 +37,7 @@ def _within_reach(seen: DataFrame, batch: DataFrame, transaction: Transaction, j
     then broadcast them, and neither the history nor the batch is shuffled.
     """
     reach = transaction.replace(Table(f"{job}_reach", schemas.RANGES), offset_ranges(batch))
-    is_inside = F.col("block").between(offset_block(F.col("from_offset")), offset_block(F.col("until_offset")))
+    is_inside = F.col("block").between(offset_block("from_offset"), offset_block("until_offset"))
     nearby = lookup(seen, reach, PARTITION, spread_by="block").where(is_inside)
     return transaction.replace(Table(f"{job}_nearby", BITMAPS), nearby)
 

@@ -83,3 +83,8 @@ def test_errors_are_counted_once_in_the_minute_of_their_own_time(lines):
         datetime(1969, 12, 31, 23, 59): 1,
         datetime(1, 1, 1): 1,
     }
+
+
+def test_a_level_that_no_line_can_have_is_refused(spark):
+    with pytest.raises(ValueError, match="capitals"):
+        logs.filter_level(records(spark, []), "error")

@@ -4,7 +4,6 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tallyweir.functions.text import mask_numbers, space_separated
 from tallyweir.operators.records import payloads
@@ -36,7 +35,7 @@ PAYLOADS = st.lists(st.lists(st.sampled_from(BYTE_PIECES), max_size=12).map(b"".
 
 def _applied(spark, function, texts) -> dict:
     table = frame(spark, [(text,) for text in texts], "text string")
-    return as_dict(table.withColumn("result", function(F.col("text"))), "text", "result")
+    return as_dict(table.withColumn("result", function("text")), "text", "result")
 
 
 def test_only_single_spaces_separate_words_and_trailing_empty_ones_are_dropped(spark):
