@@ -72,6 +72,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     group's backlog is the sum of the stretches from its position on.
     """
     positions = materialize(group_positions(commits), "group-positions")
+    # A list has one entry per group that reads the partition, however often the groups commit.
     cuts = positions.groupBy(*PARTITION).agg(F.collect_set("next_offset").alias("cuts"))
     sized = distinct_records(records, byte_length("payload").alias("size"), "append_time")
     passed_cuts = F.filter("cuts", lambda cut: cut <= F.col("record_offset"))
