@@ -106,6 +106,7 @@ def build_parser() -> ArgumentParser:
     command("report", commands.report, _folder, _output).add_argument("name", choices=VIEWS, metavar="VIEW")
     command("table", commands.table, _folder_or_database, _output).add_argument("name", choices=TABLES)
 
+    command("unused-folders", commands.unused_folders, _folder)
     parser = command("create-tables", commands.create_tables, _jdbc_settings)
     parser.add_argument("--jdbc", metavar="URL", required=True)
     parser.add_argument("names", choices=["offsets", "error_totals", "read_tallies"], nargs="+")

@@ -136,6 +136,12 @@ def table(options: Namespace) -> None:
     _emit(_store(options).read(TABLES[options.name]), options)
 
 
+def unused_folders(options: Namespace) -> None:
+    """List the folders that earlier runs left in a store, which can be deleted while no job uses it."""
+    for folder in _folder(options).unused_folders():
+        print(folder)
+
+
 def create_tables(options: Namespace) -> None:
     """Create empty tables in a database."""
     _database(options).create_tables(*(TABLES[name] for name in options.names))

@@ -16,6 +16,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full names of the paths that match a glob pattern."""
+        return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or []]
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -47,15 +47,21 @@ def failure_cascades(records: DataFrame, gap: float = 10) -> DataFrame:
     hubs = visits.groupBy("request").agg(F.min("left").alias("right"))
     components = connected_components(visits.join(hubs, "request"))
 
+    nodes = lines.groupBy("node", "record_key").agg(
+        F.min(F.struct(*RECORD)).alias("least"),
+        F.count("*").alias("line_count"),
+        F.min("log_time").alias("first_time"),
+        F.max("log_time").alias("last_time"),
+    )
     return (
-        lines.join(components, "node", "left")
+        nodes.join(components, "node", "left")
         .groupBy(F.coalesce("component", "node"))
         .agg(
-            F.min(F.struct(*RECORD)).alias("least"),
-            F.count("*").alias("line_count"),
+            F.min("least").alias("least"),
+            F.sum("line_count").alias("line_count"),
             F.count_distinct("record_key").alias("host_count"),
-            F.min("log_time").alias("first_time"),
-            F.max("log_time").alias("last_time"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
         )
         .where(F.col("line_count") > 1)
         .select("least.*", "line_count", "host_count", "first_time", "last_time")

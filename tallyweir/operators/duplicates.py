@@ -7,6 +7,7 @@ from tallyweir.functions.clock import duration
 from tallyweir.functions.text import byte_length
 from tallyweir.operators.logs import ERROR, errors_per_minute, filter_level
 from tallyweir.operators.records import whole_records
+from tallyweir.operators.sizing import lookup
 from tallyweir.operators.windows import with_preceding
 from tallyweir.schemas import PARTITION, RECORD
 from tallyweir.workspace import materialize
@@ -52,7 +53,7 @@ def _with_recurring_content(records: DataFrame) -> DataFrame:
         .where("recurs")
         .select("content_hash")
     )
-    return whole_records(hashed.join(materialize(recurring, "recurring-content"), "content_hash", "left_semi"))
+    return whole_records(lookup(hashed, materialize(recurring, "recurring-content"), ["content_hash"]))
 
 
 def sender_retries(records: DataFrame, within: float = 60) -> DataFrame:

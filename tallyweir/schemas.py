@@ -9,6 +9,7 @@ PARTITION = ["topic", "partition_id"]
 RECORD = [*PARTITION, "record_offset"]
 
 # Stand-ins for "before every record" and "after every record" that leave room for arithmetic.
+# Real offsets must lie between them.
 LOWEST_OFFSET = -(2**62)
 HIGHEST_OFFSET = 2**62
 

@@ -5,6 +5,7 @@ segments of a transaction visible at once. An upsert writes only its own rows; r
 the table's merge rule, and so do writers whenever enough small segments have piled up.
 """
 
+import posixpath
 import threading
 import time
 import uuid
@@ -177,6 +178,12 @@ class FolderStore:
 
         self.update(change)
 
+    def unused_folders(self) -> list[str]:
+        """The segment folders that no table consists of. While no job uses the store, they can be deleted."""
+        found = self._files.matching(f"{self.path}/*/segment=*")
+        in_use = {posixpath.basename(folder) for folder in self.snapshot().folders()}
+        return sorted(folder for folder in found if posixpath.basename(folder) not in in_use)
+
     def _discard(self, transaction: Transaction) -> None:
         for folder in transaction.written:
             self._files.remove(folder)

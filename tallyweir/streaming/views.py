@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir import schemas
+from tallyweir.filesystem import FileSystem
 from tallyweir.sources import RecordSource, Topics
+from tallyweir.sources.base import check_start
 from tallyweir.stores import FolderStore, Table, Transaction, scratch_store
 from tallyweir.streaming.deliveries import with_new_records
 from tallyweir.streaming.runner import run_per_batch
@@ -70,14 +72,13 @@ class StreamView(ABC):
         drain: bool = False,
     ) -> "RunningView":
         """Follow every partition of ``topics``. ``start`` (earliest or latest) applies to the first run."""
-        first_positions = Table(f"{self.name}_start", schemas.POSITIONS)
-        if start == "latest":
-            if not store.snapshot().has(first_positions):
-                latest = source.listing(topics).withColumnRenamed("latest_offset", "next_offset")
-                store.replace(first_positions, latest)
-            stream = source.resume(topics, store.read(first_positions))
-        else:
-            stream = source.subscribe(topics, start)
+        check_start(start)
+        first = Table(f"{self.name}_start", schemas.POSITIONS)
+        has_checkpoint = FileSystem(store.spark, store.path).exists(checkpoint_folder(store, self.name))
+        if start == "latest" and not has_checkpoint and not store.snapshot().has(first):
+            store.replace(first, source.listing(topics).withColumnRenamed("latest_offset", "next_offset"))
+        tables = store.snapshot()
+        stream = source.resume(topics, tables.read(first)) if tables.has(first) else source.subscribe(topics)
         return self.follow(source, stream, store, interval=interval, drain=drain)
 
     def follow(

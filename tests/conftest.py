@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 from tests import awkward_data
 from tests.support import write_tables
 
-# The tests run many tiny queries, for which optimising compilation costs more than it saves.
-QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The tests run many tiny queries, for which optimising compilation and a large heap cost more than they save.
+SMALL_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m"
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"{QUICK_JIT} -Dderby.system.home={folder}")
+        .config("spark.driver.extraJavaOptions", f"{SMALL_JVM} -Dderby.system.home={folder}")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

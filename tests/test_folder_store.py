@@ -81,6 +81,7 @@ def test_segments_are_folded_and_only_this_runs_are_removed(spark, tmp_path, cou
     assert rows_of(store.read(COUNTS)) == [("a", 4)]
     (live,) = store.snapshot().folders()
     assert {str(path) for path in tmp_path.glob("counts/*")} == {str(foreign), live}
+    assert store.unused_folders() == [f"file:{foreign}"]
 
 
 def test_each_commit_number_has_one_winner_and_the_latest_is_found(spark, tmp_path):

@@ -96,3 +96,11 @@ def test_a_latest_start_skips_what_the_broker_listed_and_reads_new_partitions_wh
     assert rows_of(scanned.select("payload_text")) == [("added",), ("new",)]
     with pytest.raises(ValueError, match="start must be"):
         topics.DecodedRecords().run(source, start="newest")
+
+
+def test_a_restart_carries_on_from_its_checkpoint_whatever_start_it_is_given(spark, tmp_path):
+    source, store = FileSource(spark, str(tmp_path / "inbox")), FolderStore(spark, str(tmp_path / "store"))
+    for offset, start in enumerate(["earliest", "latest"]):
+        deliver(tmp_path / "inbox", [record(offset, "")])
+        result = topics.BatchRanges().start(source, None, store, start=start, drain=True).result()
+    assert rows_of(result) == [(NOON, "logs", 0, 0, 2, 2)]
