@@ -1,11 +1,14 @@
 """Words: counted over tables, counted in streams under each guarantee, ranked and estimated."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs import words as jobs
 from tallyweir.operators import sketches, words
 from tallyweir.operators.sizing import spread_if_small
 from tallyweir.reporting import to_console
+from tallyweir.sources import RecordSource
 from tallyweir.sources.tables import archive, read_table
 from tallyweir.stores import OFFSETS, scratch_store
 from tallyweir.streaming.at_least_once import record_commits
@@ -45,16 +48,16 @@ def word_count_group_commit(spark: SparkSession, data_dir: str, group: str = "wo
     """Count words from a reader group's committed positions on, through a stop and a restart."""
     positions, totals = scratch_store(spark, "group-positions"), scratch_store(spark, "group-words")
     record_commits(positions, read_table(spark, data_dir, "group_commits"))
-    windows = archive(spark, data_dir, "text_records").offset_windows()
 
-    def run(sink: Sink) -> DataFrame:
-        for window in windows:
-            jobs.start_group_word_count(
-                window, None, positions, group, totals=totals, sink=sink, drain=True
-            ).awaitTermination()
+    def run(source: RecordSource, sink: Sink) -> DataFrame:
+        job = jobs.start_group_word_count(source, None, positions, group, totals=totals, sink=sink, drain=True)
+        job.awaitTermination()
         return totals.read(jobs.GROUP_WORDS)
 
-    return stop_and_restart(run, to_console)
+    *earlier, last = archive(spark, data_dir, "text_records").offset_windows()
+    for window in earlier:
+        run(window, to_console)
+    return stop_and_restart(partial(run, last), to_console)
 
 
 def word_totals_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def backfill_day(store: FolderStore, records: DataFrame, day: datetime.date) ->
     """Recount one day of the totals and return the whole table.
 
     Only records below the stored positions count, and the positions stay, so the stream job goes on to add
-    the rest exactly once. It may even keep running: if it commits meanwhile, the repair starts again.
+    the rest exactly once. Stop it first: whenever it commits in the meantime, the repair starts again.
     """
 
     def change(transaction: Transaction) -> DataFrame:

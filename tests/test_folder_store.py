@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyweir.filesystem import FileSystem
-from tallyweir.stores import Combine, FolderStore, Table, folder
+from tallyweir.stores import Combine, FolderStore, Table, commit_log, folder
 from tallyweir.stores.commit_log import CommitLog
 from tests.support import frame, rows_of
 
@@ -95,3 +95,14 @@ def test_each_commit_number_has_one_winner_and_the_latest_is_found(spark, tmp_pa
     assert [attempt // 4 for attempt in winners] == list(range(11))
     version, manifest = CommitLog(files, str(tmp_path)).latest()
     assert (version, manifest["attempt"]) == (11, winners[-1])
+
+
+@pytest.mark.parametrize("last", [8, 9, 10])
+def test_the_latest_commit_is_found_without_the_old_groups(spark, tmp_path, monkeypatch, last):
+    monkeypatch.setattr(commit_log, "COMMITS_PER_GROUP", 3)
+    log = CommitLog(FileSystem(spark, str(tmp_path)), str(tmp_path))
+    for version in range(6, last + 1):
+        assert log.publish(version, {})
+    # A writer that stopped before its rename leaves a group without commits.
+    (tmp_path / "000003").mkdir(exist_ok=True)
+    assert log.latest()[0] == last

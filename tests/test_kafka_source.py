@@ -1,7 +1,9 @@
 """What the Kafka source asks of Spark's connector, and how it reads its rows. No broker is involved."""
 
 import json
+from collections import namedtuple
 from datetime import datetime
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -50,6 +52,25 @@ def test_resuming_starts_unsaved_partitions_at_their_beginning_and_skips_vanishe
     assert json.loads(options["startingOffsets"]) == {"logs": {"0": -2, "1": 7, "2": -2}}
 
 
+def test_the_listing_asks_a_short_lived_client_that_has_the_client_options():
+    session = MagicMock()
+    kafka = session._jvm.org.apache.kafka
+    partition = namedtuple("Partition", "topic partition")
+    kafka.common.TopicPartition = lambda topic, number: partition(lambda: topic, lambda: number)
+    client = kafka.clients.consumer.KafkaConsumer.return_value
+    client.listTopics.return_value = {"logs": [], "__internal": []}
+    client.partitionsFor = lambda topic: [kafka.common.TopicPartition(topic, 3)]
+    client.beginningOffsets = lambda partitions: dict.fromkeys(partitions, 5)
+    client.endOffsets = lambda partitions: dict.fromkeys(partitions, 50)
+
+    KafkaSource(session, "broker.invalid:9092", {"kafka.client.id": "test", "minPartitions": "9"}).listing(None)
+
+    session.createDataFrame.assert_called_once_with([("logs", 3, 5, 50)], schemas.LISTING)
+    settings = kafka.clients.consumer.KafkaConsumer.call_args.args[0]
+    assert set(settings) == {"bootstrap.servers", "client.id", "allow.auto.create.topics"}
+    client.close.assert_called_once()
+
+
 def test_messages_become_records_with_their_time_in_utc(spark):
     messages = spark.sql(
         """SELECT X'6B' AS key, X'76' AS value, 'logs' AS topic, 3 AS partition, 9L AS offset,
