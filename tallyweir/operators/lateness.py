@@ -47,7 +47,11 @@ def watermark_loss(records: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS,
         )
     )
     history = with_preceding(
-        arrivals, ["topic"], F.col("batch"), seen=(F.max, F.col("latest")), capped=(F.max, F.col("latest_capped"))
+        materialize(arrivals, "arrivals"),
+        ["topic"],
+        F.col("batch"),
+        seen=(F.max, F.col("latest")),
+        capped=(F.max, F.col("latest_capped")),
     )
     closes_at = F.col("minute") + duration(SECOND) * (F.col("delay_seconds") + MINUTE)
 

@@ -149,9 +149,7 @@ def error_word_counts(records: DataFrame) -> DataFrame:
 
 def error_patterns(records: DataFrame) -> DataFrame:
     """Per topic and message with its numbers masked, the ERROR lines and when they first and last came."""
-    lines = distinct_records(
-        error_lines(records), mask_numbers("message").alias("pattern"), "append_time"
-    )
+    lines = distinct_records(error_lines(records), mask_numbers("message").alias("pattern"), "append_time")
     return lines.groupBy("pattern", "topic").agg(
         F.count("*").alias("log_count"),
         F.min("append_time").alias("first_seen"),

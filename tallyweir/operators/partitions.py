@@ -95,12 +95,13 @@ def partition_skew(records: DataFrame) -> DataFrame:
         F.sum("size").alias("payload_bytes"),
         F.min(F.when(F.col("record_key").isNotNull(), ranking)).alias("top"),
     )
-    topic_mean = F.avg("record_count").over(Window.partitionBy("topic"))
-    return loads.select(
+    loads = materialize(loads, "partition-loads")
+    means = loads.groupBy("topic").agg(F.avg("record_count").alias("topic_mean"))
+    return lookup(loads, means, ["topic"], spread_by="partition_id").select(
         *PARTITION,
         "record_count",
         "payload_bytes",
-        (F.col("record_count") / topic_mean).alias("load_ratio"),
+        (F.col("record_count") / F.col("topic_mean")).alias("load_ratio"),
         utf8_text("top.record_key").alias("top_key"),
         F.coalesce("top.records", F.lit(0)).alias("top_key_records"),
     )
