@@ -1,6 +1,6 @@
 """Grouping ERROR lines into cascades that spread through shared requests and repeatedly failing hosts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import ticks
@@ -13,22 +13,41 @@ from tallyweir.schemas import RECORD
 from tallyweir.workspace import materialize
 
 
-def _with_streaks(lines: DataFrame, gap: float) -> DataFrame:
-    """Add ``node``, which is shared by a host's lines that follow each other within ``gap`` seconds."""
-    in_cells = lines.withColumn("cell", ticks("log_time", gap))
+def _extent() -> list[Column]:
+    """Aggregates that describe a group of lines, from the same figures of its parts."""
+    return [
+        F.min("least").alias("least"),
+        F.sum("line_count").alias("line_count"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    ]
+
+
+def _clumps(records: DataFrame, gap: float) -> DataFrame:
+    """The ERROR lines that can be linked, gathered by key, request and ``cell`` of ``gap`` seconds."""
+    request = request_word("message").alias("request")
+    time = F.col("log_time")
+    clumps = (
+        distinct_records(error_lines(records), "record_key", "log_time", request)
+        .where("record_key IS NOT NULL OR request IS NOT NULL")
+        .withColumns({"least": F.struct(*RECORD), "line_count": F.lit(1), "first_time": time, "last_time": time})
+        .groupBy("record_key", "request", ticks("log_time", gap).alias("cell"))
+        .agg(*_extent())
+    )
+    # The ids are written before they are used, so that recomputed tasks can't number the clumps differently.
+    return materialize(clumps.withColumn("clump_id", F.monotonically_increasing_id()), "error-clumps")
+
+
+def _with_streaks(clumps: DataFrame, gap: float) -> DataFrame:
+    """Add ``node``, which is shared by a host's clumps that follow each other within ``gap`` seconds."""
     cells = (
-        in_cells.where(F.col("record_key").isNotNull())
+        clumps.where(F.col("record_key").isNotNull())
         .groupBy("record_key", "cell")
-        .agg(
-            F.min("log_time").alias("first_time"),
-            F.max("log_time").alias("last_time"),
-            F.min("line_id").alias("line_id"),
-        )
+        .agg(*_extent(), F.min("clump_id").alias("clump_id"))
     )
-    streak = F.min("line_id").over(Window.partitionBy("record_key", "span_start"))
+    streak = F.min("clump_id").over(Window.partitionBy("record_key", "span_start"))
     streaks = with_span_start(cells, ["record_key"], gap).select("record_key", "cell", streak.alias("node"))
-    placed = in_cells.join(streaks, ["record_key", "cell"], "left")
-    return placed.select(*lines.columns, F.coalesce("node", "line_id").alias("node"))
+    return clumps.join(streaks, ["record_key", "cell"], "left").withColumn("node", F.coalesce("node", "clump_id"))
 
 
 def failure_cascades(records: DataFrame, gap: float = 10) -> DataFrame:
@@ -37,32 +56,16 @@ def failure_cascades(records: DataFrame, gap: float = 10) -> DataFrame:
     No pairs of lines are formed. A host's streak of lines is one node of the graph, and each request ties
     its nodes to the lowest of them. A cascade is named by its least record.
     """
-    request = request_word("message").alias("request")
-    lines = distinct_records(error_lines(records), "record_key", "log_time", request)
-    # The ids are written before they are used, so that recomputed tasks can't number the lines differently.
-    lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()), "error-lines")
-    lines = _with_streaks(lines, gap)
-
-    visits = lines.where(F.col("request").isNotNull()).select("request", F.col("node").alias("left")).distinct()
+    clumps = _with_streaks(_clumps(records, gap), gap)
+    visits = clumps.where("request IS NOT NULL").select("request", F.col("node").alias("left")).distinct()
     hubs = visits.groupBy("request").agg(F.min("left").alias("right"))
     components = connected_components(visits.join(hubs, "request"))
-
-    nodes = lines.groupBy("node", "record_key").agg(
-        F.min(F.struct(*RECORD)).alias("least"),
-        F.count("*").alias("line_count"),
-        F.min("log_time").alias("first_time"),
-        F.max("log_time").alias("last_time"),
-    )
     return (
-        nodes.join(components, "node", "left")
+        clumps.groupBy("node", "record_key")
+        .agg(*_extent())
+        .join(components, "node", "left")
         .groupBy(F.coalesce("component", "node"))
-        .agg(
-            F.min("least").alias("least"),
-            F.sum("line_count").alias("line_count"),
-            F.count_distinct("record_key").alias("host_count"),
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-        )
+        .agg(*_extent(), F.count_distinct("record_key").alias("host_count"))
         .where(F.col("line_count") > 1)
         .select("least.*", "line_count", "host_count", "first_time", "last_time")
     )

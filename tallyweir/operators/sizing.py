@@ -31,10 +31,12 @@ def lookup(
     """Join ``rows``, static or streaming, to a ``table`` of one row per key; ``how`` is inner or left.
 
     A table that passes the size check is broadcast, so ``rows`` aren't shuffled at all. A larger one is
-    copied once per salt, and ``spread_by`` deals the rows of a hot key out over the copies.
+    copied once per salt. A row's salt comes from ``spread_by`` and from the number of its task, so even
+    identical rows are dealt out over the copies, and a recomputed task deals them the same way.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salt = F.pmod(F.hash(spread_by).cast("bigint") + F.spark_partition_id(), F.lit(SALTS)).cast("int")
+    salted_rows = rows.withColumn("_salt", salt)
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")

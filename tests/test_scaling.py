@@ -25,6 +25,9 @@ OPERATORS = {
     "preceding": lambda rows: with_preceding(rows, PARTITION, F.col("record_offset"), n=(F.sum, F.lit(1))),
     "trailing": lambda rows: with_trailing(rows, PARTITION, F.col("record_offset"), (-3, 0), n=F.count("*")),
     "lookup": lambda rows: lookup(rows, positions(rows.sparkSession, {0: 1}), PARTITION),
+    "lookup of copies": lambda rows: lookup(
+        rows.repartition(64).withColumn("record_offset", F.lit(7)), positions(rows.sparkSession, {0: 1}), PARTITION
+    ),
     "ranges": lambda rows: records_in_ranges(rows, ranges(rows.sparkSession, {0: (0, 10**12)})),
 }
 
