@@ -1,23 +1,20 @@
 """Connected components by repeated contraction.
 
 Every node moves to the first of itself and its neighbours in a hashed order, and the edges follow their
-ends. A constant share of the nodes vanishes in each pass whatever the graph's shape, so even a long chain
+ends. A constant share of the nodes vanishes under each new order whatever the graph's shape, so even a long chain
 takes only logarithmically many passes over ever fewer edges (Bögeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020). Neighbours are aggregated and never listed, so hubs are harmless.
-The last passes would each cost several shuffles for a handful of edges, so a small remainder is finished in
-one step.
+connected component analysis", ICDE 2020). Neighbours are aggregated and never listed, and the joins are salted,
+so hubs are harmless.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.operators.sizing import lookup_large
 from tallyweir.workspace import materialize
 
-# The most edges that are finished in one task.
-REMAINDER_EDGES = 50_000
+# Under one order a star of any size is gone after two passes; under a new order each pass would only halve it.
+PASSES_PER_ORDER = 2
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
@@ -30,30 +27,11 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _final_moves(remainder: DataFrame) -> DataFrame:
-    """Move each node of a graph of at most ``REMAINDER_EDGES`` edges to one node of its component."""
-
-    def unite(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for frame in frames:
-            for left, right in frame.itertuples(index=False):
-                parents[root(left)] = root(right)
-        yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "target"])
-
-    return remainder.coalesce(1).mapInPandas(unite, "node bigint, target bigint")
-
-
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their targets; a node without a move stays."""
     steps = moves.select(F.col("node").alias(column), F.col("target").alias("_target"))
-    return rows.join(steps, column, "left").withColumn(column, F.coalesce("_target", column)).drop("_target")
+    moved = lookup_large(rows, steps, [column], spread_by=rows.columns, how="left")
+    return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -69,11 +47,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_simple(edges), "edges")
     passes = []
-    while not passes or edges.count() > REMAINDER_EDGES:
-        moves = _moves(edges, seed=len(passes))
+    while not passes or edges.count():
+        moves = _moves(edges, seed=len(passes) // PASSES_PER_ORDER)
         passes.append(materialize(_follow(moves, "target", moves), "moves"))
         edges = materialize(_simple(_follow(_follow(edges, "left", passes[-1]), "right", passes[-1])), "edges")
-    labels = _final_moves(edges)
+    labels = passes.pop()
     for moves in reversed(passes):
-        labels = _follow(moves, "target", labels)
+        labels = materialize(_follow(moves, "target", labels), "labels")
     return labels.select("node", F.col("target").alias("component"))

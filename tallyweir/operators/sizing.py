@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
-SMALL_INPUT_BYTES = 2**30
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -18,11 +17,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def spread_if_small(table: DataFrame) -> DataFrame:
-    """Deal a few small files out over all cores before costly work on each row. Large inputs stay as read."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    is_narrow = estimated_bytes(table) < SMALL_INPUT_BYTES and len(table.inputFiles()) < cores
-    return table.repartition(cores) if is_narrow else table
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session of ``rows`` deals a shuffle out to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of ``tables`` has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def lookup(
@@ -32,7 +37,8 @@ def lookup(
 
     A table that passes the size check is broadcast, so ``rows`` aren't shuffled at all. A larger one is
     copied once per salt. A row's salt comes from ``spread_by`` and from the number of its task, so even
-    identical rows are dealt out over the copies, and a recomputed task deals them the same way.
+    identical rows are dealt out over the copies, and a recomputed task deals them the same way. For a table that
+    grows with ``rows``, use ``lookup_large``.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
@@ -40,3 +46,19 @@ def lookup(
     salted_rows = rows.withColumn("_salt", salt)
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_large(
+    rows: DataFrame, table: DataFrame, on: list[str], spread_by: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with hot keys to a ``table`` of one row per key that may be as large as they are.
+
+    A table that passes the size check is broadcast. Otherwise ``rows`` are salted by ``spread_by``, and a row of
+    the table is copied only for the salts that its key really has: once for a rare key, once per task for a hot one.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    salt = unused_name("_salt", rows, table)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(max(SALTS, shuffle_partitions(rows)))))
+    copies = salted.select(*on, salt).distinct().join(table, on)
+    return salted.join(copies, [*on, salt], how).drop(salt)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs import words as jobs
 from tallyweir.operators import sketches, words
-from tallyweir.operators.sizing import spread_if_small
 from tallyweir.reporting import to_console
 from tallyweir.sources import RecordSource
 from tallyweir.sources.tables import archive, read_table
@@ -24,7 +23,7 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word in a table of long documents, per source, by the same rule as the stream jobs."""
-    documents = spread_if_small(read_table(spark, data_dir, "documents"))
+    documents = read_table(spark, data_dir, "documents")
     return words.count_tokens(words.tokens(documents, "text", ["source"]))
 
 

@@ -130,13 +130,14 @@ def test_exact_percentile_is_the_kth_smallest(spark, rng, percent):
     }
 
 
-@pytest.mark.parametrize("remainder", [0, components.REMAINDER_EDGES])
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, monkeypatch, remainder):
-    monkeypatch.setattr(components, "REMAINDER_EDGES", remainder)
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     chain = [(node, node + 1) for node in range(400)]
     hub = [(1000, 1001 + spoke) for spoke in range(300)]
     cycle = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000)]
-    edges = frame(spark, [*chain, *hub, *cycle, (3000, 3000)], "left bigint, right bigint")
+    edges = frame(session, [*chain, *hub, *cycle, (3000, 3000)], "left bigint, right bigint")
     labels = as_dict(components.connected_components(edges), "node", "component")
     members = [sorted(node for node in labels if labels[node] == label) for label in set(labels.values())]
     assert sorted(members) == [list(range(401)), list(range(1000, 1301)), [2000, 2001, 2002]]
