@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators.components import connected_components
 from tallyweir.operators.sizing import lookup_large
+from tallyweir.workspace import materialize
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def readable(text: str | Column) -> Column:
@@ -25,6 +28,17 @@ def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(draw < 2 * size + 64).orderBy(draw, key).limit(size)
 
 
+def materialize_and_release(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder, and have Spark free the shuffles behind them now instead of some time."""
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows, label)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
+
+
 def with_component_id(rows: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     """Add ``component_id``: the smallest ``key`` that the edges ``(left, right)`` lead to, the row's own included."""
     labels = connected_components(edges)

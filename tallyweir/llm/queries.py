@@ -3,17 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.llm.embedding_dedup import duplicate_vectors
+from tallyweir.llm.jaccard_join import duplicate_groups
 from tallyweir.llm.language import identify_languages, learn_profiles
 from tallyweir.llm.license_templates import FAMILY_NAMES
 from tallyweir.llm.licenses import scan_licenses
 from tallyweir.llm.mixing import plan_mix
+from tallyweir.llm.neighbours import nearest_neighbours
 from tallyweir.llm.packing import count_lanes, cut_pieces, pack_pieces, tokenizer_file
 from tallyweir.llm.pii import BASE_KINDS, find_personal_data
+from tallyweir.llm.toxicity import fit_toxicity, score_toxicity
 from tallyweir.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +38,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. A third of the labels is held out of learning."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "matches")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those linked by 80% of their five-word shingles."""
+    return duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label with a cosine of at least 0.93."""
+    return duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``, with counts and a digest of the four base kinds."""
 
