@@ -56,7 +56,9 @@ def _link_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
     ids, copies, points = tile["vec_id"].to_numpy(), tile["copies"].to_numpy(), as_directions(tile["embedding"])
     homes = pc.sum(tile["is_home"]).as_py()
     graph = build_graph(points[:homes])
-    steps = [slice(start, start + QUERIES_PER_STEP) for start in range(0, len(ids), QUERIES_PER_STEP)]
+    # Every tile of a cell has all its homes, but only the first links them among themselves.
+    first = 0 if tile["tile"][0].as_py() == 0 else homes
+    steps = [slice(start, start + QUERIES_PER_STEP) for start in range(first, len(ids), QUERIES_PER_STEP)]
     is_linked = np.zeros((len(ids), homes), bool)
     for step in steps:
         is_candidate = range_search(graph, points[step], threshold - ROUNDING, beam)
