@@ -14,12 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from tallyweir.llm.arrays import bounded_slices, offsets, owners, places, run_starts
 from tallyweir.llm.frames import readable
 from tallyweir.llm.token_ids import ID_TYPE, TextEncoder
-from tallyweir.operators.sizing import unused_name
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 SLICE_BYTES = 2**22
@@ -104,6 +103,24 @@ def _fill_sequences(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return sequences
 
 
+def _pack_lane(lane: pa.Table, capacity: int) -> pa.Table:
+    """Each ``piece`` of one lane with its sequence and its offset there."""
+    lane = lane.sort_by([("length", "descending"), ("tie", "ascending")])
+    lengths = lane["length"].fill_null(0).to_numpy()
+    if lengths[0] > capacity or lengths[-1] < 1:
+        raise ValueError(f"every piece must have from 1 to {capacity} tokens")
+    sequences = _fill_sequences(lengths, capacity)
+    order = np.argsort(sequences, kind="stable")
+    sequences, before = sequences[order], offsets(lengths[order])[:-1]
+    return pa.table(
+        {
+            "piece": lane["piece"].take(order),
+            "sequence_id": lane["lane"][0].as_py() * SEQUENCES_PER_LANE + sequences,
+            "offset": before - before[run_starts(sequences)][sequences],
+        }
+    )
+
+
 def count_lanes(docs: DataFrame) -> int:
     """The number of lanes that gives each about ``LANE_BYTES`` of the documents' text."""
     weight = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)).first()[0]
@@ -117,26 +134,11 @@ def pack_pieces(pieces: DataFrame, lanes: int, capacity: int = 2048) -> DataFram
     A sequence's pieces adjoin from offset 0. Columns with the two names are replaced; all others stay.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    lane, tie = unused_name("_lane", pieces), unused_name("_tie", pieces)
-
-    def pack_lane(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), (tie, "ascending")])
-        lengths = rows["length"].fill_null(0).to_numpy()
-        if lengths[0] > capacity or lengths[-1] < 1:
-            raise ValueError(f"every piece must have from 1 to {capacity} tokens")
-        sequences = _fill_sequences(lengths, capacity)
-        order = np.argsort(sequences, kind="stable")
-        sequences, before = sequences[order], offsets(lengths[order])[:-1]
-        return (
-            rows.drop_columns([lane, tie])
-            .take(order)
-            .append_column("sequence_id", pa.array(rows[lane][0].as_py() * SEQUENCES_PER_LANE + sequences))
-            .append_column("offset", pa.array(before - before[run_starts(sequences)][sequences]))
-        )
-
-    placed = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    dealt = pieces.withColumn(tie, F.xxhash64("*")).withColumn(lane, F.pmod(tie, F.lit(lanes)))
-    return dealt.groupBy(lane).applyInArrow(pack_lane, placed)
+    dealt = pieces.select(F.struct("*").alias("piece"), "length", F.xxhash64("*").alias("tie"))
+    schema = StructType([dealt.schema["piece"]]).add("sequence_id", LongType()).add("offset", LongType())
+    by_lane = dealt.withColumn("lane", F.pmod("tie", F.lit(lanes))).groupBy("lane")
+    placed = by_lane.applyInArrow(lambda lane: _pack_lane(lane, capacity), schema)
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, slack: int = 16) -> DataFrame:
