@@ -76,7 +76,7 @@ def _learnt_terms(uses: DataFrame) -> list[dict]:
         uses.withColumn("length", F.explode(F.sequence(*map(F.lit, STEM_LENGTHS))))
         .where(F.col("length") < F.length("word"))
         .groupBy(F.left("word", F.col("length")).alias("word"))
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(F.col("toxic") > 0).alias("forms"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.expr("count_if(toxic > 0) AS forms"))
         .where("forms > 2")
     )
     terms = uses.withColumn("is_stem", F.lit(False)).unionByName(stems.drop("forms").withColumn("is_stem", F.lit(True)))

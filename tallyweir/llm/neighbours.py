@@ -25,7 +25,9 @@ QUERIES_PER_STEP = 128
 GATHERED_NUMBERS = 2**21
 TILE = ["partition", "row_block", "query_block"]
 CANDIDATES = "query_id bigint, vec_id bigint, score double, partition int"
-CANDIDATE_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "partition": pa.int32()})
+CANDIDATE_SCHEMA = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "partition": pa.int32()}
+)
 
 
 class PartitionIndex(NamedTuple):
@@ -97,7 +99,8 @@ def _ranked(candidates: DataFrame, count: int) -> DataFrame:
 
 def recall_by_probes(index: PartitionIndex, queries: DataFrame, count: int, audit_rows: int = 256) -> np.ndarray:
     """The recall with 1, 2, ... probes, from the true neighbours among all rows of at most ``audit_rows`` queries."""
-    audited = hashed_sample(_usable(queries, len(index.router.weights)), "vec_id", audit_rows).toArrow().sort_by("vec_id")
+    usable = _usable(queries, len(index.router.weights))
+    audited = hashed_sample(usable, "vec_id", audit_rows).toArrow().sort_by("vec_id")
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -43,7 +43,8 @@ def _in_order(side: str) -> Column:
 
 def _rendered(messages: Column, template: ChatTemplate) -> Column:
     opening, closing = F.lit(template.opening), F.lit(f"{template.closing}\n")
-    return F.array_join(F.transform(messages, lambda m: F.concat(opening, m["role"], F.lit("\n"), m["text"], closing)), "")
+    turns = F.transform(messages, lambda turn: F.concat(opening, turn["role"], F.lit("\n"), turn["text"], closing))
+    return F.array_join(turns, "")
 
 
 def _mask(messages: Column, template: ChatTemplate) -> Column:

@@ -83,6 +83,7 @@ def range_search(graph: Graph, queries: np.ndarray, threshold: float, beam: int)
         query, node = np.nonzero(is_seen & (cosines >= worst) & ~is_expanded)
         is_expanded[query, node] = True
         starts, is_new = run_starts(query), np.zeros(cosines.shape, bool)
-        is_new[query[starts]] = np.unpackbits(np.bitwise_or.reduceat(graph.neighbours[node], starts), axis=1, count=size)
+        reached = np.bitwise_or.reduceat(graph.neighbours[node], starts)
+        is_new[query[starts]] = np.unpackbits(reached, axis=1, count=size)
         is_new &= ~is_seen
     return cosines >= threshold

@@ -29,7 +29,9 @@ TOKEN = rf"{WORD}|{OPENING}|{CLOSING}(?![\p{{L}}\p{{N}}])"
 
 # Words that aim a nearby insult at the reader, and words that report or discuss one that follows.
 AIMING = ("thou", "u", "ur", "you", "your", "youre", "yourself")
-REPORTING = ("called", "calling", "insult", "insults", "quote", "quoted", "said", "says", "slur", "term", "word", "wrote")
+REPORTING = (
+    "called", "calling", "insult", "insults", "quote", "quoted", "said", "says", "slur", "term", "word", "wrote",
+)
 CUE_REACH, QUOTE_REACH = 5, 40
 AIMED, REPORTED, QUOTED = 1.5, 0.4, 0.1
 
@@ -78,7 +80,8 @@ def _evidence(tokens: Column, lexicon: Lexicon) -> Column:
         for texts in batches:
             coded, bounds = texts.flatten().dictionary_encode(), offsets(pc.list_value_length(texts).to_numpy())
             words, indices = coded.dictionary.to_numpy(False), coded.indices.to_numpy()
-            strengths = np.array([lexicon.strength(w, found) if (found := automaton.matches(w)) else 0.0 for w in words])
+            matched = zip(words, map(automaton.matches, words), strict=True)
+            strengths = np.array([lexicon.strength(word, found) if found else 0.0 for word, found in matched])
             hits = np.flatnonzero((strengths > 0)[indices])
             text, strength = np.searchsorted(bounds, hits, "right") - 1, strengths[indices[hits]]
             factor = _context_factors(coded, hits, bounds[text], bounds[text + 1] - 1)
