@@ -8,6 +8,7 @@ from tallyweir.functions.loglines import request_word
 from tallyweir.operators.components import connected_components
 from tallyweir.operators.logs import error_lines
 from tallyweir.operators.records import distinct_records
+from tallyweir.operators.sizing import lookup_large
 from tallyweir.operators.spans import with_span_start
 from tallyweir.schemas import RECORD
 from tallyweir.workspace import materialize
@@ -47,7 +48,8 @@ def _with_streaks(clumps: DataFrame, gap: float) -> DataFrame:
     )
     streak = F.min("clump_id").over(Window.partitionBy("record_key", "span_start"))
     streaks = with_span_start(cells, ["record_key"], gap).select("record_key", "cell", streak.alias("node"))
-    return clumps.join(streaks, ["record_key", "cell"], "left").withColumn("node", F.coalesce("node", "clump_id"))
+    placed = lookup_large(clumps, streaks, ["record_key", "cell"], spread_by=["clump_id"], how="left")
+    return materialize(placed.withColumn("node", F.coalesce("node", "clump_id")), "error-streaks")
 
 
 def failure_cascades(records: DataFrame, gap: float = 10) -> DataFrame:
@@ -59,7 +61,7 @@ def failure_cascades(records: DataFrame, gap: float = 10) -> DataFrame:
     clumps = _with_streaks(_clumps(records, gap), gap)
     visits = clumps.where("request IS NOT NULL").select("request", F.col("node").alias("left")).distinct()
     hubs = visits.groupBy("request").agg(F.min("left").alias("right"))
-    components = connected_components(visits.join(hubs, "request"))
+    components = connected_components(lookup_large(visits, hubs, ["request"], spread_by=["left"]))
     return (
         clumps.groupBy("node", "record_key")
         .agg(*_extent())

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
+# Salts are hashed onto tasks, which come out even only if each gets several.
+SALTS_PER_TASK = 16
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -54,11 +56,11 @@ def lookup_large(
     """Join ``rows`` with hot keys to a ``table`` of one row per key that may be as large as they are.
 
     A table that passes the size check is broadcast. Otherwise ``rows`` are salted by ``spread_by``, and a row of
-    the table is copied only for the salts that its key really has: once for a rare key, once per task for a hot one.
+    the table is copied only for the salts that its key really has: once for a rare key, many times for a hot one.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     salt = unused_name("_salt", rows, table)
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(max(SALTS, shuffle_partitions(rows)))))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS_PER_TASK * shuffle_partitions(rows))))
     copies = salted.select(*on, salt).distinct().join(table, on)
     return salted.join(copies, [*on, salt], how).drop(salt)

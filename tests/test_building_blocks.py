@@ -14,7 +14,7 @@ from tallyweir.operators.pages import in_offset_order
 from tallyweir.operators.ranges import records_in_ranges, with_records_below
 from tallyweir.operators.records import count_records
 from tallyweir.operators.selection import exact_percentile
-from tallyweir.operators.sizing import fits_broadcast, lookup
+from tallyweir.operators.sizing import fits_broadcast, lookup, lookup_large
 from tallyweir.operators.spans import join_spans, time_cells
 from tallyweir.operators.windows import with_preceding, with_trailing
 from tallyweir.schemas import HIGHEST_OFFSET, LOWEST_OFFSET, PARTITION
@@ -151,3 +151,5 @@ def test_lookup_gives_the_same_rows_whether_it_broadcasts_or_salts(spark, identi
     assert fits_broadcast(table) == (threshold == "10m")
     joined = lookup(frame(session, identities, schemas.IDENTITY), table, PARTITION, "left")
     assert rows_of(joined) == in_order((*row, 5 if row[1] == 0 else None) for row in identities)
+    on_demand = lookup_large(frame(session, identities, schemas.IDENTITY), table, PARTITION, ["record_offset"], "left")
+    assert rows_of(on_demand) == rows_of(joined)
