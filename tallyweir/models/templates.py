@@ -2,8 +2,8 @@
 
 Numbers are variables on sight. Names of services, tenants and the like are found by comparison: a place in
 a message is a variable if many messages differ there and nowhere else. Masking one variable makes further
-messages comparable, so the comparison is repeated. Messages are grouped by a hash of what surrounds each
-place, which takes linear time and never pairs them.
+messages comparable, so the comparison is repeated until it finds no more. Messages are grouped by a hash of what
+surrounds each place, which takes linear time and never pairs them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -61,7 +61,7 @@ def _variable_places(templates: DataFrame, least_variants: int) -> DataFrame:
     )
 
 
-def learn_templates(records: DataFrame, least_variants: int = 4, passes: int = 2) -> DataFrame:
+def learn_templates(records: DataFrame, least_variants: int = 4) -> DataFrame:
     """The model: a table of each ``template`` found in the valid lines of any level."""
     patterns = log_lines(records).select(message_pattern("message").alias("template"))
     templates = materialize(patterns.distinct(), "patterns")
@@ -69,13 +69,9 @@ def learn_templates(records: DataFrame, least_variants: int = 4, passes: int = 2
         F.split("template", " "),
         lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word),
     )
-    for _ in range(passes):
-        wider = (
-            _with_id(templates, "template")
-            .join(_variable_places(templates, least_variants), "template_id", "left")
-            .select(F.array_join(masked, " ").alias("template"))
-        )
-        templates = materialize(wider.distinct(), "templates")
+    while not (variable := materialize(_variable_places(templates, least_variants), "variable-places")).isEmpty():
+        wider = _with_id(templates, "template").join(variable, "template_id", "left")
+        templates = materialize(wider.select(F.array_join(masked, " ").alias("template")).distinct(), "templates")
     return templates
 
 
