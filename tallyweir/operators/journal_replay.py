@@ -1,87 +1,141 @@
 """Rebuilding an offset table by applying a journal's batches in order under the all-or-nothing guard.
 
 Whether a batch is accepted depends on which earlier batches were, so the decisions of one job and topic form
-a chain. One partition is enough to reject a batch, though. The chain is therefore walked for a few *witness*
-partitions only, and its decisions are then checked against all partitions in parallel. A partition that
-contradicts an accepted batch becomes a witness too. When none does, every rejection has its proof and every
-acceptance has been checked, so the result is exact. The witnesses grow with the faults, not the partitions.
+a chain that must be walked. Two reductions keep that walk as short as the faults are few.
+
+One partition is enough to reject a batch. The chain is therefore decided for a few *witness* partitions only, and
+its decisions are then checked against all partitions in parallel. A chain that is contradicted gains witnesses,
+geometrically more each time. When none is, every rejection has its proof and every acceptance has been checked.
+
+A run of batches that each continue the one before shares one fate, so only the first batch of a run is walked.
 """
 
+import itertools
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import MICROSECOND, ticks
 from tallyweir.operators.journal import JOB_PARTITION, distinct_entries
-from tallyweir.operators.windows import MICROSECOND_BUCKET_BITS, with_preceding
+from tallyweir.operators.sizing import lookup
+from tallyweir.operators.windows import MICROSECOND_BUCKET_BITS, top_per_group, with_preceding
 from tallyweir.workspace import materialize
 
 CHAIN = ["job_name", "topic"]
 BATCH = [*CHAIN, "batch"]
+WITNESS_GROWTH = 8
+
 
+def _with_previous(rows: DataFrame, keys: list[str], value: Column) -> DataFrame:
+    """Add ``previous``: the last ``value``, a struct that begins with ``batch``, of the key's earlier batches."""
+    return with_preceding(rows, keys, F.col("batch"), bucket_bits=MICROSECOND_BUCKET_BITS, previous=(F.max, value))
 
-def _new_witnesses(accepted: DataFrame) -> DataFrame:
+
+def _contradictions(accepted: DataFrame) -> DataFrame:
     """For each accepted batch that breaks the guard, the partition that misses its position by most."""
-    linked = with_preceding(
-        accepted,
-        JOB_PARTITION,
-        F.col("batch"),
-        bucket_bits=MICROSECOND_BUCKET_BITS,
-        previous=(F.max, F.struct("batch", "until_offset")),
-    )
     miss = F.abs(F.col("from_offset") - F.col("previous.until_offset"))
     return (
-        linked.where(miss > 0)
+        _with_previous(accepted, JOB_PARTITION, F.struct("batch", "until_offset"))
+        .where(miss > 0)
         .groupBy(*BATCH)
         .agg(F.max_by("partition_id", miss).alias("partition_id"))
-        .select(*JOB_PARTITION)
     )
 
 
-def _rejected_batches(entries: DataFrame) -> DataFrame:
-    """Walk each chain in time order and name the batches that ``entries`` reject."""
+def _next_in_line(entries: DataFrame, witnesses: DataFrame, count: int) -> DataFrame:
+    """Per chain, the ``count`` other partitions that come up soonest after its first ``contradicted`` batch."""
+    turns = entries.where("batch >= contradicted").groupBy(*JOB_PARTITION).agg(F.min("batch").alias("batch"))
+    others = turns.join(witnesses, JOB_PARTITION, "left_anti")
+    return top_per_group(others, CHAIN, ["batch", "partition_id"], count, "turn").select(*JOB_PARTITION)
+
+
+def _run_starts(linked: DataFrame) -> DataFrame:
+    """The batches whose fate may differ from that of the batch before.
+
+    A batch that continues the one before in the very same partitions is accepted if that was. If that was rejected,
+    so is this one, unless it has moved on to an offset at which a partition can have been left waiting.
+    """
+    continues = F.col("from_offset").eqNullSafe(F.col("previous.until_offset"))
+    batches = linked.groupBy(*BATCH).agg(
+        F.bool_and(continues).alias("continues"), F.min("previous.batch").alias("oldest"), F.count("*").alias("size")
+    )
+    breaks = (
+        _with_previous(batches, CHAIN, F.struct("batch", "size"))
+        .where("NOT (continues AND oldest = previous.batch AND size = previous.size)")
+        .select(*BATCH)
+    )
+    breaks = materialize(breaks, "journal-breaks")
+    waiting = linked.join(breaks, BATCH, "left_semi").selectExpr(*JOB_PARTITION, "previous.until_offset AS from_offset")
+    moved = linked.where("from_offset <> previous.from_offset")
+    return breaks.union(moved.join(waiting, [*JOB_PARTITION, "from_offset"], "left_semi").select(*BATCH))
+
 
-    def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chain, positions = None, {}
-        for frame in frames:
+def _walk(starts: DataFrame) -> DataFrame:
+    """Decide in time order whether each run ``is_rejected``, from the linked entries of its first batch."""
+
+    def walk_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A partition stands at the end of its previous entry, unless a rejection has left it waiting.
+        chain, waiting = None, {}
+        for batch in batches:
             rejected = []
-            for batch in frame.itertuples():
-                if chain != (batch.job_name, batch.topic):
-                    chain, positions = (batch.job_name, batch.topic), {}
-                fits = all(positions.get(partition, start) == start for partition, start, _ in batch.ranges)
-                if fits:
-                    positions.update((partition, end) for partition, _, end in batch.ranges)
+            for run in batch.to_pylist():
+                if chain != (run["job_name"], run["topic"]):
+                    chain, waiting = (run["job_name"], run["topic"]), {}
+                positions = {partition: waiting.pop(partition, end) for partition, _, end in run["entries"]}
+                fits = all(positions[partition] in (None, start) for partition, start, _ in run["entries"])
+                if not fits:
+                    waiting.update(positions)
                 rejected.append(not fits)
-            yield frame.loc[rejected, BATCH]
+            yield batch.drop_columns("entries").append_column("is_rejected", pa.array(rejected, pa.bool_()))
 
-    batches = (
-        entries.repartition(*CHAIN)
-        .groupBy(*BATCH)
-        .agg(F.collect_list(F.array("partition_id", "from_offset", "until_offset")).alias("ranges"))
+    return (
+        starts.groupBy(*BATCH)
+        .agg(F.collect_list(F.array("partition_id", "from_offset", "previous.until_offset")).alias("entries"))
+        .repartition(*CHAIN)
+        .sortWithinPartitions(*BATCH)
+        .mapInArrow(walk_runs, "job_name string, topic string, batch bigint, is_rejected boolean")
     )
-    return batches.sortWithinPartitions(*BATCH).mapInPandas(walk, batches.select(*BATCH).schema)
+
+
+def _rejected_batches(testimony: DataFrame) -> DataFrame:
+    """The batches that the entries of ``testimony`` reject."""
+    linked = _with_previous(testimony, JOB_PARTITION, F.struct("batch", "from_offset", "until_offset"))
+    linked = materialize(linked, "testimony")
+    fates = materialize(_walk(linked.join(_run_starts(linked), BATCH, "left_semi")), "run-fates")
+    batches = linked.select(*BATCH).distinct().join(fates, BATCH, "left")
+    decided = F.when(F.col("is_rejected").isNotNull(), F.struct("batch", "is_rejected"))
+    return _with_previous(batches, CHAIN, decided).where("coalesce(is_rejected, previous.is_rejected)").select(*BATCH)
+
+
+def _all_rejected_batches(entries: DataFrame) -> DataFrame:
+    """Decide the contradicted chains again, with ever more witnesses, until none is left."""
+    accepted = entries
+    witnesses, rejected = entries.select(*JOB_PARTITION).limit(0), entries.select(*BATCH).limit(0)
+    for attempt in itertools.count():
+        found = materialize(_contradictions(accepted), "contradictions")
+        if found.isEmpty():
+            return rejected
+        chains = found.groupBy(*CHAIN).agg(F.min("batch").alias("contradicted"))
+        doubtful = lookup(entries, chains, CHAIN, spread_by="batch")
+        witnesses = witnesses.union(found.select(*JOB_PARTITION))
+        if attempt:
+            more = _next_in_line(doubtful, witnesses, WITNESS_GROWTH**attempt)
+            witnesses = materialize(witnesses.union(more), "witnesses")
+        decided = _rejected_batches(doubtful.join(witnesses, JOB_PARTITION, "left_semi"))
+        rejected = materialize(rejected.join(chains, CHAIN, "left_anti").unionByName(decided), "rejected-batches")
+        accepted = doubtful.join(rejected, BATCH, "left_anti")
 
 
 def rebuild_offsets(journal: DataFrame) -> DataFrame:
     """Each job's final position per partition, with the numbers of batches accepted and rejected there."""
     entries = distinct_entries(journal).withColumn("batch", ticks("batch_time", MICROSECOND))
     entries = materialize(entries, "journal-entries")
-    witnesses = entries.select(*JOB_PARTITION).limit(0)
-    rejected = entries.select(*BATCH).limit(0)
-    while True:
-        found = materialize(_new_witnesses(entries.join(rejected, BATCH, "left_anti")), "witnesses")
-        if found.isEmpty():
-            break
-        witnesses = witnesses.unionByName(found)
-        testimony = entries.join(witnesses, JOB_PARTITION, "left_semi")
-        rejected = materialize(_rejected_batches(testimony), "rejected-batches")
-
     is_accepted = F.col("is_rejected").isNull()
     accepted_time = F.when(is_accepted, F.col("batch_time"))
     return (
-        entries.join(rejected.withColumn("is_rejected", F.lit(True)), BATCH, "left")
+        entries.join(_all_rejected_batches(entries).withColumn("is_rejected", F.lit(True)), BATCH, "left")
         .groupBy(*JOB_PARTITION)
         .agg(
             F.max_by("until_offset", accepted_time).alias("next_offset"),

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from tallyweir import schemas
+from tallyweir.operators import journal_replay
 from tallyweir.operators.journal_replay import rebuild_offsets
 from tallyweir.plans.journal.queries import rebuild_offsets_from_journal
 from tests.support import NOON, frame, in_order, rows_of, sql_rows
@@ -45,3 +46,34 @@ def test_journals_in_which_rejections_and_recoveries_alternate(spark):
         for partition in rng.sample(range(4), rng.randint(1, 3))
     ]
     assert rows_of(rebuild_offsets(frame(spark, journal, schemas.JOURNAL))) == applied_one_by_one(journal)
+
+
+@pytest.fixture
+def walked(monkeypatch):
+    """The number of batches in each walk, which is all that Python gets to see."""
+    sizes, walk = [], journal_replay._walk
+
+    def counted(starts):
+        sizes.append(starts.select(*journal_replay.BATCH).distinct().count())
+        return walk(starts)
+
+    monkeypatch.setattr(journal_replay, "_walk", counted)
+    return sizes
+
+
+def entry(batch: int, partition: int, start: int, end: int) -> tuple:
+    return "job", NOON + timedelta(minutes=batch), "logs", partition, start, end
+
+
+def test_a_fault_that_cascades_through_200_batches_takes_few_walks(spark, walked):
+    links = [row for batch in range(1, 200) for row in (entry(batch, batch, 1, 2), entry(batch, batch + 1, 0, 1))]
+    journal = [*(entry(0, partition, 0, 0) for partition in range(201)), *links]
+    assert rows_of(rebuild_offsets(frame(spark, journal, schemas.JOURNAL))) == applied_one_by_one(journal)
+    assert 1 < len(walked) <= 4
+
+
+def test_clean_runs_are_not_walked_even_where_a_replay_catches_up_within_one(spark, walked):
+    starts = [*range(300), *range(200, 500)]
+    journal = [entry(batch, part, start, start + 1) for batch, start in enumerate(starts) for part in range(3)]
+    assert rows_of(rebuild_offsets(frame(spark, journal, schemas.JOURNAL))) == applied_one_by_one(journal)
+    assert walked == [3]
