@@ -1,18 +1,20 @@
 """The two kinds of duplicate: a record delivered again, and content sent again under a new offset."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import duration
 from tallyweir.functions.text import byte_length
-from tallyweir.operators.logs import ERROR, errors_per_minute, filter_level
-from tallyweir.operators.records import whole_records
-from tallyweir.operators.sizing import lookup
+from tallyweir.operators.logs import error_lines, errors_per_minute, minute_buckets
+from tallyweir.operators.records import distinct_records
+from tallyweir.operators.sizing import lookup_large
 from tallyweir.operators.windows import with_preceding
 from tallyweir.schemas import PARTITION, RECORD
 from tallyweir.workspace import materialize
 
-CONTENT = [*PARTITION, "record_key", "payload"]
+CONTENT = [*PARTITION, "content_id"]
 
 
 def extra_deliveries(rows: DataFrame, first_deliveries: DataFrame) -> DataFrame:
@@ -44,46 +46,58 @@ def redelivery_summary(records: DataFrame, extras: DataFrame) -> DataFrame:
     )
 
 
-def _with_recurring_content(records: DataFrame) -> DataFrame:
-    """The records whose content hash occurs at several offsets. A collision only adds a candidate."""
-    hashed = records.where(byte_length("payload") > 0).withColumn("content_hash", F.xxhash64(*CONTENT))
+def _with_recurring_content(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The records whose short content hash occurs at several offsets, with ``content_id`` in place of their bytes.
+
+    A collision of the short hash only adds a candidate. The id is the SHA-256 digest of key and payload.
+    """
+    key_length = F.expr("binary(concat(coalesce(length(record_key), -1), ':'))")
+    content = F.concat(key_length, F.coalesce("record_key", F.lit(b"")), "payload")
+    hashed = records.where(byte_length("payload") > 0).select(
+        *RECORD,
+        "append_time",
+        *keep,
+        F.xxhash64(*PARTITION, "record_key", "payload").alias("content_hash"),
+        F.unhex(F.sha2(content, 256)).alias("content_id"),
+    )
     recurring = (
         hashed.groupBy("content_hash")
         .agg((F.min("record_offset") < F.max("record_offset")).alias("recurs"))
         .where("recurs")
         .select("content_hash")
     )
-    return whole_records(lookup(hashed, materialize(recurring, "recurring-content"), ["content_hash"]))
+    found = lookup_large(hashed, materialize(recurring, "recurring-content"), ["content_hash"], ["record_offset"])
+    return materialize(distinct_records(found, "append_time", "content_id", *keep), "retry-candidates")
 
 
-def sender_retries(records: DataFrame, within: float = 60) -> DataFrame:
+def sender_retries(records: DataFrame, within: float = 60, keep: Sequence[str] = ()) -> DataFrame:
     """The records that repeat the key and payload of their predecessor within ``within`` seconds.
 
     A predecessor is the nearest lower record of the partition with the same bytes. ``original_offset`` is
-    where the chain of retries began. Most content is unique and is set aside by its hash; the rest is
-    compared byte for byte.
+    where the chain of retries began, and ``keep`` names further columns to return. Only identities and
+    digests are shuffled, never a payload.
     """
     offset = F.col("record_offset")
     linked = with_preceding(
-        _with_recurring_content(records),
+        _with_recurring_content(records, keep),
         CONTENT,
         offset,
         previous=(F.max, F.struct("record_offset", "append_time")),
     )
     is_retry = F.abs(F.col("append_time") - F.col("previous.append_time")) <= duration(within)
     marked = linked.select(
-        *CONTENT, offset, F.when(is_retry, F.col("previous.record_offset")).alias("previous_offset")
+        *CONTENT, offset, *keep, F.when(is_retry, F.col("previous.record_offset")).alias("previous_offset")
     )
     is_original = F.col("previous_offset").isNull()
     chained = with_preceding(marked, CONTENT, offset, original_offset=(F.max, F.when(is_original, offset)))
-    return chained.where(~is_original).select(*RECORD, "previous_offset", "original_offset", "payload")
+    return chained.where(~is_original).select(*RECORD, "previous_offset", "original_offset", *keep)
 
 
 def retry_overcount(records: DataFrame) -> DataFrame:
     """The minutes whose ERROR total includes senders' retries, with the total as it would be without."""
-    retries = errors_per_minute(sender_retries(filter_level(records, ERROR)))
+    retries = sender_retries(minute_buckets(error_lines(records)), keep=["log_time"])
     return (
         errors_per_minute(records)
-        .join(retries.withColumnRenamed("log_count", "retry_count"), "log_time")
+        .join(retries.groupBy("log_time").agg(F.count("*").alias("retry_count")), "log_time")
         .withColumn("true_count", F.col("log_count") - F.col("retry_count"))
     )

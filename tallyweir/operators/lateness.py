@@ -32,9 +32,10 @@ def late_updates(records: DataFrame, late_after: float = 120, interval: float =
 def watermark_loss(records: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS, interval: float = 5) -> DataFrame:
     """Per topic and delay, the ERROR lines that a per-minute count with such a watermark would drop.
 
-    A line is dropped if its minute ended at least the delay before the latest time in the topic's earlier
-    batches. One clock that runs far ahead can thus close every minute, so ``dropped_if_capped`` shows the
-    loss if no line may move the watermark beyond its own append time.
+    The figures assume one job per topic, with a batch every ``interval`` seconds of append time. Spark judges late
+    rows by the watermark of the batch before, so a line is dropped if its minute ended at least the delay before
+    the latest time seen two or more batches earlier. One clock that runs far ahead can thus close every minute, so
+    ``dropped_if_capped`` shows the loss if no line may move the watermark beyond its own append time.
     """
     is_error = (F.col("log_level") == ERROR).alias("is_error")
     arrivals = (
@@ -46,8 +47,10 @@ def watermark_loss(records: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS,
             F.max(F.least("log_time", "append_time")).alias("latest_capped"),
         )
     )
+    arrivals = materialize(arrivals, "arrivals")
+    advances = arrivals.selectExpr("topic", "batch + 1 AS batch", "latest", "latest_capped")
     history = with_preceding(
-        materialize(arrivals, "arrivals"),
+        arrivals.drop("latest", "latest_capped").unionByName(advances, allowMissingColumns=True),
         ["topic"],
         F.col("batch"),
         seen=(F.max, F.col("latest")),

@@ -4,7 +4,7 @@ WITH history AS (
     FROM lines
     WINDOW earlier_batches AS (
         PARTITION BY topic ORDER BY time_bucket(INTERVAL 5 SECOND, append_time)
-        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 5 SECOND PRECEDING
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 10 SECOND PRECEDING
     )
 )
 SELECT topic, delay_seconds, count(*) AS error_count,
