@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import HOUR, MICROSECOND, micros_between, tick_start, ticks, to_seconds
 from tallyweir.functions.text import byte_length
-from tallyweir.operators.ranges import records_in_ranges
-from tallyweir.operators.records import count_records, distinct_records
+from tallyweir.operators.ranges import count_in_ranges, records_in_ranges
+from tallyweir.operators.records import count_records, distinct_records, offset_bitmaps
 from tallyweir.operators.selection import exact_percentile
 from tallyweir.operators.sizing import lookup
 from tallyweir.operators.windows import MICROSECOND_BUCKET_BITS, with_preceding
@@ -123,16 +123,18 @@ def commit_latency(records: DataFrame, commits: DataFrame) -> DataFrame:
     waits = records_in_ranges(records.select(*RECORD, "append_time"), cover_times(commits)).select(
         *READER, micros_between("append_time", "cover_time").alias("wait")
     )
-    waits = materialize(waits, "commit-waits")
+    waits = materialize(waits.groupBy(*READER, "wait").agg(F.count("*").alias("weight")), "commit-waits")
     summary = waits.groupBy(*READER).agg(
-        F.count("*").alias("covered"), F.avg("wait").alias("mean_wait"), F.max("wait").alias("max_wait")
+        F.sum("weight").alias("covered"),
+        F.expr("sum(double(wait) * weight) / sum(weight)").alias("mean_wait"),
+        F.max("wait").alias("max_wait"),
     )
     covered = F.coalesce("covered", F.lit(0))
     return (
         topic_readers(commits)
         .join(count_records(records, ["topic"], "records"), "topic")
         .join(summary, READER, "left")
-        .join(exact_percentile(waits, READER, "wait", 95), READER, "left")
+        .join(exact_percentile(waits, READER, "wait", 95, "weight"), READER, "left")
         .select(
             *READER,
             covered.alias("covered_records"),
@@ -144,7 +146,7 @@ def commit_latency(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def _backlog_changes(records: DataFrame, commits: DataFrame, partitions: DataFrame) -> DataFrame:
+def _backlog_changes(appends: DataFrame, commits: DataFrame, partitions: DataFrame) -> DataFrame:
     """By how much each group's backlog in each partition changes during each clock hour.
 
     A record joins the backlog in the hour of its append and leaves it in the hour of its covering commit.
@@ -155,13 +157,12 @@ def _backlog_changes(records: DataFrame, commits: DataFrame, partitions: DataFra
         F.lit(HIGHEST_OFFSET).alias("until_offset"),
     )
     ranges = cover_times(commits).unionByName(uncovered, allowMissingColumns=True)
-    stays = records_in_ranges(
-        records.select(*RECORD, ticks("append_time", HOUR).alias("joins")),
-        ranges.withColumn("leaves", ticks("cover_time", HOUR)),
-    ).where(F.col("leaves").isNull() | (F.col("leaves") > F.col("joins")))
+    stays = count_in_ranges(appends, ranges.withColumn("leaves", ticks("cover_time", HOUR))).where(
+        "records > 0 AND (leaves IS NULL OR leaves > joins)"
+    )
     moves = F.array(
-        F.struct(F.col("joins").alias("hour"), F.lit(1).alias("change")),
-        F.struct(F.col("leaves").alias("hour"), F.lit(-1).alias("change")),
+        F.struct(F.col("joins").alias("hour"), F.col("records").alias("change")),
+        F.struct(F.col("leaves").alias("hour"), (-F.col("records")).alias("change")),
     )
     return (
         stays.select(*GROUP_PARTITION, F.inline(moves))
@@ -172,17 +173,22 @@ def _backlog_changes(records: DataFrame, commits: DataFrame, partitions: DataFra
 
 
 def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """Each group's backlog per topic at the end of every clock hour in which any record was appended."""
-    partitions = records.select(*PARTITION).distinct().join(topic_readers(commits), "topic")
+    """Each group's backlog per topic at the end of every clock hour in which any record was appended.
+
+    The records are read once, into a bitmap per partition, block of offsets and hour. All else derives from those.
+    """
+    hourly = records.withColumn("joins", ticks("append_time", HOUR))
+    appends = materialize(offset_bitmaps(hourly, ["joins"]), "hourly-offsets")
+    partitions = appends.select(*PARTITION).distinct().join(topic_readers(commits), "topic")
 
     backlog = F.sum("change").over(Window.partitionBy(*GROUP_PARTITION).orderBy("hour"))
     starts_lagging = (backlog > 0).cast("int") - (backlog - F.col("change") > 0).cast("int")
-    changes = _backlog_changes(records, commits, partitions).select(
+    changes = _backlog_changes(appends, commits, partitions).select(
         *READER, "hour", "change", starts_lagging.alias("lagging_change")
     )
 
     # The list has one entry per calendar hour, however many records there are.
-    hours = records.agg(F.collect_set(ticks("append_time", HOUR))).scalar()
+    hours = appends.agg(F.collect_set("joins")).scalar()
     checks = (
         partitions.select(*READER)
         .distinct()

@@ -57,6 +57,17 @@ def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def count_in_ranges(bitmaps: DataFrame, ranges: DataFrame) -> DataFrame:
+    """One row per row of ``offset_bitmaps`` and range that touches its block, with the ``records`` that both have."""
+    block = F.col("_block")
+    from_start = F.when(block == offset_block("from_offset"), bits_from("from_offset")).otherwise(-1)
+    from_end = F.when(block == offset_block("until_offset"), bits_from("until_offset")).otherwise(0)
+    inside = F.col("bits").bitwiseAND(from_start).bitwiseAND(F.bitwise_not(from_end))
+    blocks = bitmaps.withColumnRenamed("block", "_block")
+    touching = _ranges_by_block(ranges, blocks.select(*PARTITION, block).distinct())
+    return blocks.join(touching, [*PARTITION, "_block"]).withColumn("records", F.bit_count(inside)).drop("_block")
+
+
 def with_records_below(marks: DataFrame, offset: str, records: DataFrame) -> DataFrame:
     """Add ``records_below`` to ``marks``: how many records of the partition lie below column ``offset``.
 

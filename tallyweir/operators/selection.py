@@ -17,19 +17,20 @@ def _holding_rank(histogram: DataFrame, keys: Sequence[str], order: str) -> Data
     return histogram.withColumn("rank", F.col("rank") - below).where(F.col("rank").between(1, F.col("count")))
 
 
-def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
+def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int, weight: str = "1") -> DataFrame:
     """Per group, the k-th smallest of a whole-number column, k being the ceiling of ``percent`` of its size.
 
     A coarse histogram finds the bin that holds the rank, and a second pass counts the values of that bin
-    alone. Only histograms are shuffled and sorted.
+    alone. Only histograms are shuffled and sorted. A row counts ``weight`` times.
     """
     binned = rows.withColumn("bin", F.shiftright(value, BIN_BITS))
+    count = F.expr(f"sum({weight}) AS count")
     size = F.sum("count").over(Window.partitionBy(*keys))
     coarse = (
         binned.groupBy(*keys, "bin")
-        .count()
+        .agg(count)
         .withColumn("rank", F.call_function("div", size * percent + 99, F.lit(100)))
     )
     target = materialize(_holding_rank(coarse, keys, "bin").drop("count"), "percentile-bins")
-    fine = lookup(binned, target, [*keys, "bin"], spread_by=value).groupBy(*keys, "rank", value).count()
+    fine = lookup(binned, target, [*keys, "bin"], spread_by=value).groupBy(*keys, "rank", value).agg(count)
     return _holding_rank(fine, keys, value).select(*keys, value)
