@@ -4,10 +4,14 @@ import logging
 from collections.abc import Sequence
 
 from tallyweir.cli.arguments import build_parser
+from tallyweir.streaming.exactly_once import PositionsLost
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv``, or the process's arguments, name."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     options = build_parser().parse_args(argv)
-    options.command(options)
+    try:
+        options.command(options)
+    except PositionsLost as failure:
+        raise SystemExit(f"tallyweir: {failure}") from failure

@@ -9,8 +9,8 @@ from tallyweir.cli import commands
 from tallyweir.jobs.catalog import TABLES, VIEWS
 from tallyweir.plans.catalog import QUERIES
 from tallyweir.reporting import CONSOLE_ROWS
-from tallyweir.sources.base import STARTS
-from tallyweir.sources.files import DEFAULT_BATCH_BYTES, DEFAULT_WINDOWS
+from tallyweir.sources.base import DEFAULT_WINDOWS, STARTS
+from tallyweir.sources.files import DEFAULT_BATCH_BYTES
 
 Arguments = Callable[[ArgumentParser], None]
 
@@ -30,7 +30,7 @@ def _source(parser: ArgumentParser) -> None:
     )
     parser.add_argument("--listing", metavar="PATH", help="the broker's listing that goes with the files")
     parser.add_argument("--ordered", action="store_true", help="the files were written in offset order")
-    parser.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="file bytes per batch")
+    parser.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="most bytes per batch")
 
 
 def _every(seconds: float) -> Arguments:
@@ -43,7 +43,7 @@ def _every(seconds: float) -> Arguments:
 
 def _windows(parser: ArgumentParser) -> None:
     parser.add_argument(
-        "--windows", type=int, default=DEFAULT_WINDOWS, help="batches in which an unordered archive is drained"
+        "--windows", type=int, default=DEFAULT_WINDOWS, help="fewest batches to drain an unordered archive in"
     )
 
 
@@ -86,19 +86,27 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("name", choices=QUERIES, metavar="QUERY")
     parser.add_argument("data_dir")
 
-    command("word-count", commands.word_count, _source, _every(2))
+    parser = command("word-count", commands.word_count, _source, _every(2))
+    parser.add_argument("--output", metavar="PATH", help="keep the full counts in this new store")
+    command("export-word-counts", commands.export_word_counts, _source, _every(2), _folder)
+    parser = command("exported-batch", commands.exported_batch, _folder, _output)
+    parser.add_argument("time", type=datetime.datetime.fromisoformat)
     parser = command("checkpointed-word-count", commands.checkpointed_word_count, _source, _every(5))
     parser.add_argument("--checkpoint", metavar="PATH", required=True)
     parser = command("group-word-count", commands.group_word_count, _source, _every(2), _windows, _folder)
     parser.add_argument("--group", required=True)
-    parser.add_argument("--totals", metavar="PATH", help="also sum the counts in this store")
+    parser.add_argument("--totals", metavar="PATH", help="sum the full counts here, not in the group's own folder")
 
     command("word-totals", commands.word_totals, _source, _every(5), _windows, _folder)
     parser = command("error-totals", commands.error_totals, _source, _every(5), _windows, _folder_or_database)
     parser.add_argument("--self-seeding", action="store_true", help="also read partitions without a position")
     parser.add_argument("--no-holes", action="store_true", help="fail if offsets are missing before a batch")
+    parser.add_argument("--strict", action="store_true", help="fail if the broker doesn't hold a saved position")
     command("read-tallies", commands.read_tallies, _source, _every(5), _windows, _folder_or_database)
     command("log-archive", commands.log_archive, _source, _every(5), _windows, _folder)
+    command("mirror", commands.mirror_topics, _source, _every(5), _windows, _folder)
+    parser = command("translate-positions", commands.translate_positions, _folder, _output)
+    parser.add_argument("--commits", metavar="PATH", required=True)
 
     parser = command("view", commands.view, _source, _every(5), _folder)
     parser.add_argument("name", choices=VIEWS, metavar="VIEW")

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir import schemas
-from tallyweir.jobs import errors, logs, words
+from tallyweir.jobs import errors, logs, mirror, words
 from tallyweir.jobs.catalog import TABLES, VIEWS
 from tallyweir.operators.offsets import check_start_offsets, reconcile_offsets
 from tallyweir.plans.catalog import QUERIES
 from tallyweir.reporting import to_console
 from tallyweir.sources import FileSource, KafkaSource, RecordSource
-from tallyweir.stores import FolderStore, JdbcStore, Store, load_offsets, maintenance
+from tallyweir.stores import FolderStore, JdbcStore, Store, Table, load_offsets, maintenance
+from tallyweir.streaming.at_least_once import load_group_offsets
 
 
 def _spark() -> SparkSession:
@@ -58,12 +59,21 @@ def _emit(rows: DataFrame, options: Namespace) -> None:
         to_console(rows, options.rows)
 
 
-def _run_in_order(start: Callable[..., StreamingQuery], options: Namespace, *arguments, **settings) -> None:
-    """Run a job that keeps positions. A finished archive that isn't in order is read window by window."""
-    source = _source(options)
-    is_replay = isinstance(source, FileSource) and options.drain and not source.ordered
-    for part in source.offset_windows(options.windows) if is_replay else [source]:
-        start(part, options.topics, *arguments, **settings, **_schedule(options)).awaitTermination()
+def _run_in_order(
+    start: Callable[..., StreamingQuery], options: Namespace, store: Store, read: DataFrame | None = None, **settings
+) -> None:
+    """Run a job that keeps positions: those in ``read``, or else in the store's offset table.
+
+    What a finished archive that isn't in order holds beyond them is read window by window.
+    """
+    source, topics = _source(options), options.topics
+    positions = load_offsets(store, topics) if read is None else read
+    for part in source.in_order(topics, positions, options.windows) if options.drain else [source]:
+        start(part, topics, store, **settings, **_schedule(options)).awaitTermination()
+
+
+def _say_where(table: Table, store: FolderStore) -> None:
+    print(f"Only the first rows are printed. For all counts: tallyweir table {table.name} --store {store.path}")
 
 
 def list_all(_options: Namespace) -> None:
@@ -81,20 +91,37 @@ def query(options: Namespace) -> None:
 
 def word_count(options: Namespace) -> None:
     """Print each batch's word counts from the earliest offset on, keeping no position."""
-    words.start_word_count(_source(options), options.topics, **_schedule(options)).query.awaitTermination()
+    job = words.start_word_count(_source(options), options.topics, output=options.output, **_schedule(options))
+    _say_where(words.BATCH_WORDS, job.store)
+    job.query.awaitTermination()
+
+
+def export_word_counts(options: Namespace) -> None:
+    """Publish every batch's complete word counts in a store, carrying on from what it holds."""
+    job = words.start_word_export(_source(options), options.topics, options.store, **_schedule(options))
+    job.query.awaitTermination()
+
+
+def exported_batch(options: Namespace) -> None:
+    """Fetch the exported word counts of the batch that starts at a given time."""
+    _emit(words.exported_batch(_folder(options), options.time), options)
 
 
 def checkpointed_word_count(options: Namespace) -> None:
     """Print each batch's word counts from the latest offsets, or from the checkpoint if there is one."""
     source, topics = _source(options), options.topics
     job = words.start_checkpointed_word_count(source, topics, options.checkpoint, **_schedule(options))
+    _say_where(words.BATCH_WORDS, job.store)
     job.query.awaitTermination()
 
 
 def group_word_count(options: Namespace) -> None:
     """Print each batch's word counts at least once, recording a reader group's positions afterwards."""
-    totals = FolderStore(_spark(), options.totals) if options.totals else None
-    _run_in_order(words.start_group_word_count, options, _folder(options), options.group, totals=totals)
+    store, group = _folder(options), options.group
+    totals = FolderStore(_spark(), options.totals) if options.totals else words.group_totals(store, group)
+    _say_where(words.GROUP_WORDS, totals)
+    read = load_group_offsets(store, group, options.topics)
+    _run_in_order(words.start_group_word_count, options, store, read, group=group, totals=totals)
 
 
 def word_totals(options: Namespace) -> None:
@@ -104,7 +131,7 @@ def word_totals(options: Namespace) -> None:
 
 def error_totals(options: Namespace) -> None:
     """Keep ERROR totals per minute, exactly once."""
-    settings = {"self_seeding": options.self_seeding, "allow_holes": not options.no_holes}
+    settings = {"self_seeding": options.self_seeding, "allow_holes": not options.no_holes, "strict": options.strict}
     _run_in_order(errors.start_error_totals, options, _store(options), **settings)
 
 
@@ -118,6 +145,16 @@ def log_archive(options: Namespace) -> None:
     _run_in_order(logs.start_log_archive, options, _folder(options))
 
 
+def mirror_topics(options: Namespace) -> None:
+    """Copy topics exactly once to a mirror that numbers each partition's records from 0."""
+    _run_in_order(mirror.start_mirror, options, _folder(options))
+
+
+def translate_positions(options: Namespace) -> None:
+    """Work out and store where reader groups' committed positions lie in a mirror."""
+    _emit(mirror.translate_positions(_folder(options), _parquet(options.commits, schemas.COMMITS)), options)
+
+
 def view(options: Namespace) -> None:
     """Keep a view up to date in a store, carrying on from the store's checkpoint."""
     job = VIEWS[options.name].start(

@@ -1,6 +1,6 @@
 """The stream jobs by name."""
 
-from tallyweir.jobs import errors, hosts, logs, topics, words
+from tallyweir.jobs import errors, hosts, logs, mirror, requests, topics, words
 from tallyweir.stores import ERROR_TOTALS, OFFSETS, Table
 from tallyweir.streaming.at_least_once import GROUP_POSITIONS
 from tallyweir.streaming.views import StreamView
@@ -12,6 +12,7 @@ VIEWS: dict[str, StreamView] = {
         topics.CleanCopy(),
         topics.BatchRanges(),
         topics.TopicThroughput(),
+        words.WordExport(),
         words.TopWords(),
         words.FrequentWords(),
         errors.SlidingErrorCounts(),
@@ -20,6 +21,7 @@ VIEWS: dict[str, StreamView] = {
         hosts.HostErrorSessions(),
         hosts.SilentHosts(),
         hosts.WarningsBeforeErrors(),
+        requests.RequestTraces(),
     )
 }
 
@@ -33,8 +35,11 @@ TABLES: dict[str, Table] = {
         logs.READ_TALLIES,
         logs.LOG_ARCHIVE,
         logs.ARCHIVED_RANGES,
+        mirror.MIRRORED_RECORDS,
+        mirror.TRANSLATED_POSITIONS,
         topics.CLEAN_RECORDS,
         words.BATCH_WORDS,
+        words.EXPORTED_WORDS,
         words.GROUP_WORDS,
         words.WORD_TOTALS,
     )

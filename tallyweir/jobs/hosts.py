@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyweir.functions.clock import HOUR
 from tallyweir.operators import hosts
-from tallyweir.operators.logs import on_dates_near, with_log_date
+from tallyweir.operators.logs import in_hours_near, with_log_hour
 from tallyweir.operators.spans import join_spans
 from tallyweir.schemas import IDENTITY
 from tallyweir.stores import Combine, Table, Transaction
@@ -19,8 +19,8 @@ HOST_STATUS = Table(
 )
 ALARM_LINES = Table(
     "alarm_lines",
-    f"{IDENTITY}, host string, log_time timestamp_ntz, log_level string, log_date date",
-    partition_by=["log_date"],
+    f"{IDENTITY}, host string, log_time timestamp_ntz, log_level string, log_hour bigint",
+    partition_by=["log_hour"],
 )
 WARNED_ERRORS = Table(
     "warned_errors",
@@ -93,9 +93,9 @@ class WarningsBeforeErrors(StreamView):
     columns = ("record_key", "payload")
 
     def fold(self, records: DataFrame, transaction: Transaction) -> None:
-        new = transaction.add(ALARM_LINES, with_log_date(hosts.alarm_lines(records)))
-        history = on_dates_near(transaction.read(ALARM_LINES), new, 2 * self.lookback)
-        transaction.add(WARNED_ERRORS, hosts.rematch_warnings(history, new, self.lookback))
+        new = transaction.add(ALARM_LINES, with_log_hour(hosts.alarm_lines(records)))
+        history = in_hours_near(transaction.read(ALARM_LINES), new, 2 * self.lookback)
+        transaction.add(WARNED_ERRORS, hosts.warnings_before_errors(history, new, self.lookback))
 
     def report(self, tables: Transaction) -> DataFrame:
         return tables.read(WARNED_ERRORS)

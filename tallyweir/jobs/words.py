@@ -1,12 +1,17 @@
 """Word counts over text topics, under each delivery guarantee."""
 
+import datetime
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweir.filesystem import FileSystem
+from tallyweir.functions.clock import floor_time
 from tallyweir.operators import sketches, words
+from tallyweir.operators.records import count_records
 from tallyweir.reporting import to_console
 from tallyweir.sources import RecordSource, Topics
 from tallyweir.stores import Combine, FolderStore, Store, Table, Transaction, scratch_store
@@ -20,6 +25,12 @@ ADD_COUNTS = Combine(word_count="sum")
 COUNTS = "word string, word_count bigint"
 
 BATCH_WORDS = Table("batch_words", f"batch_time timestamp_ntz, {COUNTS}", ADD_COUNTS)
+EXPORTED_WORDS = Table(
+    "exported_words", f"batch_time timestamp_ntz, {COUNTS}, batch_date date", ADD_COUNTS, partition_by=["batch_date"]
+)
+EXPORTED_BATCHES = Table(
+    "exported_batches", "batch_time timestamp_ntz, record_count bigint", Combine(record_count="sum")
+)
 GROUP_WORDS = Table("group_words", COUNTS, ADD_COUNTS)
 WORD_TOTALS = Table("word_totals", f"topic string, {COUNTS}", ADD_COUNTS)
 HOURLY_WORDS = Table("hourly_words", f"topic string, hour_start timestamp_ntz, {COUNTS}", ADD_COUNTS)
@@ -44,6 +55,27 @@ class BatchWordCounts(StreamView):
         return tables.read(BATCH_WORDS)
 
 
+@dataclass(frozen=True)
+class WordExport(StreamView):
+    """Publishes all word counts of each ``interval`` seconds of append time, and lists those batches."""
+
+    interval: float = 2
+
+    name = "word_export"
+    columns = ("payload", "append_time")
+
+    def fold(self, records: DataFrame, transaction: Transaction) -> None:
+        counts = words.batch_word_counts(records, self.interval).withColumn("batch_date", F.to_date("batch_time"))
+        timed = records.withColumn("batch_time", floor_time("append_time", self.interval))
+        sizes = count_records(timed, ["batch_time"], "record_count")
+        transaction.add_all({EXPORTED_WORDS: counts, EXPORTED_BATCHES: sizes})
+
+    def report(self, tables: Transaction) -> DataFrame:
+        figures = F.count("*").alias("distinct_words"), F.sum("word_count").alias("total_words")
+        exported = tables.read(EXPORTED_WORDS).groupBy("batch_time").agg(*figures)
+        return tables.read(EXPORTED_BATCHES).join(exported, "batch_time", "left").fillna(0)
+
+
 @dataclass(frozen=True)
 class SummedWordCounts(StreamView):
     """The sum of all batches' word counts."""
@@ -104,13 +136,39 @@ class FrequentWords(StreamView):
 
 
 def start_word_count(
-    source: RecordSource, topics: Topics, *, interval: float = 2, sink: Sink = to_console, drain: bool = False
+    source: RecordSource,
+    topics: Topics,
+    *,
+    output: str | None = None,
+    interval: float = 2,
+    sink: Sink = to_console,
+    drain: bool = False,
 ) -> RunningView:
-    """Print each batch's word counts. No position is kept, so every run starts at the earliest offset."""
-    store = scratch_store(source.spark, "word-count")
+    """Print each batch's word counts. No position is kept, so every run starts at the earliest offset.
+
+    The full counts are table ``BATCH_WORDS`` of the result's store: the new folder ``output``, or one in the
+    cluster's shared folder.
+    """
+    if output and FileSystem(source.spark, output).exists(output):
+        raise FileExistsError(f"every run counts anew and needs a new folder, but {output} exists")
+    store = FolderStore(source.spark, output) if output else scratch_store(source.spark, "word-count")
     return BatchWordCounts(interval, sink).start(source, topics, store, interval=interval, drain=drain)
 
 
+def start_word_export(
+    source: RecordSource, topics: Topics, output: str, *, interval: float = 2, drain: bool = False
+) -> RunningView:
+    """Publish every batch's complete word counts in the folder ``output``, carrying on from what it holds."""
+    store = FolderStore(source.spark, output)
+    return WordExport(interval).start(source, topics, store, interval=interval, drain=drain)
+
+
+def exported_batch(export: FolderStore, batch_time: datetime.datetime) -> DataFrame:
+    """All exported counts of the batch that starts at ``batch_time``. Only that date's files are read."""
+    that_batch = f"batch_date = DATE '{batch_time.date()}' AND batch_time = TIMESTAMP_NTZ '{batch_time}'"
+    return export.read(EXPORTED_WORDS).where(that_batch).select("word", "word_count")
+
+
 def start_checkpointed_word_count(
     source: RecordSource,
     topics: Topics,
@@ -129,6 +187,11 @@ def start_checkpointed_word_count(
     return view.start(source, topics, store, start="latest", interval=interval, drain=drain)
 
 
+def group_totals(store: FolderStore, group: str) -> FolderStore:
+    """The store, within that of the groups' positions, in which one group's word counts are summed."""
+    return FolderStore(store.spark, f"{store.path}/groups/words-{quote(group, safe='')}")
+
+
 def start_group_word_count(
     source: RecordSource,
     topics: Topics,
@@ -142,15 +205,13 @@ def start_group_word_count(
 ) -> StreamingQuery:
     """Print each batch's word counts, and only then record the group's positions in ``store``.
 
-    The counts are also summed in ``totals``, if given. That store notes which records it has had, so a batch
-    that comes again counts once there even if it is cut differently.
+    The full counts are summed in table ``GROUP_WORDS`` of ``totals``, by default :func:`group_totals`. That store
+    notes which records it has had, so a batch that comes again counts once there even if it is cut differently.
     """
+    summed = totals or group_totals(store, group)
 
     def output(batch: DataFrame) -> None:
-        if totals is None:
-            sink(words.word_counts(batch))
-        else:
-            totals.update(lambda transaction: SummedWordCounts(sink).absorb(batch, transaction, ordered=True))
+        summed.update(lambda transaction: SummedWordCounts(sink).absorb(batch, transaction, ordered=True))
 
     return run_at_least_once(source, topics, store, group, output, interval=interval, drain=drain)
 
@@ -158,7 +219,8 @@ def start_group_word_count(
 def start_word_totals(
     source: RecordSource, topics: Topics, store: Store, *, interval: float = 5, drain: bool = False
 ) -> StreamingQuery:
-    """Keep running word totals per topic in ``WORD_TOTALS``, exactly once."""
+    """Keep running word totals per topic in ``WORD_TOTALS``, exactly once. A database can't key on words."""
+    store.prepare(WORD_TOTALS)
     return run_exactly_once(
         source,
         topics,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import DAY, HOUR, MINUTE, duration, floor_time, tick_start, ticks
+from tallyweir.operators.sizing import lookup_large
 from tallyweir.operators.windows import with_trailing
 
 ALL_TOPICS = "*"
@@ -130,7 +131,7 @@ def recount_windows(sender_minutes: DataFrame, changed: DataFrame, length: int)
     nearby = minutes.select("topic", _shifted("log_time", range(1 - length, length)).alias("log_time"))
     windows = minutes.select("topic", _shifted("log_time", earlier).alias("window_start"))
     return (
-        sender_minutes.join(nearby, ["topic", "log_time"], "left_semi")
+        lookup_large(sender_minutes, nearby.distinct(), ["topic", "log_time"], spread_by=["record_key"])
         .withColumn("window_start", _shifted("log_time", earlier))
         .groupBy("topic", "window_start")
         .agg(F.sum("log_count").alias("log_count"), F.count_distinct("record_key").alias("host_count"))

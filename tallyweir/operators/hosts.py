@@ -7,9 +7,11 @@ from tallyweir.functions.clock import SECOND, duration, ticks
 from tallyweir.functions.text import utf8_text
 from tallyweir.operators.logs import ERROR, error_lines, filter_level, log_lines, with_log_date
 from tallyweir.operators.records import count_records, distinct_records
+from tallyweir.operators.sizing import lookup_large
 from tallyweir.operators.spans import time_cells
 from tallyweir.operators.windows import top_per_group, with_trailing
 from tallyweir.schemas import RECORD
+from tallyweir.workspace import materialize
 
 WARN = "WARN"
 
@@ -75,39 +77,30 @@ def alarm_lines(records: DataFrame) -> DataFrame:
     return distinct_records(lines, "host", "log_time", "log_level")
 
 
-def warnings_before_errors(alarms: DataFrame, lookback: int) -> DataFrame:
-    """For each ERROR line of :func:`alarm_lines`, its host's warnings in the last ``lookback`` seconds.
+def warnings_before_errors(alarms: DataFrame, changed: DataFrame, lookback: int) -> DataFrame:
+    """For each ERROR line that ``changed`` lines can affect, its host's warnings in the last ``lookback`` seconds.
 
-    Lines are never paired. Warnings are counted per host and second, summed over a trailing frame, and the
-    sums are joined back, so the work stays linear even for a host in a crash loop.
+    Both tables hold :func:`alarm_lines`, which are never paired. Warnings are counted per host and second and summed
+    over a trailing frame, and a salted join hands the sums back, so even a host in a crash loop spreads over the
+    tasks. In cells as long as the lookback, a line affects its own cell and the next, and those depend on nothing
+    earlier than the cell before.
     """
-    seconds = alarms.groupBy("host", "log_time").agg(F.count_if(F.col("log_level") == WARN).alias("warnings"))
+    cell = ticks("log_time", lookback)
+    cells = changed.select("host", cell.alias("cell")).distinct()
+
+    def near_changes(seconds: DataFrame, back: int) -> DataFrame:
+        nearby = cells.withColumn("cell", F.explode(F.sequence(F.col("cell") - back, F.col("cell") + 1)))
+        return seconds.withColumn("cell", cell).join(nearby, ["host", "cell"], "left_semi").drop("cell")
+
+    warnings = alarms.groupBy("host", "log_time").agg(F.count_if(F.col("log_level") == WARN).alias("warnings"))
     recent = with_trailing(
-        seconds,
+        near_changes(warnings, back=1),
         ["host"],
         ticks("log_time", SECOND),
         (-lookback, 0),
         warn_count=F.sum("warnings"),
         last_warn_time=F.max(F.when(F.col("warnings") > 0, F.col("log_time"))),
     )
-    return (
-        alarms.where(F.col("log_level") == ERROR)
-        .join(recent, ["host", "log_time"])
-        .select(*RECORD, "host", "log_time", "warn_count", "last_warn_time")
-    )
-
-
-def rematch_warnings(alarms: DataFrame, changed: DataFrame, lookback: int) -> DataFrame:
-    """:func:`warnings_before_errors` for just the ERROR lines that the ``changed`` lines can affect.
-
-    In cells as long as the lookback, a line affects its own cell and the next, and those depend on nothing
-    earlier than the cell before.
-    """
-    cell = ticks("log_time", lookback)
-    cells = changed.select("host", cell.alias("cell")).distinct()
-
-    def near_changes(lines: DataFrame, back: int) -> DataFrame:
-        nearby = cells.withColumn("cell", F.explode(F.sequence(F.col("cell") - back, F.col("cell") + 1)))
-        return lines.withColumn("cell", cell).join(nearby, ["host", "cell"], "left_semi").select(*lines.columns)
-
-    return near_changes(warnings_before_errors(near_changes(alarms, back=1), lookback), back=0)
+    affected = materialize(near_changes(recent, back=0), "recent-warnings")
+    matched = lookup_large(alarms.where(F.col("log_level") == ERROR), affected, ["host", "log_time"], spread_by=RECORD)
+    return matched.select(*RECORD, "host", "log_time", "warn_count", "last_warn_time")

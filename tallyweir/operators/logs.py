@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions import loglines
-from tallyweir.functions.clock import MINUTE, duration, floor_time
+from tallyweir.functions.clock import HOUR, MINUTE, duration, floor_time, ticks
 from tallyweir.functions.text import blank_separated, byte_length, mask_numbers
 from tallyweir.operators.records import count_records, distinct_records
 from tallyweir.schemas import PARTITION
@@ -58,15 +58,20 @@ def with_log_date(lines: DataFrame) -> DataFrame:
     return lines.withColumn("log_date", F.to_date("log_time"))
 
 
-def on_dates_near(history: DataFrame, lines: DataFrame, reach: float) -> DataFrame:
-    """The rows of ``history`` whose ``log_date`` comes within ``reach`` seconds of one of ``lines``.
+def with_log_hour(lines: DataFrame) -> DataFrame:
+    """Add ``log_hour``, the number of the clock hour of ``log_time``."""
+    return lines.withColumn("log_hour", ticks("log_time", HOUR))
 
-    If the history is stored by date, the other dates aren't read at all.
+
+def in_hours_near(history: DataFrame, lines: DataFrame, reach: float) -> DataFrame:
+    """The rows of ``history`` whose ``log_hour`` comes within ``reach`` seconds of one of ``lines``.
+
+    If the history is stored by hour, the other hours aren't read at all.
     """
     time = F.col("log_time")
-    dates = F.sequence(F.unix_date(F.to_date(time - duration(reach))), F.unix_date(F.to_date(time + duration(reach))))
-    wanted = lines.select(F.explode(dates).alias("date")).agg(F.collect_set("date")).scalar()
-    return history.where(F.array_contains(wanted, F.unix_date("log_date")))
+    reached = lines.select((time - duration(reach)).alias("earliest"), (time + duration(reach)).alias("latest"))
+    hours = reached.select(F.explode(F.sequence(ticks("earliest", HOUR), ticks("latest", HOUR))).alias("hour"))
+    return history.where(F.array_contains(hours.agg(F.collect_set("hour")).scalar(), F.col("log_hour")))
 
 
 def parse_logs(records: DataFrame) -> DataFrame:

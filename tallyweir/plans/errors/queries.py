@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.jobs.errors import SlidingErrorCounts, start_error_totals
+from tallyweir.jobs.logs import progress_report
 from tallyweir.models.forecast import forecast_last_day
 from tallyweir.operators import duplicates, error_series, lateness, logs
-from tallyweir.operators.offsets import consumed_records
+from tallyweir.operators.offsets import check_start_offsets, consumed_records, reconcile_offsets
+from tallyweir.operators.records import in_topics
 from tallyweir.operators.totals import audit_totals
+from tallyweir.reporting import logger
 from tallyweir.schemas import PARTITION
+from tallyweir.sources import FileSource
 from tallyweir.sources.tables import archive, read_table
-from tallyweir.stores import ERROR_TOTALS, OFFSETS, FolderStore, maintenance, scratch_store
+from tallyweir.stores import ERROR_TOTALS, OFFSETS, FolderStore, Store, maintenance, scratch_database, scratch_store
+from tallyweir.streaming.exactly_once import PositionsLost
 
 DEFAULT_REPAIR_DAY = datetime.date(2024, 3, 4)
 
@@ -31,32 +36,54 @@ def _stopped_job_store(spark: SparkSession, data_dir: str) -> FolderStore:
     return scratch_store(spark, "error-totals", tables)
 
 
-def _resumed_totals(spark: SparkSession, data_dir: str, listing: DataFrame, self_seeding: bool) -> DataFrame:
-    store = _stopped_job_store(spark, data_dir)
-    for window in archive(spark, data_dir, "log_records", listing=listing).offset_windows():
+def _log_archive(spark: SparkSession, data_dir: str) -> FileSource:
+    return archive(spark, data_dir, "log_records", listing=read_table(spark, data_dir, "topic_partitions"))
+
+
+def _resumed_totals(spark: SparkSession, data_dir: str, store: Store, self_seeding: bool = False) -> DataFrame:
+    for window in _log_archive(spark, data_dir).offset_windows(positions=read_table(spark, data_dir, "saved_offsets")):
         start_error_totals(window, None, store, self_seeding=self_seeding, drain=True).awaitTermination()
     return store.read(ERROR_TOTALS)
 
 
 def error_totals_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the partitions with a saved position, adding each ERROR line to the stored totals once."""
-    return _resumed_totals(spark, data_dir, read_table(spark, data_dir, "topic_partitions"), self_seeding=False)
+    return _resumed_totals(spark, data_dir, _stopped_job_store(spark, data_dir))
 
 
 def error_totals_self_seeding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume the ERROR totals exactly once, also taking up listed partitions that have no position yet.
+    """Resume the ERROR totals exactly once, also reading the whole of each listed partition without a position."""
+    return _resumed_totals(spark, data_dir, _stopped_job_store(spark, data_dir), self_seeding=True)
+
+
+def error_totals_in_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Resume the ERROR totals exactly once in new tables of a database; on one machine, of an in-process one."""
+    saved, totals = read_table(spark, data_dir, "saved_offsets"), read_table(spark, data_dir, "stored_totals")
+    return _resumed_totals(spark, data_dir, scratch_database(spark, url, saved, totals))
+
 
-    Such a partition is read whole from the archive, which may reach further back than the broker does. The
-    broker's retention must not make it count as expired when the job restarts halfway through it.
-    """
+def fail_on_lost_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each log topic's errors in a strict run, which fails if the broker doesn't hold a saved position."""
+    store, source = _stopped_job_store(spark, data_dir), _log_archive(spark, data_dir)
     saved = read_table(spark, data_dir, "saved_offsets")
-    kept_from = F.when(F.col("next_offset").isNotNull(), F.col("earliest_offset")).otherwise(0)
-    listing = (
-        read_table(spark, data_dir, "topic_partitions")
-        .join(saved, PARTITION, "left")
-        .select(*PARTITION, kept_from.alias("earliest_offset"), "latest_offset")
+    windows = source.offset_windows(1, positions=saved)
+    with_runs = read_table(spark, data_dir, "log_records").select("topic").distinct().join(saved, "topic", "left_semi")
+    topics, failed = sorted(row.topic for row in with_runs.toLocalIterator()), []
+    for topic in topics:
+        try:
+            for window in windows:
+                start_error_totals(window, [topic], store, strict=True, tallies=True, drain=True).awaitTermination()
+        except PositionsLost as failure:
+            logger.error("the run of %s failed: %s", topic, failure)
+            failed.append(topic)
+    checked = check_start_offsets(reconcile_offsets(source.listing(topics), saved))
+    return in_topics(progress_report(store.snapshot()), topics).join(checked, PARTITION).select(
+        *PARTITION,
+        F.col("verdict").isin("expired", "ahead").alias("out_of_range"),
+        F.when(F.col("topic").isin(failed), "failed").otherwise("completed").alias("outcome"),
+        "next_offset",
+        "error_count",
     )
-    return _resumed_totals(spark, data_dir, listing, self_seeding=True)
 
 
 def merge_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.jobs.mirror import mirror_and_translate
 from tallyweir.operators import groups, retention
-from tallyweir.sources.tables import all_records, read_table, stream_table
+from tallyweir.sources.tables import all_records, archive, read_table, stream_table
 from tallyweir.stores import scratch_store
 from tallyweir.streaming.at_least_once import GROUP_POSITIONS, follow_commits
 from tallyweir.workspace import work_folder, write_and_read
@@ -38,6 +39,12 @@ def commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.commit_regressions(read_table(spark, data_dir, "group_commits"))
 
 
+def mirror_and_translate_offsets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Copy the log topics to a mirror with offsets of its own, and say where each committed position lies there."""
+    source, commits = archive(spark, data_dir, "log_records"), read_table(spark, data_dir, "group_commits")
+    return mirror_and_translate(source, None, commits, folder or work_folder(spark, "mirror"))
+
+
 def purge_consumed_records(spark: SparkSession, data_dir: str, new_archive: str | None = None) -> DataFrame:
     """Write a new log archive without the old records that every reader has passed, and sum up the purge."""
     records = read_table(spark, data_dir, "log_records")

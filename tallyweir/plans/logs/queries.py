@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.jobs.errors import ErrorPatternCatalog
 from tallyweir.jobs.logs import LOG_ARCHIVE, QUARANTINE, quarantine, start_log_archive
+from tallyweir.jobs.requests import RequestTraces
 from tallyweir.models import levels, templates
 from tallyweir.operators import logs, sketches
 from tallyweir.operators.records import distinct_records, latest_append_time
@@ -43,6 +44,11 @@ def error_pattern_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ErrorPatternCatalog().run(archive(spark, data_dir, "log_records"))
 
 
+def request_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream each request across hosts and topics: how long it ran, whether it failed, and where first."""
+    return RequestTraces().run(archive(spark, data_dir, "log_records"))
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per topic and day how long log lines take to reach the broker."""
     return sketches.delay_quantiles(read_table(spark, data_dir, "log_records"))

@@ -58,7 +58,7 @@ def migrate_group_offsets(spark: SparkSession, data_dir: str, group: str = "aler
 def positions_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log topics from the saved positions, committing tallies of what was read with them."""
     store = _offset_store(spark, data_dir)
-    for window in archive(spark, data_dir, "log_records").offset_windows():
+    for window in archive(spark, data_dir, "log_records").offset_windows(positions=store.read(OFFSETS)):
         start_read_tallies(window, None, store, drain=True).awaitTermination()
     return progress_report(store.snapshot())
 

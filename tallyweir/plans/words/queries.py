@@ -10,7 +10,7 @@ from tallyweir.reporting import to_console
 from tallyweir.sources import RecordSource
 from tallyweir.sources.tables import archive, read_table
 from tallyweir.stores import OFFSETS, scratch_store
-from tallyweir.streaming.at_least_once import record_commits
+from tallyweir.streaming.at_least_once import load_group_offsets, record_commits
 from tallyweir.streaming.drills import stop_and_restart
 from tallyweir.streaming.runner import Sink
 from tallyweir.workspace import work_folder, write_and_read
@@ -32,6 +32,12 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.start_word_count(archive(spark, data_dir, "text_records"), None, drain=True).result()
 
 
+def export_batch_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the complete word counts of each 2-second batch in a folder, and list the batches that it holds."""
+    source, folder = archive(spark, data_dir, "text_records"), output or work_folder(spark, "word-export")
+    return jobs.start_word_export(source, None, folder, drain=True).result()
+
+
 def word_count_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words per 5-second batch from the broker's latest offsets on, through a stop and a restart."""
     source = archive(spark, data_dir, "text_records", listing=read_table(spark, data_dir, "topic_partitions"))
@@ -53,7 +59,8 @@ def word_count_group_commit(spark: SparkSession, data_dir: str, group: str = "wo
         job.awaitTermination()
         return totals.read(jobs.GROUP_WORDS)
 
-    *earlier, last = archive(spark, data_dir, "text_records").offset_windows()
+    committed = load_group_offsets(positions, group)
+    *earlier, last = archive(spark, data_dir, "text_records").offset_windows(positions=committed)
     for window in earlier:
         run(window, to_console)
     return stop_and_restart(partial(run, last), to_console)
@@ -62,7 +69,7 @@ def word_count_group_commit(spark: SparkSession, data_dir: str, group: str = "wo
 def word_totals_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running word totals per topic from the saved positions on, taking each record exactly once."""
     store = scratch_store(spark, "word-totals", {OFFSETS: read_table(spark, data_dir, "saved_offsets")})
-    for window in archive(spark, data_dir, "text_records").offset_windows():
+    for window in archive(spark, data_dir, "text_records").offset_windows(positions=store.read(OFFSETS)):
         jobs.start_word_totals(window, None, store, drain=True).awaitTermination()
     return store.read(jobs.WORD_TOTALS)
 

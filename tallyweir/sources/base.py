@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 Topics = Sequence[str] | None
 
 STARTS = ("earliest", "latest")
+DEFAULT_WINDOWS = 2
 
 
 class RecordSource(ABC):
@@ -22,6 +23,9 @@ class RecordSource(ABC):
     # Whether reading a batch twice costs more than holding it in Spark's cache.
     cache_batches: bool
 
+    # Whether this is a later part of a replay, whose earlier parts may have led beyond the broker's listing.
+    continues_replay = False
+
     @abstractmethod
     def listing(self, topics: Topics) -> DataFrame:
         """The partitions with their ``earliest_offset`` and ``latest_offset``."""
@@ -32,12 +36,20 @@ class RecordSource(ABC):
 
     @abstractmethod
     def assign(self, positions: DataFrame) -> DataFrame:
-        """Stream only the partitions in ``positions``, each from its ``next_offset``."""
+        """Stream only the partitions in ``positions``, each from its ``next_offset`` or, for null, its first record."""
 
     @abstractmethod
     def resume(self, topics: Topics, positions: DataFrame) -> DataFrame:
         """Stream every partition: from its position, or from its first record if it has none."""
 
+    def holdings(self, topics: Topics) -> DataFrame:
+        """Like :meth:`listing`, but of what can really be read here: an archive may reach further than its broker."""
+        return self.listing(topics)
+
+    def in_order(self, topics: Topics, positions: DataFrame, parts: int = DEFAULT_WINDOWS) -> list["RecordSource"]:
+        """Ordered sources that, drained one after another, bring what ``topics`` hold beyond ``positions``."""
+        return [self]
+
     def require_order(self) -> None:
         """Refuse to keep positions over a source in which lower offsets may still come."""
         if not self.ordered:

@@ -1,9 +1,8 @@
 """Streaming records from Parquet files: a finished archive, or a folder that keeps filling."""
 
 import functools
-import itertools
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,11 @@ from tallyweir import schemas
 from tallyweir.filesystem import FileSystem
 from tallyweir.operators.offsets import offset_ranges, resume_from_offsets, unread_records
 from tallyweir.operators.records import in_topics
-from tallyweir.sources.base import RecordSource, Topics, check_start
-from tallyweir.workspace import materialize
+from tallyweir.operators.slices import with_slice
+from tallyweir.sources.base import DEFAULT_WINDOWS, RecordSource, Topics, check_start
+from tallyweir.workspace import materialize, work_folder
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
-DEFAULT_WINDOWS = 2
 # Spark would otherwise skip any file that is a week older than the newest one.
 ANY_FILE_AGE = "36500d"
 
@@ -40,8 +39,7 @@ class FileSource(RecordSource):
     """Record files at one ``path`` or several, taken oldest first in batches of about ``batch_bytes``.
 
     Set ``ordered`` if the files were written in offset order. ``broker_listing`` describes the broker that
-    the records came from; without it, the listing is worked out from the files. ``window`` limits the source
-    to a half-open range of offsets.
+    the records came from; without it, the listing is worked out from the files.
     """
 
     spark: SparkSession
@@ -49,13 +47,13 @@ class FileSource(RecordSource):
     broker_listing: DataFrame | None = None
     ordered: bool = False
     batch_bytes: int | None = DEFAULT_BATCH_BYTES
-    window: tuple[int, int] | None = None
 
     cache_batches = False
 
     def listing(self, topics: Topics) -> DataFrame:
-        if self.broker_listing is not None:
-            return in_topics(self.broker_listing, topics)
+        return self.holdings(topics) if self.broker_listing is None else in_topics(self.broker_listing, topics)
+
+    def holdings(self, topics: Topics) -> DataFrame:
         found = offset_ranges(in_topics(self._stored(), topics))
         named = found.withColumnsRenamed({"from_offset": "earliest_offset", "until_offset": "latest_offset"})
         return materialize(named, "listing")
@@ -67,24 +65,34 @@ class FileSource(RecordSource):
         return in_topics(self._stream(), topics)
 
     def assign(self, positions: DataFrame) -> DataFrame:
-        return resume_from_offsets(self._stream(), positions)
+        return resume_from_offsets(self._stream(), positions.fillna(0, ["next_offset"]))
 
     def resume(self, topics: Topics, positions: DataFrame) -> DataFrame:
         return unread_records(self.subscribe(topics), positions)
 
-    def offset_windows(self, count: int = DEFAULT_WINDOWS) -> list["FileSource"]:
+    def in_order(self, topics: Topics, positions: DataFrame, parts: int = DEFAULT_WINDOWS) -> list[RecordSource]:
+        return [self] if self.ordered else self.offset_windows(parts, topics, positions)
+
+    def offset_windows(
+        self, count: int = DEFAULT_WINDOWS, topics: Topics = None, positions: DataFrame | None = None
+    ) -> list["ArchiveWindow"]:
         """Split a finished archive, in whatever row order, into ordered sources to be read one after another.
 
-        Each is a single batch of a similar share of the rows, and all its offsets lie below the next one's.
-        Nothing is copied or sorted: the bounds are pushed into the Parquet scan. A job commits after each
-        window, so more windows mean less work lost in a failure.
+        One pass writes the records of ``topics`` beyond ``positions`` to the shared folder, in slices of about
+        ``batch_bytes`` at most, and in ``count`` at least if there are enough. Each slice is one batch that reads
+        only its own files and continues every partition where the slice before ended.
         """
-        shares = [step / count for step in range(1, count)]
-        cuts = self._stored().approxQuantile("record_offset", shares, 0.1 / count) if shares else []
-        bounds = sorted({schemas.LOWEST_OFFSET, *map(int, cuts), schemas.HIGHEST_OFFSET})
+        records = in_topics(self._stored(), topics)
+        unread = records if positions is None else unread_records(records, positions)
+        folder = work_folder(self.spark, "slices")
+        sliced = with_slice(unread, self.batch_bytes, count)
+        sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+        slices = FileSystem(self.spark, folder).matching(f"{folder}/slice=*")
+        in_turn = sorted(slices, key=lambda path: int(path.rpartition("=")[2])) or [folder]
+        held = functools.cache(lambda: self.holdings(topics))
         return [
-            replace(self, ordered=True, batch_bytes=None, window=window)
-            for window in itertools.pairwise(bounds)
+            ArchiveWindow(self.spark, path, self.broker_listing, archive_holdings=held, continues_replay=number > 0)
+            for number, path in enumerate(in_turn)
         ]
 
     def _paths(self) -> Sequence[str]:
@@ -95,8 +103,17 @@ class FileSource(RecordSource):
 
     def _stream(self) -> DataFrame:
         streams = [stream_files(self.spark, path, schemas.RECORDS, self.batch_bytes) for path in self._paths()]
-        stream = functools.reduce(DataFrame.unionByName, streams)
-        if self.window is None:
-            return stream
-        low, high = self.window
-        return stream.where((F.col("record_offset") >= low) & (F.col("record_offset") < high))
+        return functools.reduce(DataFrame.unionByName, streams)
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class ArchiveWindow(FileSource):
+    """One slice of an archive as a single batch. Asked what there is, it answers for the whole archive."""
+
+    archive_holdings: Callable[[], DataFrame]
+    continues_replay: bool = False
+    ordered: bool = True
+    batch_bytes: int | None = None
+
+    def holdings(self, topics: Topics) -> DataFrame:
+        return in_topics(self.archive_holdings(), topics)

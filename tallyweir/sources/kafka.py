@@ -27,11 +27,11 @@ def subscription_options(topics: Topics) -> dict[str, str]:
 def starting_offsets(positions: DataFrame) -> dict[str, dict[int, int]]:
     """Positions in the connector's form: one number per partition, as it keeps them itself.
 
-    A position of 0 means the partition's beginning, even if retention has moved that up.
+    Only a partition without a position starts at whatever is oldest. A saved one, 0 included, must still be there.
     """
     offsets: dict[str, dict[int, int]] = defaultdict(dict)
     for row in positions.toLocalIterator():
-        offsets[row.topic][row.partition_id] = row.next_offset or EARLIEST
+        offsets[row.topic][row.partition_id] = EARLIEST if row.next_offset is None else row.next_offset
     return dict(offsets)
 
 
@@ -93,7 +93,7 @@ class KafkaSource(RecordSource):
 
     def resume(self, topics: Topics, positions: DataFrame) -> DataFrame:
         # The connector wants a start for exactly the partitions that exist, and reads later ones whole.
-        listed = self.listing(topics).join(positions, schemas.PARTITION, "left").fillna(0, ["next_offset"])
+        listed = self.listing(topics).join(positions, schemas.PARTITION, "left")
         offsets = json.dumps(starting_offsets(listed))
         return self._stream(subscription_options(topics) | {"startingOffsets": offsets})
 

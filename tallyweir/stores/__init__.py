@@ -1,12 +1,13 @@
 """Where jobs keep results and positions, so that both change together or not at all."""
 
-from tallyweir.stores.base import ERROR_TOTALS, OFFSETS, Combine, PositionConflict, Store, Table, load_offsets
+from tallyweir.stores.base import ERROR_TOTALS, OFFSETS, SEEDED, Combine, PositionConflict, Store, Table, load_offsets
 from tallyweir.stores.folder import FolderStore, Transaction, scratch_store
-from tallyweir.stores.jdbc import JdbcStore
+from tallyweir.stores.jdbc import JdbcStore, scratch_database
 
 __all__ = [
     "ERROR_TOTALS",
     "OFFSETS",
+    "SEEDED",
     "Combine",
     "FolderStore",
     "JdbcStore",
@@ -15,5 +16,6 @@ __all__ = [
     "Table",
     "Transaction",
     "load_offsets",
+    "scratch_database",
     "scratch_store",
 ]

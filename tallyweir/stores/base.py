@@ -57,12 +57,18 @@ class Table:
 
 
 OFFSETS = Table("offsets", schemas.POSITIONS)
+# The rows of the offset table that a self-seeding job inserted, committed with them. They are kept beside it
+# so that an existing offset table needs no further column.
+SEEDED = Table("offsets_seeded", "topic string, partition_id bigint, seeded bigint", Combine(seeded="sum"))
 ERROR_TOTALS = Table("error_totals", schemas.MINUTE_TOTALS, Combine(log_count="sum"))
 
 
 class Store(Protocol):
     """Tables next to an offset table."""
 
+    def prepare(self, table: Table) -> None:
+        """Make sure that ``table`` can be read and added to, or raise ``ValueError`` if it can't be kept here."""
+
     def read(self, table: Table) -> DataFrame:
         """The committed rows of ``table``."""
 

@@ -2,7 +2,8 @@
 
 Executors write each change to a new folder ``<table>/segment=<id>``, and one manifest then makes all the
 segments of a transaction visible at once. An upsert writes only its own rows; readers fold the segments with
-the table's merge rule, and so do writers whenever enough small segments have piled up.
+the table's merge rule, and so do writers whenever enough small segments have piled up. A table without a merge
+rule only gains segments: no commit ever rewrites its rows.
 """
 
 import posixpath
@@ -66,7 +67,7 @@ class Transaction:
         segments = self._tables.setdefault(table.name, {})
         added = self._write(table, rows)
         segments[added] = tier = 0
-        while len(peers := [name for name in segments if segments[name] == tier]) >= FAN_IN:
+        while table.merge and len(peers := [name for name in segments if segments[name] == tier]) >= FAN_IN:
             tier += 1
             segments[self._write(table, self._scan(table, peers))] = tier
             for name in peers:
@@ -91,12 +92,14 @@ class Transaction:
         segment = str(uuid.uuid4())
         folder = self._folder(table.name, segment)
         self.written.append(folder)
-        table.merged(rows).write.partitionBy(*table.partition_by).parquet(folder)
+        # Without the hint, every task would write a file into every one of the table's folders.
+        dealt = table.merged(rows).hint("rebalance", *table.partition_by) if table.partition_by else table.merged(rows)
+        dealt.write.partitionBy(*table.partition_by).parquet(folder)
         return segment
 
     def _scan(self, table: Table, segments: list[str]) -> DataFrame:
         if not segments:
-            nulls = self._spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in table.fields.names))
+            nulls = self._spark.sql(f"VALUES ({', '.join('NULL' for _ in table.fields)})").toDF(*table.fields.names)
             return table.conform(nulls).limit(0)
         reader = self._spark.read.schema(table.schema).option("basePath", f"{self._path}/{table.name}")
         return table.conform(reader.parquet(*(self._folder(table.name, segment) for segment in segments)))
@@ -132,6 +135,9 @@ class FolderStore:
         """A consistent view of all tables, for reading."""
         return Transaction(self.spark, self.path, self._log.latest()[1])
 
+    def prepare(self, table: Table) -> None:
+        """A folder can hold any table, and one that was never written is empty."""
+
     def read(self, table: Table) -> DataFrame:
         """The committed rows of ``table``; later commits don't affect the result."""
         return self.snapshot().read(table)

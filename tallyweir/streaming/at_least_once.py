@@ -31,6 +31,12 @@ def record_commits(store: FolderStore, commits: DataFrame) -> None:
     store.add(GROUP_POSITIONS, commit_progress(commits))
 
 
+def load_group_offsets(store: FolderStore, group: str, topics: Topics = None) -> DataFrame:
+    """One group's positions in the named topics, or in all."""
+    own = in_topics(store.read(GROUP_POSITIONS), topics).where(F.col("group_id") == group)
+    return own.select(*schemas.PARTITION, "next_offset")
+
+
 def run_at_least_once(
     source: RecordSource,
     topics: Topics,
@@ -43,8 +49,7 @@ def run_at_least_once(
 ) -> StreamingQuery:
     """Hand each batch of records to ``output``, starting from the group's positions in ``store``."""
     source.require_order()
-    own = in_topics(store.read(GROUP_POSITIONS), topics).where(F.col("group_id") == group)
-    start = materialize(own.select(*schemas.PARTITION, "next_offset"), "group-start")
+    start = materialize(load_group_offsets(store, group, topics), "group-start")
 
     def handle(batch: DataFrame, _number: int) -> None:
         output(batch)

@@ -15,19 +15,30 @@ class PlannedStop(RuntimeError):
     """The stop that a drill causes."""
 
 
+class _StoppingSink:
+    """Passes outputs on, and stops the job right after the given number of them."""
+
+    def __init__(self, sink: Sink, outputs: int):
+        self._sink = sink
+        self.outputs_left = outputs
+
+    def __call__(self, rows: DataFrame) -> None:
+        self._sink(rows)
+        self.outputs_left -= 1
+        if not self.outputs_left:
+            raise PlannedStop("recovery drill: stopping before the commit")
+
+
 def stop_and_restart(run: Callable[[Sink], Result], sink: Sink) -> Result:
-    """Call ``run`` twice: once stopped between its first output and that batch's commit, then to its end."""
-    stopped = False
-
-    def emit_and_stop(rows: DataFrame) -> None:
-        nonlocal stopped
-        sink(rows)
-        stopped = True
-        raise PlannedStop("recovery drill: stopping before the commit")
-
-    try:
-        run(emit_and_stop)
-    except StreamingQueryException:
-        if not stopped:
-            raise
+    """Call ``run`` until it ends, stopping it between output and commit of its first batch, and of its second.
+
+    The first restart has nothing committed to go by, and the second must carry on past a committed batch.
+    """
+    for outputs in (1, 2):
+        stopping = _StoppingSink(sink, outputs)
+        try:
+            return run(stopping)
+        except StreamingQueryException:
+            if stopping.outputs_left:
+                raise
     return run(sink)

@@ -3,14 +3,17 @@
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir import schemas
 from tallyweir.plans.expected import expected_sql, with_definitions
@@ -116,6 +119,35 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Call ``inspect`` with every DataFrame that is written as Parquet, since that is where a job's real work is."""
+    write = DataFrameWriter.parquet
+
+    def inspected(writer: DataFrameWriter, *arguments, **settings) -> None:
+        inspect(writer._df)
+        write(writer, *arguments, **settings)
+
+    with patch.object(DataFrameWriter, "parquet", inspected):
+        yield
+
+
+def all_plans(query: Callable[[], DataFrame]) -> str:
+    """The physical plans of all that ``query`` writes, and of its result."""
+    plans = []
+    with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+        plans.append(physical_plan(query()))
+    return "\n".join(plans)
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that its fullest task holds."""
+    # Hashing all columns keeps Spark from pruning the very step that is being looked at.
+    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.hash(*result.columns)))
+    loads = [task.rows for task in tasks.collect()]
+    return max(loads) / sum(loads)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -1,10 +1,15 @@
 """Streaming record files."""
 
+import random
+from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tallyweir.sources import FileSource
 from tallyweir.streaming.runner import run_per_batch
-from tests.support import deliver, listing, positions, record, rows_of
+from tests.support import deliver, listing, positions, record, rows_of, watching_writes
 
 
 @pytest.fixture
@@ -40,10 +45,36 @@ def test_assigning_skips_partitions_without_a_position_and_resuming_reads_them_w
     assert batches(source.resume(["logs"], positions(spark, {0: 8}))) == [[4, 9], [8, 9]]
 
 
-def test_offset_windows_bring_every_row_in_rising_single_batches(source):
-    windows = [batches(window.subscribe(None)) for window in source.offset_windows(3)]
-    assert [len(window) for window in windows] == [1, 1, 1]
-    assert [offset for (batch,) in windows for offset in batch] == [1, 2, 4, 5, 8, 9, 9]
+def test_offset_windows_bring_every_row_in_single_batches_that_rise_in_each_partition(source):
+    windows = [batches(window.subscribe(None)) for window in replace(source, batch_bytes=None).offset_windows(3)]
+    assert windows == [[[1, 2, 4, 5]], [[8, 9, 9]]]
+
+
+@pytest.fixture
+def shuffled_archive(spark, tmp_path):
+    """Two partitions at far-apart offsets, 4,000 records of 132 bytes in all, in random order."""
+    rng = random.Random(5)
+    rows = [record(10**12 * part + offset, rng.randbytes(96), part) for part in (0, 1) for offset in range(2000)]
+    deliver(tmp_path, rng.sample(rows, len(rows)))
+    return FileSource(spark, str(tmp_path))
+
+
+def test_windows_are_bounded_in_bytes_and_hold_only_unread_records(spark, shuffled_archive):
+    bounded = replace(shuffled_archive, batch_bytes=1000 * 132)
+    windows = bounded.offset_windows(1, positions=positions(spark, {0: 1000}))
+    assert [spark.read.parquet(window.path).count() for window in windows] == pytest.approx([1000] * 3, abs=2)
+
+
+def test_the_bytes_read_do_not_grow_with_the_number_of_windows(shuffled_archive):
+    def bytes_read(count: int) -> int:
+        files = []
+        with watching_writes(lambda rows: files.extend(rows.inputFiles())):
+            windows = shuffled_archive.offset_windows(count)
+        assert len(windows) == count
+        files += [name for window in windows for name in window.spark.read.parquet(window.path).inputFiles()]
+        return sum(Path(urlparse(name).path).stat().st_size for name in files)
+
+    assert bytes_read(16) < 1.1 * bytes_read(1)
 
 
 def test_without_a_brokers_listing_the_files_are_listed(source):

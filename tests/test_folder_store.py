@@ -84,6 +84,20 @@ def test_segments_are_folded_and_only_this_runs_are_removed(spark, tmp_path, cou
     assert store.unused_folders() == [f"file:{foreign}"]
 
 
+def test_appends_never_rewrite_a_committed_row(spark, tmp_path, counts):
+    store, row = FolderStore(spark, str(tmp_path)), counts(a=1)
+    for _ in range(40):
+        store.add(JOURNAL, row)
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(store.snapshot().folders()) == 40
+    assert rows_of(store.read(JOURNAL)) == [("a", 1)] * 40
+
+
+def test_many_tasks_write_one_file_to_each_folder_of_a_divided_table(spark, tmp_path):
+    rows = spark.range(100, numPartitions=8).selectExpr("string(id % 2) AS word", "id AS n")
+    FolderStore(spark, str(tmp_path)).add(JOURNAL, rows)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
 def test_each_commit_number_has_one_winner_and_the_latest_is_found(spark, tmp_path):
     files = FileSystem(spark, str(tmp_path))
 

@@ -40,9 +40,9 @@ def test_subscribing_names_topics_and_start_and_fails_on_lost_data(source):
 
 
 def test_assigning_names_only_the_partitions_with_a_position(spark, source):
-    options = source.assign(positions(spark, {0: 2**40, 2: 0}))
-    assert json.loads(options["assign"]) == {"logs": [0, 2]}
-    assert json.loads(options["startingOffsets"]) == {"logs": {"0": 2**40, "2": -2}}
+    options = source.assign(positions(spark, {0: 2**40, 2: 0, 3: None}))
+    assert json.loads(options["assign"]) == {"logs": [0, 2, 3]}
+    assert json.loads(options["startingOffsets"]) == {"logs": {"0": 2**40, "2": 0, "3": -2}}
     with pytest.raises(ValueError, match="seed the offset table"):
         source.assign(positions(spark, {}))
 

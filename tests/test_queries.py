@@ -6,11 +6,16 @@ import pytest
 
 from tallyweir.plans.catalog import QUERIES
 from tallyweir.plans.expected import stated_queries
-from tests.support import assert_as_stated, physical_plan, run_together
+from tests.support import assert_as_stated, physical_plan, run_together, watching_writes
 
 # These estimate, learn or iterate. Their results are checked in the tests of their own modules.
 UNSTATED = sorted(set(QUERIES) - set(stated_queries()))
-UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+# The only Python in tasks is the walk over a journal's faulty runs.
+UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|Coalesce 1\b|EvalPython|InPandas|InArrow(?! walk_runs)"
+
+
+def assert_scalable(rows) -> None:
+    assert not re.search(UNSCALABLE_STEPS, physical_plan(rows))
 
 
 @pytest.fixture(scope="module")
@@ -22,10 +27,11 @@ def folders(sample_dir, awkward_dir, empty_dir):
 def results(request, spark, folders):
     def run(name: str, data: str):
         result = QUERIES[name](spark, folders[data])
-        assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+        assert_scalable(result)
         return result.toArrow()
 
-    yield from run_together(request, run)
+    with watching_writes(assert_scalable):
+        yield from run_together(request, run)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])

@@ -1,22 +1,31 @@
 """Properties that small results don't show: pruned scans, split hot keys, and the shared folder."""
 
-from datetime import datetime
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir.operators.logs import on_dates_near, with_log_date
+from tallyweir.jobs.errors import SlidingErrorCounts
+from tallyweir.jobs.hosts import WarningsBeforeErrors
+from tallyweir.operators.hosts import warnings_before_errors
 from tallyweir.operators.pages import in_offset_order
 from tallyweir.operators.ranges import records_in_ranges
 from tallyweir.operators.records import offset_bitmaps
-from tallyweir.operators.sizing import lookup
+from tallyweir.operators.sizing import lookup, lookup_large
 from tallyweir.operators.windows import with_preceding, with_trailing
 from tallyweir.plans.catalog import QUERIES
-from tallyweir.schemas import MINUTE_TOTALS, PARTITION
-from tallyweir.stores import Combine, FolderStore, Table
+from tallyweir.schemas import PARTITION
+from tallyweir.sources import FileSource
+from tallyweir.stores import FolderStore
 from tallyweir.workspace import materialize, shared_folder
-from tests.support import as_dict, frame, physical_plan, positions, ranges
+from tests.support import all_plans, deliver, largest_task_share, physical_plan, positions, ranges, record
+
+
+def errors_of_one_host_and_second(rows):
+    alarms = rows.selectExpr("*", "'host' host", "TIMESTAMP_NTZ '2024-01-01 12:00:00' log_time", "'ERROR' log_level")
+    return warnings_before_errors(alarms, alarms, 300)
+
 
 SIZE = 400_000
 OPERATORS = {
@@ -28,21 +37,28 @@ OPERATORS = {
     "lookup of copies": lambda rows: lookup(
         rows.repartition(64).withColumn("record_offset", F.lit(7)), positions(rows.sparkSession, {0: 1}), PARTITION
     ),
+    "large lookup": lambda rows: lookup_large(rows, positions(rows.sparkSession, {0: 1}), PARTITION, ["record_offset"]),
+    "crash loop": errors_of_one_host_and_second,
     "ranges": lambda rows: records_in_ranges(rows, ranges(rows.sparkSession, {0: (0, 10**12)})),
 }
 
 
 @pytest.mark.parametrize("operator", OPERATORS)
-def test_a_single_hot_partition_is_spread_over_the_tasks(spark, operator):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    hot = session.range(SIZE, numPartitions=2).selectExpr("'logs' topic", "0L partition_id", "id record_offset")
-    result = OPERATORS[operator](hot)
-    # Hashing all columns keeps Spark from pruning the very step that is being looked at.
-    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.hash(*result.columns)))
-    loads = [task.rows for task in tasks.collect()]
-    assert max(loads) < sum(loads) / 4
+def test_a_single_hot_partition_is_spread_over_the_tasks(plain_session, operator):
+    hot = plain_session.range(SIZE, numPartitions=2).selectExpr("'logs' topic", "0L partition_id", "id record_offset")
+    assert largest_task_share(OPERATORS[operator](hot)) < 1 / 4
+
+
+@pytest.mark.parametrize("query", ["sender_retry_duplicates", "retry_overcount"])
+def test_no_shuffle_is_keyed_by_payloads(plain_session, awkward_dir, query):
+    keys = re.findall(r"Exchange hashpartitioning.*", all_plans(lambda: QUERIES[query](plain_session, awkward_dir)))
+    assert any("content_id" in key for key in keys)
+    assert not any("payload" in key for key in keys)
+
+
+def test_the_lag_history_reads_the_records_once(plain_session, awkward_dir):
+    plans = all_plans(lambda: QUERIES["consumer_lag_history"](plain_session, awkward_dir))
+    assert len(re.findall(r"FileScan parquet \[[^]]*record_offset", plans)) == 1
 
 
 @pytest.mark.parametrize(
@@ -64,15 +80,24 @@ def test_rankings_are_cut_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 10, Partial" in physical_plan(QUERIES["trending_words"](spark, awkward_dir))
 
 
-def test_a_dated_history_is_read_only_near_the_new_lines(spark, tmp_path):
-    table = Table("history", f"{MINUTE_TOTALS}, log_date date", Combine(log_count="sum"), ["log_date"])
-    store, days = FolderStore(spark, str(tmp_path)), [datetime(2024, 1, day) for day in (1, 2, 3)]
-    for _ in range(2):
-        store.add(table, with_log_date(frame(spark, [(day, 1) for day in days], MINUTE_TOTALS)))
-    for path in tmp_path.glob("history/*/log_date=2024-01-01/*.parquet"):
+@pytest.mark.parametrize(
+    "view, history, column, total",
+    [
+        (WarningsBeforeErrors(), "alarm_lines", "warn_count", 1),
+        (SlidingErrorCounts(), "sender_minutes", "log_count", 25),
+    ],
+)
+def test_a_late_line_has_only_its_neighbouring_hours_read(spark, tmp_path, view, history, column, total):
+    source, store = FileSource(spark, str(tmp_path / "inbox")), FolderStore(spark, str(tmp_path / "store"))
+    times = ["08:30:00", "10:01:00", "11:30:00", "23:00:00"]
+    deliver(tmp_path / "inbox", [record(offset, f"2024-01-01 {time} ERROR") for offset, time in enumerate(times)])
+    view.start(source, None, store, drain=True).result()
+    first, _neighbour, *later = sorted(tmp_path.glob(f"store/{history}/*/log_hour=*/*.parquet"))
+    assert len(later) == 2
+    for path in (first, *later):
         path.write_text("Made up for the test: reading this file would fail.")
-    nearby = on_dates_near(store.read(table), frame(spark, [(days[2], 1)], MINUTE_TOTALS), reach=60)
-    assert as_dict(nearby, "log_time", "log_count") == {days[1]: 2, days[2]: 2}
+    deliver(tmp_path / "inbox", [record(4, "2024-01-01 09:59:00 WARN"), record(5, "2024-01-01 09:58:00 ERROR")])
+    assert view.start(source, None, store, drain=True).result().agg(F.sum(column)).first()[0] == total
 
 
 def test_working_data_goes_to_the_shared_folder(spark):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyweir.jobs import errors, hosts, topics, words
+from tallyweir.jobs import errors, hosts, requests, topics, words
 from tallyweir.plans.topics.queries import DEFAULT_SUBSCRIPTION
 from tallyweir.sources import FileSource
 from tallyweir.stores import FolderStore
@@ -18,6 +18,8 @@ CASES = {
     "batch_offset_ranges": (topics.BatchRanges(), LOGS),
     "topic_throughput": (topics.TopicThroughput(), LOGS + TEXTS),
     "word_count_stream": (words.BatchWordCounts(2, sink=lambda _counts: None), TEXTS),
+    "export_batch_word_counts": (words.WordExport(), TEXTS),
+    "request_traces": (requests.RequestTraces(), LOGS),
     "top_words_hourly": (words.TopWords(), TEXTS),
     "sliding_error_counts": (errors.SlidingErrorCounts(), LOGS),
     "error_pattern_catalog": (errors.ErrorPatternCatalog(), LOGS),

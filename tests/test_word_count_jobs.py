@@ -12,7 +12,7 @@ from tallyweir.sources.files import stream_files
 from tallyweir.stores import FolderStore
 from tallyweir.streaming.at_least_once import GROUP_POSITIONS, follow_commits, record_commits
 from tallyweir.streaming.drills import stop_and_restart
-from tests.support import NOON, as_dict, deliver, frame, record, rows_of
+from tests.support import NOON, as_dict, deliver, frame, listing, record, rows_of
 
 LATER = NOON + timedelta(seconds=10)
 BATCHES = [[record(0, "a b a")], [record(1, "a", at=LATER)], [record(2, "c", at=LATER)]]
@@ -106,6 +106,18 @@ def test_followed_commits_never_move_a_position_back_across_restarts(spark, tmp_
     assert rows_of(store.read(GROUP_POSITIONS)) == [("g", "logs", 0, 9, NOON, last)]
 
 
+def test_a_drill_restarts_both_from_nothing_and_past_a_committed_batch(spark, source, tmp_path):
+    whole, sink = FileSource(spark, source.path, listing(spark, {}), batch_bytes=1), Recorder()
+
+    def run(output):
+        checkpoint = str(tmp_path / "checkpoint")
+        return words.start_checkpointed_word_count(whole, ["logs"], checkpoint, sink=output, drain=True).result()
+
+    result = stop_and_restart(run, sink)
+    assert sink.outputs == [FIRST, FIRST, SECOND, SECOND, THIRD]
+    assert rows_of(result.drop("batch_time")) == [("a", 1), ("a", 2), ("b", 1), ("c", 1)]
+
+
 def test_a_drill_does_not_hide_a_failure_that_it_did_not_cause():
     failures = [StreamingQueryException("made-up failure")]
 
