@@ -35,5 +35,6 @@ def with_slice(records: DataFrame, slice_bytes: int | None, at_least: int) -> Da
     count = max(at_least, -(-total // slice_bytes) if slice_bytes else 1)
     # Whole numbers keep the order exact, and the product of bytes and slices fits a decimal.
     before = "through - bytes + bytes * (record_offset - first) div (last - first + 1)"
+    # Even copied once per salt, the pages are a small fraction of the records.
     placed = lookup(paged, pages, [*PARTITION, "page"])
     return placed.selectExpr(*records.columns, f"({before})::decimal(19) * {count} div total AS slice")

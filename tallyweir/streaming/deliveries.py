@@ -51,7 +51,8 @@ def with_new_records(batch: DataFrame, transaction: Transaction, job: str, use:
         memory = Table(f"{job}_positions", schemas.POSITIONS, Combine(next_offset="max"))
         new, noted = unread_records(batch, transaction.read(memory)), range_ends(offset_ranges(batch))
     else:
-        memory = Table(f"{job}_seen", BITMAPS)
+        # Bitmaps of one block needn't be united to be used. The rule only has their small segments folded.
+        memory = Table(f"{job}_seen", BITMAPS, lambda bitmaps: bitmaps)
         seen = transaction.read(memory)
         if transaction.has(memory) and not fits_broadcast(seen):
             seen = _within_reach(seen, batch, transaction, job)
