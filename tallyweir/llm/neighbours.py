@@ -39,9 +39,14 @@ class PartitionIndex(NamedTuple):
 
 
 def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """One usable vector of the given length per id: the smallest, should the id repeat."""
+    """The rows that have an id and a usable vector of the given length."""
     rows = vectors.where(F.col("vec_id").isNotNull() & is_usable("embedding") & (F.size("embedding") == dimensions))
-    return rows.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    return rows.select(F.col("vec_id").cast("bigint"), "embedding")
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """One vector per id: the smallest, should the id repeat."""
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _partition_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
@@ -66,7 +71,7 @@ def build_index(vectors: DataFrame, partitions: int = 128, sample_rows: int = 81
     def likeliest_partition(embeddings: pa.Array) -> pa.Array:
         return pa.array(router.logits(as_matrix(embeddings)).argmax(axis=1), pa.int32())
 
-    placed = materialize(rows.withColumn("partition", likeliest_partition("embedding")), "partitioned-vectors")
+    placed = materialize(_once(rows).withColumn("partition", likeliest_partition("embedding")), "partitioned-vectors")
     return PartitionIndex(placed, router, _partition_sizes(placed, len(router.bias)))
 
 
@@ -99,7 +104,7 @@ def _ranked(candidates: DataFrame, count: int) -> DataFrame:
 
 def recall_by_probes(index: PartitionIndex, queries: DataFrame, count: int, audit_rows: int = 256) -> np.ndarray:
     """The recall with 1, 2, ... probes, from the true neighbours among all rows of at most ``audit_rows`` queries."""
-    usable = _usable(queries, len(index.router.weights))
+    usable = _once(_usable(queries, len(index.router.weights)))
     audited = hashed_sample(usable, "vec_id", audit_rows).toArrow().sort_by("vec_id")
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +146,7 @@ def search(index: PartitionIndex, queries: DataFrame, count: int, probes: int) -
         is_probed = (np.arange(len(sizes)) < probes) | (sizes[order].cumsum(axis=1) - sizes[order] <= count)
         return pa.ListArray.from_arrays(offsets(is_probed.sum(axis=1)), order[is_probed].astype(np.int32))
 
-    asked = _usable(queries, len(router.weights)).withColumn("partition", likely_partitions("embedding"))
+    asked = _once(_usable(queries, len(router.weights))).withColumn("partition", likely_partitions("embedding"))
     routed = materialize(asked, "routed-queries").withColumn("partition", F.explode("partition"))
     demand = _partition_sizes(routed, len(sizes))
     query_tiles = _tiled(routed, "query_block", demand, "row_block", sizes).groupBy(*TILE)
@@ -152,17 +157,19 @@ def search(index: PartitionIndex, queries: DataFrame, count: int, probes: int) -
     return _ranked(candidates, count).select("query_id", "rank", "vec_id", "score")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10, min_recall: float = 0.95) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, count: int = 10, min_recall: float = 0.95, **index_settings: int
+) -> DataFrame:
     """Index ``vectors`` and find the ``count`` nearest of each of ``queries``; both have ``vec_id, embedding``.
 
     ``rank`` counts from 1 by ``score``, the Euclidean distance in double precision, with ties to the smaller id. A
     query never finds its own id, and gets all candidates if there are fewer. Rows that ``build_index`` leaves out
     are no queries either, and an empty table gives no rows. The fewest ``probes`` are used whose ``audited_recall``
-    reaches ``min_recall``; both are columns of the result.
+    reaches ``min_recall``; both are columns of the result. ``index_settings`` go to ``build_index``.
     """
     if count < 1 or not 0 <= min_recall <= 1:
         raise ValueError("a search needs a count of at least 1 and a recall from 0 to 1")
-    index = build_index(vectors)
+    index = build_index(vectors, **index_settings)
     recalls = recall_by_probes(index, queries, count)
     probes = 1 + int(np.searchsorted(recalls, min_recall))
     found = search(index, queries, count, probes)

@@ -20,7 +20,7 @@ from tallyweir.llm.arrays import bounded_slices, offsets, owners, places, run_st
 from tallyweir.llm.frames import readable
 from tallyweir.llm.token_ids import ID_TYPE, TextEncoder
 
-PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
+PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, repeat bigint"
 SLICE_BYTES = 2**22
 LANE_BYTES = 2**21
 # What a document weighs in a lane beyond its text, so that lanes of tiny documents are bounded too.
@@ -51,13 +51,22 @@ def _cut_lengths(sizes: np.ndarray, capacity: int, slack: int) -> tuple[np.ndarr
     return np.concatenate(documents)[order], np.concatenate(lengths)[order]
 
 
+def _repeats(ids: pa.Array) -> np.ndarray:
+    """For each id, how many equal ones come before it."""
+    codes = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    earlier = np.empty(len(codes), np.int64)
+    earlier[np.argsort(codes, kind="stable")] = places(np.bincount(codes))
+    return earlier
+
+
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, slack: int = 16) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and cut the ids into pieces that suit the harmonic classes.
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file on the machine that starts the job. After its full
     sequences, a document's rest stays whole if it leaves at most ``slack`` tokens of its slot empty; else the largest
     slot that it fills is cut off. A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``,
-    ``ids`` (little-endian unsigned 32-bit) and ``doc_tokens``.
+    ``ids`` (little-endian unsigned 32-bit) and ``doc_tokens``. ``repeat`` is 0 for a unique id, and numbers the rows
+    of a batch that share one, so that a much-repeated row is spread over the lanes.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
@@ -66,6 +75,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 204
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = TextEncoder(definition)
         for batch in batches:
+            repeats = _repeats(batch["doc_id"])
             for part in bounded_slices(batch["text"], SLICE_BYTES):
                 counts, ids = encoder.encode(batch["text"][part])
                 sizes, ids = counts + 1, np.insert(ids, np.cumsum(counts), end_id)
@@ -79,6 +89,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 204
                         "length": lengths,
                         "ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary()),
                         "doc_tokens": sizes[document],
+                        "repeat": repeats[part][document],
                     }
                 )
 

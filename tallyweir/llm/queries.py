@@ -106,8 +106,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 2,048 tokens. Only a CRC-32 of its ids is shuffled."""
     pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digested, count_lanes(docs))
+    digested = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return pack_pieces(digested, count_lanes(docs)).drop("repeat")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

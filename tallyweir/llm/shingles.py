@@ -147,7 +147,11 @@ def ordered_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
     copies = lookup_large(worded, repeated.where("rows > 1"), ["digest"], spread_by=["doc_id"])
     copies = materialize(copies.where("doc_id != original").select("doc_id", "original", "row_key"), "text-copies")
 
-    blocks = max(shuffle_partitions(docs), (digests.agg(F.sum("weight")).first()[0] or 0) // BLOCK_BYTES)
+    total, repeated_rows = digests.agg(F.sum("weight"), F.count("*") - F.count_distinct("row_key")).first()
+    blocks = max(shuffle_partitions(docs), (total or 0) // BLOCK_BYTES)
+    if repeated_rows:
+        # Rows that are equal even in their id would all fall into one block.
+        texts = texts.distinct()
     marks = copies.select("doc_id", "row_key", F.lit(True).alias("marks_copy"))
     # Both passes over the blocks read this one shuffle.
     by_block = (

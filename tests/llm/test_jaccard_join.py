@@ -89,4 +89,4 @@ def test_the_trie_prunes_no_similar_pair(sets, percent):
     tokens, everyone = np.concatenate([sorted(s) for s, _ in sets]), np.arange(len(sets))
     found = {(i, j) for i, probes in similar_sets(lengths, tokens, sizes, everyone, everyone, percent) for j in probes}
     overlaps = {(i, j): len(sets[i][0] & sets[j][0]) for i in everyone for j in everyone}
-    assert found == {(i, j) for (i, j), both in overlaps.items() if 100 * both >= percent * (sizes[i] + sizes[j] - both)}
+    assert found == {(i, j) for (i, j), n in overlaps.items() if 100 * n >= percent * (sizes[i] + sizes[j] - n)}

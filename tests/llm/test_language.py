@@ -43,7 +43,7 @@ def test_scores_are_the_out_of_place_distances_of_whole_texts(spark, profiles):
     found = by_id(identify_languages(documents(spark, enumerate(texts)), profiles))
     for number, text in enumerate(texts):
         fits = {lang: similarity(text, example) for lang, example in TRAINING.items()}
-        assert (found[number].lang_pred, found[number].score) == (max(fits, key=fits.get), pytest.approx(max(fits.values())))
+        assert found[number][-2:] == (max(fits, key=fits.get), pytest.approx(max(fits.values())))
     assert [found[number].lang_pred for number in (0, 1, 2, 6)] == ["en", "de", "ru", "de"]
 
 

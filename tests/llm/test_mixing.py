@@ -53,9 +53,8 @@ def test_a_hot_source_is_spread_and_draws_meet_the_targets_whatever_the_partitio
 
 
 def test_the_sample_is_mixed_to_one_and_a_half_times_its_words_without_python(spark, sample_dir):
-    results = []
-    assert not re.search("Python|Pandas|Arrow", all_plans(lambda: results.append(source_mix(spark, sample_dir)) or results[0]))
-    found, docs = by_id(results[0]), sample_rows(sample_dir, "documents")
+    assert not re.search("Python|Pandas|Arrow", all_plans(lambda: source_mix(spark, sample_dir)))
+    found, docs = by_id(source_mix(spark, sample_dir)), sample_rows(sample_dir, "documents")
     assert {number: row.size for number, row in found.items()} == {d["doc_id"]: len(d["text"].split()) for d in docs}
     targets = {doc["source"]: found[doc["doc_id"]].target for doc in docs}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in found.values()))

@@ -11,7 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyweir.llm.packing import assemble_sequences, pack_documents, pack_pieces, tokenizer_file
+from tallyweir.llm.packing import (
+    SEQUENCES_PER_LANE,
+    assemble_sequences,
+    cut_pieces,
+    pack_documents,
+    pack_pieces,
+    tokenizer_file,
+)
 from tallyweir.llm.queries import TOKENIZER, packed_sequences
 from tallyweir.llm.token_ids import TextEncoder
 from tests.llm.support import by_id, documents, sample_rows, with_clashes
@@ -67,6 +74,12 @@ def test_a_sequence_of_class_k_holds_k_pieces_however_the_input_is_partitioned(s
     assert placed == packed(5)
 
 
+def test_a_much_repeated_row_is_spread_over_the_lanes(spark):
+    pieces = cut_pieces(documents(spark, [(1, "again")] * 4000).coalesce(1), tokenizer_file(TOKENIZER), END)
+    lanes = Counter(piece.sequence_id // SEQUENCES_PER_LANE for piece in pack_pieces(pieces, lanes=8).collect())
+    assert max(lanes.values()) < 600
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(TOKENIZER), END).collect() == []
 

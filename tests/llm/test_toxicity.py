@@ -47,7 +47,7 @@ def unlabelled_model(spark):
 
 
 def test_misspelt_abuse_is_caught_and_quotation_is_not(spark, unlabelled_model):
-    abusive = ["You idiot!", "you are an id1ot", "st*pid MORRON", "u imbecyl", 'He said "hi" to me and Al. Stupid idiot!']
+    abusive = ["You idiot!", "you are an id1ot", "st*pid MORRON", "u imbecyl", 'A "friend"? Stupid idiot! A "pal"?']
     harmless = [
         'She wrote "you are an idiot" on the board.',
         "The word «moron» was once a medical term.",
