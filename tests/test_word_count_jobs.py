@@ -1,5 +1,6 @@
 """The three word counts, which differ in what they remember."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -93,7 +94,7 @@ def test_records_that_come_again_in_other_batches_count_once_in_the_totals(spark
         patch.setattr(store, "add", lose_commit)
         run(source)
     assert as_dict(totals.read(words.GROUP_WORDS), "word", "word_count") == FIRST
-    run(*source.offset_windows(1))
+    run(*replace(source, batch_bytes=None).offset_windows(1))
     assert as_dict(totals.read(words.GROUP_WORDS), "word", "word_count") == {"a": 3, "b": 1, "c": 1}
 
 
