@@ -119,22 +119,27 @@ def cover_times(commits: DataFrame) -> DataFrame:
 
 
 def commit_latency(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per group and topic, how long records waited for the first commit that passed them."""
-    waits = records_in_ranges(records.select(*RECORD, "append_time"), cover_times(commits)).select(
+    """Per group and topic, how long records waited for the first commit that passed them.
+
+    There is a wait for every record and group, so the waits are summed up in the tasks that work them out. Only
+    their histogram is written.
+    """
+    covers = materialize(cover_times(commits), "cover-times")
+    waits = records_in_ranges(records.select(*RECORD, "append_time"), covers).select(
         *READER, micros_between("append_time", "cover_time").alias("wait")
     )
-    waits = materialize(waits.groupBy(*READER, "wait").agg(F.count("*").alias("weight")), "commit-waits")
-    summary = waits.groupBy(*READER).agg(
-        F.sum("weight").alias("covered"),
-        F.expr("sum(double(wait) * weight) / sum(weight)").alias("mean_wait"),
-        F.max("wait").alias("max_wait"),
+    histogram = materialize(coarse_histogram(waits, READER, "wait"), "commit-waits")
+    summary = histogram.groupBy(*READER).agg(
+        F.sum("count").alias("covered"),
+        (F.sum("total") / F.sum("count")).alias("mean_wait"),
+        F.max("highest").alias("max_wait"),
     )
     covered = F.coalesce("covered", F.lit(0))
     return (
         topic_readers(commits)
         .join(count_records(records, ["topic"], "records"), "topic")
         .join(summary, READER, "left")
-        .join(exact_percentile(waits, READER, "wait", 95, "weight"), READER, "left")
+        .join(exact_percentile(waits, READER, "wait", 95, histogram), READER, "left")
         .select(
             *READER,
             covered.alias("covered_records"),

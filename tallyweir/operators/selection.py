@@ -17,20 +17,27 @@ def _holding_rank(histogram: DataFrame, keys: Sequence[str], order: str) -> Data
     return histogram.withColumn("rank", F.col("rank") - below).where(F.col("rank").between(1, F.col("count")))
 
 
-def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int, weight: str = "1") -> DataFrame:
+def _binned(rows: DataFrame, value: str) -> DataFrame:
+    return rows.withColumn("bin", F.shiftright(value, BIN_BITS))
+
+
+def coarse_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and ``bin`` of a whole-number column, the ``count``, ``total`` and ``highest`` of its values."""
+    figures = F.count("*").alias("count"), F.expr(f"sum(double({value})) AS total"), F.max(value).alias("highest")
+    return _binned(rows, value).groupBy(*keys, "bin").agg(*figures)
+
+
+def exact_percentile(
+    rows: DataFrame, keys: Sequence[str], value: str, percent: int, histogram: DataFrame | None = None
+) -> DataFrame:
     """Per group, the k-th smallest of a whole-number column, k being the ceiling of ``percent`` of its size.
 
-    A coarse histogram finds the bin that holds the rank, and a second pass counts the values of that bin
-    alone. Only histograms are shuffled and sorted. A row counts ``weight`` times.
+    The :func:`coarse_histogram`, which a caller that has it may pass, finds the bin that holds the rank. A second
+    pass counts the values of that bin alone. Only histograms are shuffled and sorted.
     """
-    binned = rows.withColumn("bin", F.shiftright(value, BIN_BITS))
-    count = F.expr(f"sum({weight}) AS count")
+    coarse = coarse_histogram(rows, keys, value) if histogram is None else histogram
     size = F.sum("count").over(Window.partitionBy(*keys))
-    coarse = (
-        binned.groupBy(*keys, "bin")
-        .agg(count)
-        .withColumn("rank", F.call_function("div", size * percent + 99, F.lit(100)))
-    )
-    target = materialize(_holding_rank(coarse, keys, "bin").drop("count"), "percentile-bins")
-    fine = lookup(binned, target, [*keys, "bin"], spread_by=value).groupBy(*keys, "rank", value).agg(count)
+    ranked = coarse.withColumn("rank", F.call_function("div", size * percent + 99, F.lit(100)))
+    target = materialize(_holding_rank(ranked, keys, "bin").select(*keys, "bin", "rank"), "percentile-bins")
+    fine = lookup(_binned(rows, value), target, [*keys, "bin"], spread_by=value).groupBy(*keys, "rank", value).count()
     return _holding_rank(fine, keys, value).select(*keys, value)
