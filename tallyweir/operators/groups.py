@@ -7,7 +7,7 @@ from tallyweir.functions.clock import HOUR, MICROSECOND, micros_between, tick_st
 from tallyweir.functions.text import byte_length
 from tallyweir.operators.ranges import count_in_ranges, records_in_ranges
 from tallyweir.operators.records import count_records, distinct_records, offset_bitmaps
-from tallyweir.operators.selection import exact_percentile
+from tallyweir.operators.selection import coarse_histogram, exact_percentile
 from tallyweir.operators.sizing import lookup
 from tallyweir.operators.windows import MICROSECOND_BUCKET_BITS, with_preceding
 from tallyweir.schemas import HIGHEST_OFFSET, LOWEST_OFFSET, PARTITION, RECORD
