@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import offsets, places
@@ -119,17 +119,13 @@ def recall_by_probes(index: PartitionIndex, queries: DataFrame, count: int, audi
     return np.bincount(needed, minlength=len(index.sizes)).cumsum() / len(truth)
 
 
-def _blocks(sizes: np.ndarray) -> Column:
-    """Into how many blocks a row's partition is cut, if the partitions have these sizes."""
-    return F.lit(np.ceil(sizes / TILE_ROWS).astype(np.int32))[F.col("partition")]
-
-
-def _tiled(rows: DataFrame, own: str, own_sizes: np.ndarray, other: str, other_sizes: np.ndarray) -> DataFrame:
-    """Put each row into one block of its ``own`` side, and repeat it for every block of the ``other``."""
+def _tiled(rows: DataFrame, own: str, own_blocks: np.ndarray, other: str, other_blocks: np.ndarray) -> DataFrame:
+    """Put each row into one of its partition's blocks on its ``own`` side, and repeat it for each on the ``other``."""
+    ours, theirs = (F.lit(blocks.astype(np.int32))[F.col("partition")] for blocks in (own_blocks, other_blocks))
     return (
-        rows.where(_blocks(other_sizes) > 0)
-        .withColumn(own, F.pmod(F.hash("vec_id"), _blocks(own_sizes)))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), _blocks(other_sizes) - 1)))
+        rows.where(theirs > 0)
+        .withColumn(own, F.pmod(F.hash("vec_id"), ours))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), theirs - 1)))
     )
 
 
@@ -148,9 +144,11 @@ def search(index: PartitionIndex, queries: DataFrame, count: int, probes: int) -
 
     asked = _once(_usable(queries, len(router.weights))).withColumn("partition", likely_partitions("embedding"))
     routed = materialize(asked, "routed-queries").withColumn("partition", F.explode("partition"))
-    demand = _partition_sizes(routed, len(sizes))
-    query_tiles = _tiled(routed, "query_block", demand, "row_block", sizes).groupBy(*TILE)
-    row_tiles = _tiled(index.rows, "row_block", sizes, "query_block", demand).groupBy(*TILE)
+    query_blocks = np.ceil(_partition_sizes(routed, len(sizes)) / TILE_ROWS)
+    # No classifier can part copies, so their partition is cut down to about the size of the others.
+    row_blocks = np.ceil(sizes / min(TILE_ROWS, 2 * sizes.mean() + count))
+    query_tiles = _tiled(routed, "query_block", query_blocks, "row_block", row_blocks).groupBy(*TILE)
+    row_tiles = _tiled(index.rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(*TILE)
     candidates = query_tiles.cogroup(row_tiles).applyInArrow(
         lambda some, rows: _nearest_in_tile(some, rows, count), CANDIDATES
     )
