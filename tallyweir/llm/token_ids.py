@@ -50,13 +50,20 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word as bytes. Letters and the punctuation after them are looked up apart."""
         trimmed = pc.ascii_rtrim(words, string.punctuation)
-        is_plain = pc.utf8_is_alpha(trimmed)
+        is_plain = pc.and_(pc.utf8_is_alpha(trimmed), self._stands_apart(pc.utf8_slice_codeunits(trimmed, -1)))
         letters = pc.if_else(is_plain, pc.ascii_lower(trimmed), "")
         reversed_tail = pc.extract_regex(pc.utf8_reverse(words), r"^(?P<tail>[[:punct:]]*)").field("tail")
         rests = pc.if_else(is_plain, pc.utf8_reverse(reversed_tail), words)
         halves = self._recall(letters, self._in_a_row), self._recall(rests, self._each)
         return pc.binary_join_element_wise(*halves, pa.scalar(b"", pa.large_binary()))
 
+    def _stands_apart(self, letters: pa.Array) -> pa.Array:
+        """Whether punctuation after each letter begins a new word. It doesn't where normalising leaves an accent."""
+        coded = letters.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        joined, spaced = (self._each([f"{letter}{gap}." for letter in distinct]) for gap in ("", " "))
+        return pc.equal(pa.array(joined, pa.binary()), pa.array(spaced, pa.binary())).take(coded.indices)
+
     def _recall(self, words: pa.Array, encode_new) -> pa.Array:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()

@@ -74,7 +74,7 @@ def test_an_empty_table_has_no_groups(spark):
     assert duplicate_groups(documents(spark, [])).collect() == []
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.text("aAb É\n\x1c", max_size=30), max_size=6))
 def test_hashed_sets_overlap_as_the_shingles_do(some):
     owner, hashes = shingle_sets(pa.array(some, pa.string()), 5)
@@ -82,7 +82,7 @@ def test_hashed_sets_overlap_as_the_shingles_do(some):
         assert np.isin(hashes[owner == i], hashes[owner == j]).sum() == len(shingles(some[i]) & shingles(some[j]))
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 2)), min_size=1), st.integers(1, 100))
 def test_the_trie_prunes_no_similar_pair(sets, percent):
     lengths, sizes = np.array([len(s) for s, _ in sets]), np.array([len(s) + unique for s, unique in sets])

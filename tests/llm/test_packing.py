@@ -7,7 +7,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -39,8 +39,9 @@ def encoders(request):
     return TextEncoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
 
 
-@settings(deadline=None, max_examples=200)
+@settings(deadline=None, derandomize=True, max_examples=200)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=5))
+@example(texts=["aİ. \u0958! \ufb2a?"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoders, texts):
     counts, ids = encoders[0].encode(pa.array(texts, pa.string()))
     expected = [encoders[1].encode(text, add_special_tokens=False).ids for text in texts]

@@ -24,7 +24,7 @@ def edit_distance(one: str, other: str) -> int:
     return min(replaced, edit_distance(one[1:], other) + 1, edit_distance(one, other[1:]) + 1)
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(
     st.lists(st.builds(Entry, st.text("abc", min_size=1, max_size=6), st.integers(0, 2), st.just(False)), max_size=8),
     st.lists(st.text("abcd", max_size=7), max_size=20),
