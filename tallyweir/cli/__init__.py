@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from tallyweir.cli.arguments import build_parser
 from tallyweir.streaming.exactly_once import PositionsLost
+from tallyweir.workspace import temporary_tables
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -12,6 +13,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     options = build_parser().parse_args(argv)
     try:
-        options.command(options)
+        with temporary_tables():
+            options.command(options)
     except PositionsLost as failure:
         raise SystemExit(f"tallyweir: {failure}") from failure

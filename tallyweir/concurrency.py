@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,9 +12,9 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run ``actions`` concurrently, wait for all of them, and then raise the first one's error, if any.
 
     A small batch spends most of its time waiting for the scheduler, so this shortens it. The threads inherit
-    the caller's job group, so stopping a stream cancels their jobs too.
+    the caller's context and job group, so stopping a stream cancels their jobs too.
     """
     with ThreadPoolExecutor() as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        outcomes = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     for outcome in outcomes:
         outcome.result()

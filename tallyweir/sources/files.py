@@ -12,7 +12,7 @@ from tallyweir.operators.offsets import offset_ranges, resume_from_offsets, unre
 from tallyweir.operators.records import in_topics
 from tallyweir.operators.slices import with_slice
 from tallyweir.sources.base import DEFAULT_WINDOWS, RecordSource, Topics, check_start
-from tallyweir.workspace import materialize, work_folder
+from tallyweir.workspace import materialize, temporary_folder
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
 # Spark would otherwise skip any file that is a week older than the newest one.
@@ -83,7 +83,7 @@ class FileSource(RecordSource):
         """
         records = in_topics(self._stored(), topics)
         unread = records if positions is None else unread_records(records, positions)
-        folder = work_folder(self.spark, "slices")
+        folder = temporary_folder(self.spark, "slices")
         sliced = with_slice(unread, self.batch_bytes, count)
         sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
         slices = FileSystem(self.spark, folder).matching(f"{folder}/slice=*")

@@ -6,7 +6,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.workspace import cached, work_folder
+from tallyweir.workspace import cached, temporary_folder, temporary_tables
 
 Sink = Callable[[DataFrame], None]
 
@@ -24,17 +24,18 @@ def run_per_batch(
 
     With ``drain``, the query works through what is there now without waiting, and then ends. Without a
     ``checkpoint`` folder it remembers nothing for later runs. ``cache`` keeps each batch in Spark's cache
-    while it is handled. There is no watermark, so no record is ever dropped for being late.
+    while it is handled. There is no watermark, so no record is ever dropped for being late. The intermediate
+    tables of a batch are removed when ``handle`` returns.
     """
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch) if cache else nullcontext():
+        with temporary_tables(), cached(batch) if cache else nullcontext():
             handle(batch, number)
 
     trigger = {"availableNow": True} if drain else {"processingTime": f"{interval:f} seconds"}
     return (
         stream.writeStream.foreachBatch(handle_batch)
-        .option("checkpointLocation", checkpoint or work_folder(stream.sparkSession, "stream"))
+        .option("checkpointLocation", checkpoint or temporary_folder(stream.sparkSession, "stream"))
         .trigger(**trigger)
         .start()
     )

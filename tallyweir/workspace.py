@@ -4,11 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that the innermost ``temporary_tables`` block has made so far.
+_TEMPORARY: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all machines share. Only a single-machine session may leave it unset."""
@@ -27,12 +33,37 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tallyweir/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Return an unused path in the shared folder, which lasts as long as the enclosing ``temporary_tables`` block."""
+    folder = work_folder(spark, label)
+    if (made := _TEMPORARY.get()) is not None:
+        made.append((spark, folder))
+    return folder
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, the intermediate tables that operators wrote within it.
+
+    Results are read from those tables lazily, so write or fetch them inside the block. Stores and outputs stay.
+    A block that fails removes nothing, since a stream that it started may still be reading.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+    for spark, folder in made:
+        FileSystem(spark, folder).remove(folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage, fixes the content, and gives Spark the true size to plan joins with.
     """
-    return write_and_read(rows, work_folder(rows.sparkSession, label))
+    return write_and_read(rows, temporary_folder(rows.sparkSession, label))
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
