@@ -19,10 +19,11 @@ from tallyweir.streaming.at_least_once import run_at_least_once
 from tallyweir.streaming.exactly_once import run_exactly_once
 from tallyweir.streaming.runner import Sink
 from tallyweir.streaming.views import RunningView, StreamView
-from tallyweir.workspace import cached
 
 ADD_COUNTS = Combine(word_count="sum")
 COUNTS = "word string, word_count bigint"
+# The state of Spark's frequent-items aggregates.
+SKETCH = "struct<sketch: binary, maxItemsTracked: int, itemDataType: string, itemDataTypeDDL: string>"
 
 BATCH_WORDS = Table("batch_words", f"batch_time timestamp_ntz, {COUNTS}", ADD_COUNTS)
 EXPORTED_WORDS = Table(
@@ -34,8 +35,7 @@ EXPORTED_BATCHES = Table(
 GROUP_WORDS = Table("group_words", COUNTS, ADD_COUNTS)
 WORD_TOTALS = Table("word_totals", f"topic string, {COUNTS}", ADD_COUNTS)
 HOURLY_WORDS = Table("hourly_words", f"topic string, hour_start timestamp_ntz, {COUNTS}", ADD_COUNTS)
-WORD_SUMMARY = Table("word_summary", f"topic string, {COUNTS}")
-TOPIC_SIZES = Table("topic_sizes", "topic string, total_words bigint", Combine(total_words="sum"))
+WORD_SUMMARY = Table("word_summary", f"topic string, total_words bigint, sketch {SKETCH}")
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ class TopWords(StreamView):
 
 @dataclass(frozen=True)
 class FrequentWords(StreamView):
-    """The words that make up one in ``one_in`` of a topic's, tracked with ``2 * one_in`` counters each."""
+    """The words that make up one in ``one_in`` of a topic's, tracked in one sketch of fixed size per topic."""
 
     one_in: int = 1000
 
@@ -118,21 +118,11 @@ class FrequentWords(StreamView):
     columns = ("payload",)
 
     def fold(self, records: DataFrame, transaction: Transaction) -> None:
-        new = words.non_empty(words.record_tokens(records, ["topic"])).withColumn("is_new", F.lit(True))
-        combined = (
-            new.unionByName(transaction.read(WORD_SUMMARY), allowMissingColumns=True)
-            .groupBy("topic", "word")
-            .agg(
-                F.sum(F.coalesce("word_count", F.lit(1))).alias("word_count"),
-                F.count("is_new").alias("total_words"),
-            )
-        )
-        with cached(combined):
-            transaction.add(TOPIC_SIZES, combined)
-            transaction.replace(WORD_SUMMARY, sketches.shrink_counts(combined, 2 * self.one_in))
+        both = transaction.read(WORD_SUMMARY).unionByName(sketches.word_summaries(records, self.one_in))
+        transaction.replace(WORD_SUMMARY, sketches.merge_word_summaries(both, self.one_in))
 
     def report(self, tables: Transaction) -> DataFrame:
-        return sketches.frequent_words(tables.read(WORD_SUMMARY), tables.read(TOPIC_SIZES), self.one_in)
+        return sketches.frequent_words(tables.read(WORD_SUMMARY), self.one_in)
 
 
 def start_word_count(

@@ -1,6 +1,6 @@
 """Estimates from summaries whose size doesn't grow with the data, and which can be merged."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import micros_between, to_seconds
@@ -10,6 +10,8 @@ from tallyweir.operators.words import non_empty, record_tokens
 
 # 2**14 HyperLogLog registers: 16 kB per sketch, for a standard error of 0.8%.
 VOCABULARY_SKETCH_BITS = 14
+# A frequent-items sketch errs by at most about 2.7 / counters of all words. This keeps that to half of what is allowed.
+COUNTERS_PER_FREQUENT_WORD = 11
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 DELAY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
@@ -42,37 +44,30 @@ def vocabulary_sizes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def shrink_counts(counts: DataFrame, counters: int) -> DataFrame:
-    """Reduce each topic's word counts to a Misra-Gries summary of at most ``counters`` words.
+def word_summaries(records: DataFrame, one_in: int) -> DataFrame:
+    """Per topic, the number of non-empty words and a frequent-items sketch of them.
 
-    The count of the first word that doesn't fit is taken off every word. However often summaries are added
-    to new counts and shrunk again, a word loses at most ``1 / (counters + 1)`` of the topic's words in all
-    (Agarwal et al., "Mergeable summaries", PODS 2012). The cut is read from a histogram of the counts, so
-    the vocabulary is never sorted.
+    Each task shuffles one sketch per topic, never its vocabulary. However summaries are split and merged, an
+    estimate exceeds the true count by less than one in ``2 * one_in`` of the topic's words, and is never below it
+    (Anderson et al., "A high-performance algorithm for identifying frequent items in data streams", IMC 2017).
     """
-    at_least = F.sum("count").over(Window.partitionBy("topic").orderBy(F.desc("word_count")))
-    cuts = (
-        counts.groupBy("topic", "word_count")
-        .count()
-        .withColumn("cut", F.when(at_least > counters, F.col("word_count")).otherwise(0))
-        .groupBy("topic")
-        .agg(F.max("cut").alias("cut"))
-    )
-    # One entry per topic, handed to every task in place of a shuffle on so few keys.
-    cut_by_topic = cuts.agg(F.map_from_entries(F.collect_list(F.struct("topic", "cut")))).scalar()
-    shrunk = counts.withColumn("word_count", F.col("word_count") - cut_by_topic[F.col("topic")])
-    return shrunk.where(F.col("word_count") > 0)
+    sketch = F.expr(f"approx_top_k_accumulate(word, {COUNTERS_PER_FREQUENT_WORD * one_in}) AS sketch")
+    return non_empty(record_tokens(records, ["topic"])).groupBy("topic").agg(F.count("*").alias("total_words"), sketch)
 
 
-def frequent_words(summary: DataFrame, sizes: DataFrame, one_in: int) -> DataFrame:
-    """All words that make up one in ``one_in`` of their topic's, and none that is under half as common.
+def merge_word_summaries(summaries: DataFrame, one_in: int) -> DataFrame:
+    """One summary for each topic out of several."""
+    sketch = F.expr(f"approx_top_k_combine(sketch, {COUNTERS_PER_FREQUENT_WORD * one_in}) AS sketch")
+    return summaries.groupBy("topic").agg(F.sum("total_words").alias("total_words"), sketch)
 
-    ``summary`` must have been kept with at least ``2 * one_in`` counters.
-    """
+
+def frequent_words(summaries: DataFrame, one_in: int) -> DataFrame:
+    """All words that make up one in ``one_in`` of their topic's, and none that is under half as common."""
+    leading = f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, estimated_count)"
     return (
-        summary.join(sizes, "topic")
-        .where(F.col("word_count") * (2 * one_in) >= F.col("total_words"))
-        .select("topic", "word", "total_words", F.col("word_count").alias("estimated_count"))
+        summaries.selectExpr("topic", "total_words", leading)
+        .where(F.col("estimated_count") * one_in >= F.col("total_words"))
+        .select("topic", "word", "total_words", "estimated_count")
     )
 
 

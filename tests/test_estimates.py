@@ -2,16 +2,18 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from tallyweir.jobs.words import WORD_SUMMARY, FrequentWords
+from tallyweir.operators import sketches
 from tallyweir.plans.logs.queries import approx_delay_quantiles
 from tallyweir.plans.words.queries import approx_distinct_words, approx_frequent_words
 from tallyweir.sources import FileSource
 from tallyweir.stores import FolderStore
-from tests.support import deliver, record, rows_of, sql_rows
+from tests.support import deliver, physical_plan, record, records, rows_of, sql_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -60,7 +62,21 @@ def test_a_word_that_never_leads_a_batch_survives_restarts_in_a_small_summary(sp
         deliver(tmp_path / "inbox", [record(9 - batch, " ".join(text))] * 2)
         found = FrequentWords(one_in=10).start(source, None, store, drain=True).result()
         assert_frequent_words(rows_of(found), counts, 10)
-        assert store.read(WORD_SUMMARY).count() <= 20
+        assert store.read(WORD_SUMMARY).count() == 1
+
+
+def test_summaries_keep_their_size_and_bounds_under_a_vocabulary_far_beyond_their_counters(spark):
+    rng, counts, summary = random.Random(6), Counter(), None
+    for batch in range(3):
+        text = [f"near{times}" for times in range(400, 1101, 100) for _ in range(times)] + [f"fad{batch}"] * 2000
+        text += [f"rare{batch}-{number}" for number in range(20_000 - len(text))]
+        rng.shuffle(text)
+        counts.update(("logs", word) for word in text)
+        new = sketches.word_summaries(records(spark, [record(at, " ".join(text[at::50])) for at in range(50)]), 20)
+        assert not re.search(r"Exchange hashpartitioning\([^)]*word", physical_plan(new))
+        summary = sketches.merge_word_summaries(new if summary is None else summary.unionByName(new), 20)
+        assert len(summary.first().sketch.sketch) < 10_000
+        assert_frequent_words(rows_of(sketches.frequent_words(summary, 20)), counts, 20)
 
 
 def test_delay_quantiles_are_within_two_thousandths_in_rank(spark, data_dir):
