@@ -19,12 +19,13 @@ from pyspark.sql.types import LongType, StructType
 from tallyweir.llm.arrays import bounded_slices, offsets, owners, places, run_starts
 from tallyweir.llm.frames import readable
 from tallyweir.llm.token_ids import ID_TYPE, TextEncoder
+from tallyweir.workspace import materialize
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, repeat bigint"
 SLICE_BYTES = 2**22
-LANE_BYTES = 2**21
-# What a document weighs in a lane beyond its text, so that lanes of tiny documents are bounded too.
-DOCUMENT_BYTES = 64
+LANE_TOKENS = 2**19
+# What a piece weighs in a lane beyond its tokens, so that lanes of tiny pieces are bounded too.
+PIECE_TOKENS = 16
 SEQUENCES_PER_LANE = 2**32
 
 
@@ -132,19 +133,21 @@ def _pack_lane(lane: pa.Table, capacity: int) -> pa.Table:
     )
 
 
-def count_lanes(docs: DataFrame) -> int:
-    """The number of lanes that gives each about ``LANE_BYTES`` of the documents' text."""
-    weight = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)).first()[0]
-    return max(1, (weight or 0) // LANE_BYTES)
+def _count_lanes(pieces: DataFrame) -> int:
+    """The number of lanes that gives each about ``LANE_TOKENS``."""
+    weight = pieces.agg(F.sum(F.col("length") + PIECE_TOKENS)).first()[0]
+    return max(1, (weight or 0) // LANE_TOKENS)
 
 
-def pack_pieces(pieces: DataFrame, lanes: int, capacity: int = 2048) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, lanes: int | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows whose ``length`` is from 1 to ``capacity``; others are an error.
 
-    A hash of the whole row picks its lane and settles ties, so the result doesn't depend on partitions or retries.
-    A sequence's pieces adjoin from offset 0. Columns with the two names are replaced; all others stay.
+    A hash of the whole row picks its lane and settles ties. The pieces are first written to the shared folder, so a
+    task that is run again deals out the very same rows, and tokenizes nothing. Unless ``lanes`` is given, it grows
+    with the tokens. A sequence's pieces adjoin from offset 0. Columns with the two names are replaced; all others stay.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    lanes = lanes or _count_lanes(pieces)
     dealt = pieces.select(F.struct("*").alias("piece"), "length", F.xxhash64("*").alias("tie"))
     schema = StructType([dealt.schema["piece"]]).add("sequence_id", LongType()).add("offset", LongType())
     by_lane = dealt.withColumn("lane", F.pmod("tie", F.lit(lanes))).groupBy("lane")
@@ -158,7 +161,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     Every id lies in exactly one piece, however long the text. A null or empty text is ``end_id`` alone. Every row
     is packed, also a repeated one or one with a null id. Other columns are ignored; no rows give no pieces.
     """
-    return pack_pieces(cut_pieces(docs, tokenizer, end_id, capacity, slack), count_lanes(docs), capacity)
+    return pack_pieces(cut_pieces(docs, tokenizer, end_id, capacity, slack), capacity)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

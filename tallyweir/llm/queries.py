@@ -10,7 +10,7 @@ from tallyweir.llm.license_templates import FAMILY_NAMES
 from tallyweir.llm.licenses import scan_licenses
 from tallyweir.llm.mixing import plan_mix
 from tallyweir.llm.neighbours import nearest_neighbours
-from tallyweir.llm.packing import count_lanes, cut_pieces, pack_pieces, tokenizer_file
+from tallyweir.llm.packing import cut_pieces, pack_pieces, tokenizer_file
 from tallyweir.llm.pii import BASE_KINDS, find_personal_data
 from tallyweir.llm.toxicity import fit_toxicity, score_toxicity
 from tallyweir.sources.tables import table_path
@@ -107,7 +107,7 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 2,048 tokens. Only a CRC-32 of its ids is shuffled."""
     pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
     digested = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return pack_pieces(digested, count_lanes(docs)).drop("repeat")
+    return pack_pieces(digested).drop("repeat")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,16 @@ def test_a_much_repeated_row_is_spread_over_the_lanes(spark):
     assert max(lanes.values()) < 600
 
 
+def test_packing_again_gives_the_same_layout_without_reading_the_documents(spark, tmp_path):
+    rows = [(number % 3, "word " * number) for number in range(50)]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    packed = pack_documents(spark.read.parquet(str(tmp_path / "docs")), tokenizer_file(TOKENIZER), END, capacity=64)
+    layout = sorted(packed.collect())
+    for path in tmp_path.glob("docs/*.parquet"):
+        path.write_text("Made up for the test: reading this file would fail.")
+    assert sorted(packed.where("length > 0").collect()) == layout
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(TOKENIZER), END).collect() == []
 
