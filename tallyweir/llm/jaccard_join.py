@@ -25,28 +25,29 @@ from tallyweir.workspace import materialize
 PART_TOKENS = 2**17
 SET_TOKENS = 256
 TILE = ["anchor", "part", "probe_part"]
+EDGES = "anchor bigint, set_id bigint, other_set bigint, left bigint, right bigint"
 
 
 def _shard_members(sets: DataFrame, percent: int) -> DataFrame:
-    """Rows of ``anchor, doc_id, weight`` such that any two similar sets have an anchor in common."""
+    """Rows of ``anchor, set_id, weight`` such that any two similar sets have an anchor in common."""
     shared, size = F.size("tokens"), F.col("size")
     prefix = F.slice("tokens", 1, (shared - F.ceil(size * percent / 100) + 1).cast("int"))
     postings = sets.select("*", F.posexplode(prefix).alias("place", "token")).select(
-        "token", "doc_id", "size", "commonness", (shared + SET_TOKENS).alias("weight"),
+        "token", "set_id", "size", "commonness", (shared + SET_TOKENS).alias("weight"),
         (shared - F.col("place")).cast("bigint").alias("remaining"),
     )
     # The smaller set of a pair needs a larger share of its tokens, so the first common one comes earlier in it.
     can_be_smaller = (100 + percent) * F.col("remaining") >= 2 * percent * size
     tokens = postings.groupBy("token").agg(
-        F.max_by("doc_id", F.when(can_be_smaller, F.struct("commonness", "doc_id"))).alias("anchor"),
+        F.max_by("set_id", F.when(can_be_smaller, F.struct("commonness", "set_id"))).alias("anchor"),
         F.min(F.when(can_be_smaller, size)).alias("smallest"),
         F.count("*").alias("sets"),
     )
     useful = materialize(tokens.where("sets > 1 AND anchor IS NOT NULL").drop("sets"), "prefix-tokens")
     return (
-        lookup_large(postings.drop("commonness"), useful, ["token"], spread_by=["doc_id"])
+        lookup_large(postings.drop("commonness"), useful, ["token"], spread_by=["set_id"])
         .where((100 + percent) * F.col("remaining") >= percent * (size + F.col("smallest")))
-        .select("anchor", "doc_id", "weight")
+        .select("anchor", "set_id", "weight")
         .distinct()
     )
 
@@ -58,7 +59,7 @@ def _parts(members: DataFrame, name: str) -> DataFrame:
 
 
 def _own(parts: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(parts))
+    return F.pmod(F.xxhash64("set_id"), F.col(parts))
 
 
 def _every(parts: str) -> Column:
@@ -68,25 +69,25 @@ def _every(parts: str) -> Column:
 def _shards(sets: DataFrame, percent: int) -> DataFrame:
     """The shards' members, each with the number of ``parts`` of its shard."""
     members = materialize(_shard_members(sets, percent), "shard-members")
-    return materialize(lookup_large(members, _parts(members, "parts"), ["anchor"], spread_by=["doc_id"]), "shards")
+    return materialize(lookup_large(members, _parts(members, "parts"), ["anchor"], spread_by=["set_id"]), "shards")
 
 
 def _own_tiles(shards: DataFrame) -> DataFrame:
     """Tiles that join each part of a shard with itself and with the anchor."""
-    parts = F.when(F.col("doc_id") == F.col("anchor"), _every("parts")).otherwise(F.array(_own("parts")))
+    parts = F.when(F.col("set_id") == F.col("anchor"), _every("parts")).otherwise(F.array(_own("parts")))
     placed = shards.withColumn("part", F.explode(parts))
-    return placed.selectExpr("anchor", "part", "0L AS probe_part", "doc_id", "true AS stored", "true AS probing")
+    return placed.selectExpr("anchor", "part", "0L AS probe_part", "set_id", "true AS stored", "true AS probing")
 
 
 def _probing_tiles(shards: DataFrame, probes: DataFrame) -> DataFrame:
     """Tiles that join ``probes``, which are some of the shards' rows, with every part of their shards."""
     probe_parts = _parts(probes, "probe_parts")
-    stored = lookup_large(shards, probe_parts, ["anchor"], spread_by=["doc_id"])
+    stored = lookup_large(shards, probe_parts, ["anchor"], spread_by=["set_id"])
     stored = stored.withColumn("part", _own("parts")).withColumn("probe_part", F.explode(_every("probe_parts")))
-    probing = lookup_large(probes, probe_parts, ["anchor"], spread_by=["doc_id"])
+    probing = lookup_large(probes, probe_parts, ["anchor"], spread_by=["set_id"])
     probing = probing.withColumn("part", F.explode(_every("parts"))).withColumn("probe_part", _own("probe_parts"))
-    return stored.selectExpr(*TILE, "doc_id", "true AS stored", "false AS probing").union(
-        probing.selectExpr(*TILE, "doc_id", "false AS stored", "true AS probing")
+    return stored.selectExpr(*TILE, "set_id", "true AS stored", "false AS probing").union(
+        probing.selectExpr(*TILE, "set_id", "false AS stored", "true AS probing")
     )
 
 
@@ -103,22 +104,23 @@ def _tile_links(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _join_tiles(tiles: DataFrame, sets: DataFrame, percent: int, as_stars: bool) -> DataFrame:
-    """The edges ``anchor, left, right`` of each tile.
+    """The edges of each tile: from ``set_id`` to ``other_set``, which belong to the documents ``left`` and ``right``.
 
     As stars, there is only one edge from each connected set to a root, which is the anchor where it can be reached.
     """
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        ids, anchor = tile["doc_id"].to_numpy(), tile["anchor"][0].as_py()
-        order = np.lexsort((ids, ids != anchor))
-        left, right = _tile_links(tile.take(order), percent)
+        ids, anchor = tile["set_id"].to_numpy(), tile["anchor"][0].as_py()
+        tile = tile.take(np.lexsort((ids, ids != anchor)))
+        left, right = _tile_links(tile, percent)
         if as_stars:
-            left, right = np.arange(len(ids)), local_roots(len(ids), left, right)
-        edges = pa.table({"anchor": np.full(len(left), anchor), "left": ids[order][left], "right": ids[order][right]})
+            left, right = np.arange(len(tile)), local_roots(len(tile), left, right)
+        ends = [tile[name].take(end) for name in ("set_id", "doc_id") for end in (left, right)]
+        edges = pa.table([tile["anchor"].take(left), *ends], ["anchor", "set_id", "other_set", "left", "right"])
         return edges.filter(left != right)
 
-    filled = tiles.join(sets.select("doc_id", "size", "tokens"), "doc_id")
-    return filled.groupBy(*TILE).applyInArrow(join_tile, "anchor bigint, left bigint, right bigint")
+    filled = tiles.join(sets.select("set_id", "doc_id", "size", "tokens"), "set_id")
+    return filled.groupBy(*TILE).applyInArrow(join_tile, EDGES)
 
 
 def _linkable_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -155,8 +157,8 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     everything, sets, copies = _linkable_sets(docs, width, percent)
     shards = _shards(sets, percent)
     near = materialize(_join_tiles(_own_tiles(shards), sets, percent, as_stars=True), "near-edges")
-    settled = near.where(F.col("right") == F.col("anchor")).select("anchor", F.col("left").alias("doc_id"))
-    unsettled = shards.where("parts > 1 AND doc_id != anchor").join(settled, ["anchor", "doc_id"], "left_anti")
+    settled = near.where("other_set = anchor").select("anchor", "set_id")
+    unsettled = shards.where("parts > 1 AND set_id != anchor").join(settled, ["anchor", "set_id"], "left_anti")
     far = _join_tiles(_probing_tiles(shards, materialize(unsettled, "unsettled")), sets, percent, as_stars=True)
     edges = near.union(far).select("left", "right").union(copies.select("doc_id", "original"))
     return with_component_id(everything.groupBy("doc_id").agg(F.max("size").alias("n_shingles")), "doc_id", edges)
@@ -170,6 +172,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     groups = duplicate_groups(docs, width, percent)
     dropped = materialize(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
     has_id = F.col("doc_id").isNotNull()
-    kept = docs.where(has_id).join(dropped, "doc_id", "left_anti")
-    once = kept.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
-    return docs.where(~has_id).unionByName(once)
+    # Reducing an id's rows first keeps a hot id out of the join, which then needs no shuffle of its own.
+    once = docs.where(has_id).groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row"))
+    return docs.where(~has_id).unionByName(once.join(dropped, "doc_id", "left_anti").select("row.*"))

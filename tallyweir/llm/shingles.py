@@ -29,6 +29,8 @@ HASH_BITS = 57
 KEY_BITS = 32
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Among billions of rows some hashes collide, so a row is known by its id as well.
+ROW = ["doc_id", "row_key"]
 MESSAGES = "block bigint, bucket bigint, keys binary, counts binary"
 MESSAGE_SCHEMA = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
 SETS = "doc_id bigint, size bigint, tokens array<bigint>, commonness double"
@@ -79,7 +81,8 @@ def _packed(items: np.ndarray, starts: np.ndarray) -> Iterator[bytes]:
 def _read_block(block: pa.Table, width: int) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """A block's documents, their set sizes, and the owner and hash of each shingle of those that aren't copies."""
     docs = block.filter(pc.invert(block["marks_copy"]))
-    is_copy = pc.is_in(docs["row_key"], block["row_key"].filter(block["marks_copy"]).combine_chunks()).to_numpy()
+    marks = block.select(ROW).filter(block["marks_copy"])
+    is_copy = pc.and_(*(pc.is_in(docs[name], marks[name].combine_chunks()) for name in ROW)).to_numpy()
     owner, hashes = shingle_sets(docs["text"].combine_chunks(), width)
     is_wanted = ~is_copy[owner]
     return docs, np.bincount(owner, minlength=len(docs)), owner[is_wanted], hashes[is_wanted]
@@ -133,26 +136,26 @@ def ordered_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
     """Shingle every whole ``text`` that has a ``doc_id``, and return the tables ``(sets, copies)``.
 
     ``copies`` leads from each ``doc_id`` to the ``original``, the smallest id with the very same text, if that is
-    another. ``sets`` has every row's set ``size``. Shingles that no other text has can't be part of an overlap, so
-    ``tokens`` holds only the others, in rising order. It is empty for copies, and where fewer than ``percent`` of
-    the shingles are shared. ``commonness`` is the mean logarithm of the shingles' frequencies.
+    another. ``sets`` has a unique ``set_id`` and the set ``size`` for every distinct row. Shingles that no other text
+    has can't be part of an overlap, so ``tokens`` holds only the others, in rising order. It is empty for copies, and
+    where fewer than ``percent`` of the shingles are shared. ``commonness`` is the mean logarithm of their frequencies.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
     digest = F.when(F.col("text").rlike(r"\S"), F.unhex(F.sha2("text", 256))).alias("digest")
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
     weight = (F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES).alias("weight")
-    digests = materialize(texts.select("doc_id", digest, row_key, weight), "text-digests")
+    digests = materialize(texts.groupBy("doc_id", digest, row_key, weight).count(), "text-digests")
     worded = digests.where(F.col("digest").isNotNull())
     repeated = worded.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("rows"))
     copies = lookup_large(worded, repeated.where("rows > 1"), ["digest"], spread_by=["doc_id"])
     copies = materialize(copies.where("doc_id != original").select("doc_id", "original", "row_key"), "text-copies")
 
-    total, repeated_rows = digests.agg(F.sum("weight"), F.count("*") - F.count_distinct("row_key")).first()
+    total, repeated_rows = digests.agg(F.sum("weight"), F.count_if(F.col("count") > 1)).first()
     blocks = max(shuffle_partitions(docs), (total or 0) // BLOCK_BYTES)
     if repeated_rows:
         # Rows that are equal even in their id would all fall into one block.
         texts = texts.distinct()
-    marks = copies.select("doc_id", "row_key", F.lit(True).alias("marks_copy"))
+    marks = copies.select(*ROW, F.lit(True).alias("marks_copy"))
     # Both passes over the blocks read this one shuffle.
     by_block = (
         texts.select("doc_id", "text", row_key, F.lit(False).alias("marks_copy"))
@@ -166,4 +169,5 @@ def ordered_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
     sets = by_block.cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, answered: _ordered(block, answered, width, blocks, percent), SETS
     )
-    return materialize_and_release(sets, "shingle-sets"), copies.drop("row_key")
+    numbered = sets.withColumn("set_id", F.monotonically_increasing_id())
+    return materialize_and_release(numbered, "shingle-sets"), copies.drop("row_key")

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tallyweir.llm import jaccard_join
 from tallyweir.llm.jaccard_join import drop_near_duplicates, duplicate_groups, similar_pairs
 from tallyweir.llm.set_trie import similar_sets
-from tallyweir.llm.shingles import shingle_sets
+from tallyweir.llm.shingles import ordered_sets, shingle_sets
 from tests.llm.support import by_id, documents, random_words, smallest_reachable, with_clashes
 
 
@@ -70,6 +70,17 @@ def test_one_row_of_each_group_stays_with_its_columns_and_rows_without_an_id_sta
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 4, 5]
 
 
+def test_a_hot_id_is_reduced_where_its_rows_are_equal_and_spread_where_they_differ(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PART_TOKENS", 6000)
+    base = " ".join(random_words(random.Random(3), 60))
+    docs = documents(spark, [(1, base), *[(2, base)] * 500, *((3, f"{base} x{number}") for number in range(300))])
+    sets, copies = ordered_sets(docs, 5, 80)
+    assert copies.collect() == [(2, 1)]
+    tiles = jaccard_join._own_tiles(jaccard_join._shards(sets.where("commonness > 0"), 80))
+    loads = [tile["count"] for tile in tiles.join(sets, "set_id").groupBy(*jaccard_join.TILE).count().collect()]
+    assert max(loads) < 50 < 300 < sum(loads)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert duplicate_groups(documents(spark, [])).collect() == []
 
