@@ -1,9 +1,9 @@
 """Approximate nearest neighbours through learned partitions.
 
-A router, fitted on a bounded sample, puts every vector into one partition. A query goes to its most probable
-partitions, where candidates are ranked by their exact Euclidean distance. Partitions and their queries are cut into
-tiles of bounded size, so a hot partition is spread over tasks. How many partitions a query must probe depends on the
-data, so it is found by measuring the recall of some queries against brute force.
+Routers, fitted on bounded samples, put every vector into one partition; the more rows there are, the more partitions.
+A query goes to its most probable partitions, where candidates are ranked by their exact Euclidean distance. Partitions
+and their queries are cut into tiles of bounded size, so a hot partition is spread over tasks. How many partitions a
+query must probe depends on the data, so it is found by measuring the recall of some queries against brute force.
 """
 
 from collections.abc import Iterator
@@ -11,12 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import offsets, places
 from tallyweir.llm.frames import hashed_sample
-from tallyweir.llm.partition_router import Router, fit_router
+from tallyweir.llm.partition_router import Router, RouterTree, fit_router
 from tallyweir.llm.vectors import as_matrix, is_usable, squared_distances
 from tallyweir.workspace import materialize
 
@@ -34,7 +34,7 @@ class PartitionIndex(NamedTuple):
     """Every usable vector with its ``partition``, the router that put it there, and the partitions' sizes."""
 
     rows: DataFrame
-    router: Router
+    router: RouterTree
     sizes: np.ndarray
 
 
@@ -54,8 +54,45 @@ def _partition_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
     return np.bincount(counted["partition"].to_numpy(), counted["count"].to_numpy(), partitions).astype(np.int64)
 
 
-def build_index(vectors: DataFrame, partitions: int = 128, sample_rows: int = 8192) -> PartitionIndex:
-    """Index all rows of ``vec_id, embedding``, with a router fitted on at most ``sample_rows`` of them.
+def _per_partition(values: np.ndarray) -> Column:
+    """The one of ``values`` that belongs to a row's ``partition``."""
+    return F.lit(values.astype(np.int64))[F.col("partition")]
+
+
+def _indexed(rows: DataFrame, router: RouterTree) -> PartitionIndex:
+    @F.arrow_udf("int")
+    def home_partition(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.home(as_matrix(embeddings)), pa.int32())
+
+    placed = materialize(rows.withColumn("partition", home_partition("embedding")), "partitioned-vectors")
+    return PartitionIndex(placed, router, _partition_sizes(placed, router.bounds[-1]))
+
+
+def _fit_dividers(index: PartitionIndex, parts: np.ndarray, sample_rows: int) -> dict[int, Router]:
+    """A router for each partition that is to have several ``parts``, fitted in a task on a sample of its rows."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        chosen = sample.sort_by([("draw", "ascending"), ("vec_id", "ascending")])[:sample_rows]
+        weights, bias = fit_router(as_matrix(chosen["embedding"]), parts[chosen["partition"][0].as_py()])
+        return pa.table({"partition": chosen["partition"][:1], "weights": [weights.ravel()], "bias": [bias]})
+
+    drawn = index.rows.withColumn("draw", F.pmod(F.xxhash64("vec_id", "partition"), _per_partition(index.sizes)))
+    samples = drawn.where((_per_partition(parts) > 1) & (F.col("draw") < sample_rows)).groupBy("partition")
+    fitted = samples.applyInArrow(fit, "partition int, weights array<double>, bias array<double>").toArrow()
+    return {
+        int(partition): Router(weights.reshape(-1, len(bias)), bias)
+        for partition, weights, bias in zip(*(column.to_numpy() for column in fitted.columns), strict=True)
+    }
+
+
+def build_index(
+    vectors: DataFrame, partitions: int = 128, sample_rows: int = 8192, partition_rows: int = 4096
+) -> PartitionIndex:
+    """Index all rows of ``vec_id, embedding``, with routers that are each fitted on at most ``sample_rows`` of them.
+
+    One router makes up to ``partitions`` regions. Each is divided into as many parts as hold ``partition_rows``,
+    but again into ``partitions`` at most. So the routers, which every task gets, weigh no more than
+    ``partitions * (partitions + 1)`` vectors; beyond that the partitions grow, and are searched in more tiles.
 
     A row takes no part if its id is null, or its vector is null, empty or zero, has a null or non-finite component
     or differs from the commonest length. An id that repeats counts once. Other columns are ignored.
@@ -65,14 +102,10 @@ def build_index(vectors: DataFrame, partitions: int = 128, sample_rows: int = 81
     dimensions = commonest["length"] if commonest else 1
     rows = _usable(vectors, dimensions)
     sample = hashed_sample(rows, "vec_id", sample_rows).toArrow()["embedding"]
-    router = fit_router(as_matrix(sample) if len(sample) else np.zeros((1, dimensions)), partitions)
-
-    @F.arrow_udf("int")
-    def likeliest_partition(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.logits(as_matrix(embeddings)).argmax(axis=1), pa.int32())
-
-    placed = materialize(_once(rows).withColumn("partition", likeliest_partition("embedding")), "partitioned-vectors")
-    return PartitionIndex(placed, router, _partition_sizes(placed, len(router.bias)))
+    top = fit_router(as_matrix(sample) if len(sample) else np.zeros((1, dimensions)), partitions)
+    regions = _indexed(_once(rows), RouterTree.over(top, {}))
+    dividers = _fit_dividers(regions, np.minimum(-(-regions.sizes // partition_rows), partitions), sample_rows)
+    return _indexed(regions.rows, RouterTree.over(top, dividers)) if dividers else regions
 
 
 def _nearest_in_tile(queries: pa.Table, rows: pa.Table, count: int) -> pa.Table:
@@ -104,7 +137,7 @@ def _ranked(candidates: DataFrame, count: int) -> DataFrame:
 
 def recall_by_probes(index: PartitionIndex, queries: DataFrame, count: int, audit_rows: int = 256) -> np.ndarray:
     """The recall with 1, 2, ... probes, from the true neighbours among all rows of at most ``audit_rows`` queries."""
-    usable = _once(_usable(queries, len(index.router.weights)))
+    usable = _once(_usable(queries, index.router.dimensions))
     audited = hashed_sample(usable, "vec_id", audit_rows).toArrow().sort_by("vec_id")
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,14 +147,14 @@ def recall_by_probes(index: PartitionIndex, queries: DataFrame, count: int, audi
     truth = _ranked(index.rows.mapInArrow(brute_force, CANDIDATES), count).toArrow()
     if not len(truth):
         return np.ones(len(index.sizes))
-    turn = np.argsort(np.argsort(-index.router.logits(as_matrix(audited["embedding"])), kind="stable"))
+    turn = np.argsort(index.router.ranking(as_matrix(audited["embedding"])))
     needed = turn[np.searchsorted(audited["vec_id"], truth["query_id"]), truth["partition"].to_numpy()]
     return np.bincount(needed, minlength=len(index.sizes)).cumsum() / len(truth)
 
 
 def _tiled(rows: DataFrame, own: str, own_blocks: np.ndarray, other: str, other_blocks: np.ndarray) -> DataFrame:
     """Put each row into one of its partition's blocks on its ``own`` side, and repeat it for each on the ``other``."""
-    ours, theirs = (F.lit(blocks.astype(np.int32))[F.col("partition")] for blocks in (own_blocks, other_blocks))
+    ours, theirs = _per_partition(own_blocks), _per_partition(other_blocks)
     return (
         rows.where(theirs > 0)
         .withColumn(own, F.pmod(F.hash("vec_id"), ours))
@@ -136,13 +169,17 @@ def search(index: PartitionIndex, queries: DataFrame, count: int, probes: int) -
     """
     router, sizes = index.router, index.sizes
 
-    @F.arrow_udf("array<int>")
-    def likely_partitions(embeddings: pa.Array) -> pa.Array:
-        order = np.argsort(-router.logits(as_matrix(embeddings)), kind="stable")
-        is_probed = (np.arange(len(sizes)) < probes) | (sizes[order].cumsum(axis=1) - sizes[order] <= count)
-        return pa.ListArray.from_arrays(offsets(is_probed.sum(axis=1)), order[is_probed].astype(np.int32))
-
-    asked = _once(_usable(queries, len(router.weights))).withColumn("partition", likely_partitions("embedding"))
+    def with_likely_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), QUERIES_PER_STEP):
+                some = batch.slice(start, QUERIES_PER_STEP)
+                order = router.ranking(as_matrix(some["embedding"]))
+                is_probed = (np.arange(len(sizes)) < probes) | (sizes[order].cumsum(axis=1) - sizes[order] <= count)
+                probed = pa.ListArray.from_arrays(offsets(is_probed.sum(axis=1)), order[is_probed].astype(np.int32))
+                yield some.append_column("partition", probed)
+
+    usable = _once(_usable(queries, router.dimensions))
+    asked = usable.mapInArrow(with_likely_partitions, usable.selectExpr("*", "NULL::array<int> AS partition").schema)
     routed = materialize(asked, "routed-queries").withColumn("partition", F.explode("partition"))
     query_blocks = np.ceil(_partition_sizes(routed, len(sizes)) / TILE_ROWS)
     # No classifier can part copies, so their partition is cut down to about the size of the others.

@@ -1,11 +1,12 @@
 """Learning a partition of space from a bounded sample (Dong et al., "Learning space partitions for nearest neighbor
-search", 2020): the sample's neighbour graph is cut into balanced parts, and a classifier learns to name them."""
+search", 2020): the sample's neighbour graph is cut into balanced parts, and a classifier learns to name them.
+A second level of such classifiers divides the parts that hold many rows."""
 
 from typing import NamedTuple
 
 import numpy as np
 
-from tallyweir.llm.arrays import places
+from tallyweir.llm.arrays import offsets, places
 from tallyweir.llm.vectors import cluster_centres, smallest_columns, squared_distances
 
 GRAPH_DEGREE = 10
@@ -26,6 +27,48 @@ class Router(NamedTuple):
         """For each point and partition, a number that rises with the partition's probability."""
         return points @ self.weights + self.bias
 
+    def log_chances(self, points: np.ndarray) -> np.ndarray:
+        """For each point and partition, the logarithm of the partition's probability."""
+        logits = self.logits(points)
+        return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+
+
+class RouterTree(NamedTuple):
+    """A router to regions, and for each region one to its partitions, which are numbered region by region."""
+
+    top: Router
+    below: list[Router]
+
+    @classmethod
+    def over(cls, top: Router, dividers: dict[int, Router]) -> "RouterTree":
+        """The tree in which each region without a router of its own is one partition."""
+        undivided = Router(np.zeros((len(top.weights), 1)), np.zeros(1))
+        return cls(top, [dividers.get(region, undivided) for region in range(len(top.bias))])
+
+    @property
+    def dimensions(self) -> int:
+        return len(self.top.weights)
+
+    @property
+    def bounds(self) -> np.ndarray:
+        """The first partition of each region, and at last the number of partitions."""
+        return offsets(np.array([len(router.bias) for router in self.below]))
+
+    def home(self, points: np.ndarray) -> np.ndarray:
+        """Each point's likeliest partition within its likeliest region."""
+        regions = self.top.logits(points).argmax(axis=1)
+        partitions = self.bounds[regions]
+        for region in np.unique(regions):
+            partitions[regions == region] += self.below[region].logits(points[regions == region]).argmax(axis=1)
+        return partitions
+
+    def ranking(self, points: np.ndarray) -> np.ndarray:
+        """For each point all partitions: its home, where its copies are, and then the most probable first."""
+        regions = self.top.log_chances(points)
+        chances = np.hstack([regions[:, [at]] + router.log_chances(points) for at, router in enumerate(self.below)])
+        chances[np.arange(len(points)), self.home(points)] = np.inf
+        return np.argsort(-chances, kind="stable")
+
 
 def neighbour_graph(points: np.ndarray) -> np.ndarray:
     """Each point's nearest points, itself included."""

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyweir.llm import neighbours
-from tallyweir.llm.neighbours import build_index, nearest_neighbours, recall_by_probes
+from tallyweir.llm.neighbours import build_index, nearest_neighbours, recall_by_probes, search
 from tallyweir.llm.partition_router import IMBALANCE, balanced_partition, neighbour_graph
 from tallyweir.llm.queries import embedding_neighbours
 from tests.llm.support import embeddings, sample_rows, unusable_vectors, with_clashes
@@ -50,6 +50,16 @@ def test_clustered_vectors_need_few_probes(spark, clustered):
     assert recall_by_probes(index, vectors, 10)[2] >= 0.95
 
 
+def test_crowded_regions_are_divided_and_every_row_can_still_be_found(spark, clustered):
+    points = dict(enumerate([*clustered.tolist(), *[clustered[0].tolist()] * 100]))
+    vectors = embeddings(spark, points.items())
+    index = build_index(vectors, partitions=6, sample_rows=200, partition_rows=40)
+    assert (index.sizes.sum(), len(index.sizes) >= 24) == (len(points), True)
+    assert recall_by_probes(index, vectors, 10)[3] >= 0.95
+    found = answers(search(index, vectors.where("vec_id < 200"), 10, probes=len(index.sizes)))
+    assert found == {query: by_distance(points, query)[:10] for query in range(200)}
+
+
 def test_parts_are_balanced_and_cut_few_edges(clustered):
     graph = neighbour_graph(clustered)
     parts = balanced_partition(clustered, graph, 10)
