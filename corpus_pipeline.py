@@ -12,7 +12,7 @@ from tallyweir.llm.language import keep_identified, learn_profiles
 from tallyweir.llm.mixing import mix_sources
 from tallyweir.llm.pii import redact_personal_data
 from tallyweir.llm.queries import SOURCE_WEIGHTS, packing_layout, read_corpus_table
-from tallyweir.workspace import materialize
+from tallyweir.workspace import temporary_folder, temporary_tables, write_and_read
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's ``documents``. Each result is written to the shared folder and read back."""
+    """Apply the stages to a data folder's ``documents``.
+
+    Each result is written to the shared folder and read back, and the stage's intermediate tables are then removed.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = temporary_folder(spark, name)
+        with temporary_tables():
+            docs = write_and_read(stage(spark, docs, sf_dir), folder)
     return docs
