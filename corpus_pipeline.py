@@ -1,19 +1,25 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns of ``documents``.
+columns of ``documents``. Run as a script, it writes the sequences' token ids to a new Parquet folder.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.llm.jaccard_join import drop_near_duplicates
 from tallyweir.llm.language import keep_identified, learn_profiles
 from tallyweir.llm.mixing import mix_sources
+from tallyweir.llm.packing import assemble_sequences, pack_documents, tokenizer_file
 from tallyweir.llm.pii import redact_personal_data
-from tallyweir.llm.queries import SOURCE_WEIGHTS, packing_layout, read_corpus_table
+from tallyweir.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, TOKENIZER, packing_layout, read_corpus_table
 from tallyweir.workspace import temporary_folder, temporary_tables, write_and_read
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages from its ``lang`` column, and drop the documents that fit none of them."""
@@ -49,14 +55,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's ``documents``.
-
-    Each result is written to the shared folder and read back, and the stage's intermediate tables are then removed.
-    """
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[Stage]) -> DataFrame:
+    """Write each stage's result to the shared folder and read it back, then remove its intermediate tables."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         folder = temporary_folder(spark, name)
         with temporary_tables():
             docs = write_and_read(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to a data folder's ``documents``, and return where each piece of each document lies."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str, pad_id: int = 0) -> None:
+    """Like ``run``, but carry the token ids through packing, and write one row per sequence to ``output``.
+
+    The rows are those of ``assemble_sequences``. The folder must be new, and no intermediate table is left.
+    """
+    with temporary_tables():
+        pieces = pack_documents(_apply(spark, sf_dir, STAGES[:-1]), tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
+        assemble_sequences(pieces, pad_id).write.parquet(output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token id that fills up a sequence")
+    given = parser.parse_args(arguments)
+    write_sequences(SparkSession.builder.getOrCreate(), given.data_dir, given.output, given.pad_id)
+
+
+if __name__ == "__main__":
+    main()
