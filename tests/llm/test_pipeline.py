@@ -3,10 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallyweir.llm.packing import tokenizer_file
+from tallyweir.llm.queries import END_OF_DOCUMENT, TOKENIZER
 from tests.llm.support import documents, with_clashes
 
 SYLLABLES = ["an", "er", "in", "on", "re", "sh", "st", "th"]
@@ -59,5 +63,25 @@ def test_each_stage_takes_effect_on_all_that_the_one_before_kept(run):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == copies
 
 
+def test_the_script_writes_the_token_ids_of_the_cleaned_documents(spark, tmp_path):
+    rng, pad_id = random.Random(9), 49_407
+    texts = [f"{prose(rng, 30)} ann@example.org" for _ in range(6)]
+    rows = [(number, text, "xx", "a") for number, text in enumerate([*texts, *texts, *texts, "12 34"])]
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences"), f"--pad-id={pad_id}"])
+
+    written = Counter()
+    for sequence in spark.read.parquet(str(tmp_path / "sequences")).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert set(ids[sequence.tokens :]) <= {pad_id}
+        written.update(ids[: sequence.tokens])
+    cleaned = docs.where("doc_id < 6").withColumn("text", F.replace("text", F.lit("ann@example.org"), F.lit("[EMAIL]")))
+    mixed = [row.text for row in corpus_pipeline.mix(spark, cleaned, str(tmp_path)).collect()]
+    encoded = Tokenizer.from_file(tokenizer_file(TOKENIZER)).encode_batch(mixed, add_special_tokens=False)
+    assert len(mixed) >= len(texts)
+    assert written == Counter(token for text in encoded for token in [*text.ids, END_OF_DOCUMENT])
+
+
 def test_an_empty_corpus_passes_through_every_stage(run):
     assert run([]) == [[]] * 6
