@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.filesystem import FileSystem
 from tallyweir.functions.clock import floor_time
+from tallyweir.functions.text import byte_length
 from tallyweir.operators import sketches, words
 from tallyweir.operators.records import count_records
+from tallyweir.operators.sizing import sized_shuffles
 from tallyweir.reporting import to_console
 from tallyweir.sources import RecordSource, Topics
 from tallyweir.stores import Combine, FolderStore, Store, Table, Transaction, scratch_store
@@ -20,6 +22,9 @@ from tallyweir.streaming.exactly_once import run_exactly_once
 from tallyweir.streaming.runner import Sink
 from tallyweir.streaming.views import RunningView, StreamView
 
+# Counted words take some twenty times the bytes of their text in a task's memory.
+TEXT_BYTES_PER_TASK = 16 * 2**20
+
 ADD_COUNTS = Combine(word_count="sum")
 COUNTS = "word string, word_count bigint"
 # The state of Spark's frequent-items aggregates.
@@ -38,6 +43,16 @@ HOURLY_WORDS = Table("hourly_words", f"topic string, hour_start timestamp_ntz, {
 WORD_SUMMARY = Table("word_summary", f"topic string, total_words bigint, sketch {SKETCH}")
 
 
+class WordCountView(StreamView):
+    """A view that counts every word. A batch with more text is given more tasks, not larger ones."""
+
+    def absorb(self, batch: DataFrame, transaction: Transaction, ordered: bool) -> None:
+        # Spark's estimate won't do: it has none for a broker's batch, and only the compressed size for files.
+        text_bytes = batch.agg(F.sum(byte_length("payload"))).first()[0] or 0
+        with sized_shuffles(batch.sparkSession, text_bytes, TEXT_BYTES_PER_TASK):
+            super().absorb(batch, transaction, ordered)
+
+
 @dataclass(frozen=True)
 class BatchWordCounts(StreamView):
     """Word counts per ``interval`` seconds of append time. Nothing carries over from one to the next."""
@@ -56,7 +71,7 @@ class BatchWordCounts(StreamView):
 
 
 @dataclass(frozen=True)
-class WordExport(StreamView):
+class WordExport(WordCountView):
     """Publishes all word counts of each ``interval`` seconds of append time, and lists those batches."""
 
     interval: float = 2
@@ -68,7 +83,7 @@ class WordExport(StreamView):
         counts = words.batch_word_counts(records, self.interval).withColumn("batch_date", F.to_date("batch_time"))
         timed = records.withColumn("batch_time", floor_time("append_time", self.interval))
         sizes = count_records(timed, ["batch_time"], "record_count")
-        transaction.add_all({EXPORTED_WORDS: counts, EXPORTED_BATCHES: sizes})
+        transaction.add_all({EXPORTED_WORDS: counts, EXPORTED_BATCHES: sizes}, merged=True)
 
     def report(self, tables: Transaction) -> DataFrame:
         figures = F.count("*").alias("distinct_words"), F.sum("word_count").alias("total_words")

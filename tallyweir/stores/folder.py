@@ -62,21 +62,25 @@ class Transaction:
         self._tables[table.name] = {}
         return self.add(table, rows)
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Upsert or append ``rows``, as the table's merge rule says, and return them as written."""
+    def add(self, table: Table, rows: DataFrame, *, merged: bool = False) -> DataFrame:
+        """Upsert or append ``rows``, as the table's merge rule says, and return them as written.
+
+        Set ``merged`` if ``rows`` have one row per key already. Folding them again would change nothing, and make
+        each task hold its keys twice more.
+        """
         segments = self._tables.setdefault(table.name, {})
-        added = self._write(table, rows)
+        added = self._write(table, table.conform(rows) if merged else table.merged(rows))
         segments[added] = tier = 0
         while table.merge and len(peers := [name for name in segments if segments[name] == tier]) >= FAN_IN:
             tier += 1
-            segments[self._write(table, self._scan(table, peers))] = tier
+            segments[self._write(table, table.merged(self._scan(table, peers)))] = tier
             for name in peers:
                 del segments[name]
         return self._scan(table, [added])
 
-    def add_all(self, additions: Mapping[Table, DataFrame]) -> None:
+    def add_all(self, additions: Mapping[Table, DataFrame], *, merged: bool = False) -> None:
         """Add to several tables at once."""
-        together(self._spark, *(partial(self.add, table, rows) for table, rows in additions.items()))
+        together(self._spark, *(partial(self.add, table, rows, merged=merged) for table, rows in additions.items()))
 
     def manifest(self) -> dict:
         return {"tables": self._tables, "marks": self.marks}
@@ -93,7 +97,7 @@ class Transaction:
         folder = self._folder(table.name, segment)
         self.written.append(folder)
         # Without the hint, every task would write a file into every one of the table's folders.
-        dealt = table.merged(rows).hint("rebalance", *table.partition_by) if table.partition_by else table.merged(rows)
+        dealt = rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
         dealt.write.partitionBy(*table.partition_by).parquet(folder)
         return segment
 
