@@ -14,6 +14,7 @@ from tallyweir.functions.text import byte_length
 from tallyweir.operators import sketches, words
 from tallyweir.operators.records import count_records
 from tallyweir.operators.sizing import sized_shuffles
+from tallyweir.operators.slices import RECORD_BYTES
 from tallyweir.reporting import to_console
 from tallyweir.sources import RecordSource, Topics
 from tallyweir.stores import Combine, FolderStore, Store, Table, Transaction, scratch_store
@@ -48,7 +49,7 @@ class WordCountView(StreamView):
 
     def absorb(self, batch: DataFrame, transaction: Transaction, ordered: bool) -> None:
         # Spark's estimate won't do: it has none for a broker's batch, and only the compressed size for files.
-        text_bytes = batch.agg(F.sum(byte_length("payload"))).first()[0] or 0
+        text_bytes = batch.agg(F.sum(byte_length("payload") + RECORD_BYTES)).first()[0] or 0
         with sized_shuffles(batch.sparkSession, text_bytes, TEXT_BYTES_PER_TASK):
             super().absorb(batch, transaction, ordered)
 

@@ -1,6 +1,7 @@
 """What one task of a word count holds must not grow with the text."""
 
 import re
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from tallyweir.operators import sizing
 from tallyweir.sources import FileSource
 from tallyweir.stores import FolderStore
 from tallyweir.stores.folder import FAN_IN
-from tests.support import all_plans, deliver, frame, record, rows_of
+from tests.support import NOON, all_plans, deliver, frame, record, rows_of
 
 VIEWS = {
     "export": (words.WordExport(), words.EXPORTED_WORDS),
@@ -38,6 +39,18 @@ def test_much_text_is_counted_in_more_tasks_than_the_session_has(plain_session,
     assert plain_session.conf.get("spark.sql.shuffle.partitions") == "1"
 
 
+def test_many_empty_records_are_exported_by_several_tasks(plain_session, tmp_path, monkeypatch):
+    monkeypatch.setattr(words, "TEXT_BYTES_PER_TASK", 4096)
+    plain_session.conf.set("spark.sql.shuffle.partitions", "1")
+    times = [NOON + timedelta(seconds=2 * number) for number in range(1000)]
+    deliver(tmp_path / "inbox", [record(offset, "", at=time) for offset, time in enumerate(times)])
+    source = FileSource(plain_session, str(tmp_path / "inbox"))
+    listing = words.start_word_export(source, None, str(tmp_path), drain=True).result()
+    loads = [pq.read_metadata(path).num_rows for path in (tmp_path / words.EXPORTED_WORDS.name).rglob("*.parquet")]
+    assert max(loads) < len(times) / 3
+    assert set(rows_of(listing)) == {(time, 1, 1, 1) for time in times}
+
+
 @pytest.mark.parametrize("name", VIEWS)
 def test_words_are_held_once_on_either_side_of_their_shuffle(spark, tmp_path, name):
     deliver(tmp_path, [record(0, "a b a")])
