@@ -1,6 +1,7 @@
 """Word counts over text topics, under each delivery guarantee."""
 
 import datetime
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -44,18 +45,23 @@ HOURLY_WORDS = Table("hourly_words", f"topic string, hour_start timestamp_ntz, {
 WORD_SUMMARY = Table("word_summary", f"topic string, total_words bigint, sketch {SKETCH}")
 
 
+def _sized_for_text(batch: DataFrame) -> AbstractContextManager[None]:
+    """Within a ``with`` block, give a micro-batch with more text more tasks, not larger ones."""
+    # Spark's estimate won't do: it has none for a broker's batch, and only the compressed size for files.
+    text_bytes = batch.agg(F.sum(byte_length("payload") + RECORD_BYTES)).first()[0] or 0
+    return sized_shuffles(batch.sparkSession, text_bytes, TEXT_BYTES_PER_TASK)
+
+
 class WordCountView(StreamView):
-    """A view that counts every word. A batch with more text is given more tasks, not larger ones."""
+    """A view that counts every word, in as many tasks as each batch's text needs."""
 
     def absorb(self, batch: DataFrame, transaction: Transaction, ordered: bool) -> None:
-        # Spark's estimate won't do: it has none for a broker's batch, and only the compressed size for files.
-        text_bytes = batch.agg(F.sum(byte_length("payload") + RECORD_BYTES)).first()[0] or 0
-        with sized_shuffles(batch.sparkSession, text_bytes, TEXT_BYTES_PER_TASK):
+        with _sized_for_text(batch):
             super().absorb(batch, transaction, ordered)
 
 
 @dataclass(frozen=True)
-class BatchWordCounts(StreamView):
+class BatchWordCounts(WordCountView):
     """Word counts per ``interval`` seconds of append time. Nothing carries over from one to the next."""
 
     interval: float
@@ -65,7 +71,7 @@ class BatchWordCounts(StreamView):
     columns = ("payload", "append_time")
 
     def fold(self, records: DataFrame, transaction: Transaction) -> None:
-        self.sink(transaction.add(BATCH_WORDS, words.batch_word_counts(records, self.interval)))
+        self.sink(transaction.add(BATCH_WORDS, words.batch_word_counts(records, self.interval), merged=True))
 
     def report(self, tables: Transaction) -> DataFrame:
         return tables.read(BATCH_WORDS)
@@ -93,7 +99,7 @@ class WordExport(WordCountView):
 
 
 @dataclass(frozen=True)
-class SummedWordCounts(StreamView):
+class SummedWordCounts(WordCountView):
     """The sum of all batches' word counts."""
 
     sink: Sink = to_console
@@ -102,14 +108,14 @@ class SummedWordCounts(StreamView):
     columns = ("payload",)
 
     def fold(self, records: DataFrame, transaction: Transaction) -> None:
-        self.sink(transaction.add(GROUP_WORDS, words.word_counts(records)))
+        self.sink(transaction.add(GROUP_WORDS, words.word_counts(records), merged=True))
 
     def report(self, tables: Transaction) -> DataFrame:
         return tables.read(GROUP_WORDS)
 
 
 @dataclass(frozen=True)
-class TopWords(StreamView):
+class TopWords(WordCountView):
     """The ``limit`` most frequent words of each topic and hour. Late records still change their hour."""
 
     limit: int = 10
@@ -118,7 +124,7 @@ class TopWords(StreamView):
     columns = ("payload", "append_time")
 
     def fold(self, records: DataFrame, transaction: Transaction) -> None:
-        transaction.add(HOURLY_WORDS, words.hourly_word_counts(records, ["topic"]))
+        transaction.add(HOURLY_WORDS, words.hourly_word_counts(records, ["topic"]), merged=True)
 
     def report(self, tables: Transaction) -> DataFrame:
         return words.top_words(tables.read(HOURLY_WORDS), ["topic", "hour_start"], self.limit)
@@ -232,6 +238,7 @@ def start_word_totals(
         topics,
         store,
         lambda records, _ranges: {WORD_TOTALS: words.word_counts(records, ["topic"])},
+        around=_sized_for_text,
         interval=interval,
         drain=drain,
     )

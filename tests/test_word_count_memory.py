@@ -16,6 +16,9 @@ from tests.support import NOON, all_plans, deliver, frame, record, rows_of
 
 VIEWS = {
     "export": (words.WordExport(), words.EXPORTED_WORDS),
+    "batches": (words.BatchWordCounts(2), words.BATCH_WORDS),
+    "summed": (words.SummedWordCounts(), words.GROUP_WORDS),
+    "hourly": (words.TopWords(), words.HOURLY_WORDS),
 }
 LONG_WORDS = 4000
 
@@ -39,6 +42,15 @@ def test_much_text_is_counted_in_more_tasks_than_the_session_has(plain_session,
     assert plain_session.conf.get("spark.sql.shuffle.partitions") == "1"
 
 
+def test_word_totals_are_counted_in_more_tasks_than_the_session_has(plain_session, long_text, tmp_path):
+    plain_session.conf.set("spark.sql.shuffle.partitions", "1")
+    source, store = FileSource(plain_session, long_text, ordered=True), FolderStore(plain_session, str(tmp_path))
+    words.start_word_totals(source, None, store, drain=True).awaitTermination()
+    loads = [pq.read_metadata(path).num_rows for path in (tmp_path / words.WORD_TOTALS.name).rglob("*.parquet")]
+    assert max(loads) < LONG_WORDS / 3
+    assert sum(loads) == store.read(words.WORD_TOTALS).agg(F.sum("word_count")).first()[0] == LONG_WORDS
+
+
 def test_many_empty_records_are_exported_by_several_tasks(plain_session, tmp_path, monkeypatch):
     monkeypatch.setattr(words, "TEXT_BYTES_PER_TASK", 4096)
     plain_session.conf.set("spark.sql.shuffle.partitions", "1")
