Read all passing topics in one stream in fail_on_lost_positions

Symptom: fail_on_lost_positions read its records about eleven times over, and each further topic added three more passes.
Evidence: every topic had a stream of its own, whose ranges, totals and tallies each scanned the unread records of all topics: nine scans of 1,751,481 rows for a table of 2,037,272.
Fix: a topic with a lost position still fails alone, with its own error and before anything is committed, and the remaining topics now share one stream; PositionsLost.by_topic says which topics failed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 428 -> 403 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 3.73 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1615 -> 1001 s, shuffle 8.13 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 54.22 -> 22.99 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 452 -> 333 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 3.73 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,19 +5,17 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.jobs.errors import SlidingErrorCounts, start_error_totals
+from tallyweir.jobs.errors import SlidingErrorCounts, count_topics_strictly, start_error_totals
 from tallyweir.jobs.logs import progress_report
 from tallyweir.models.forecast import forecast_last_day
 from tallyweir.operators import duplicates, error_series, lateness, logs
 from tallyweir.operators.offsets import check_start_offsets, consumed_records, reconcile_offsets
 from tallyweir.operators.records import in_topics
 from tallyweir.operators.totals import audit_totals
-from tallyweir.reporting import logger
 from tallyweir.schemas import PARTITION
 from tallyweir.sources import FileSource
 from tallyweir.sources.tables import archive, read_table
 from tallyweir.stores import ERROR_TOTALS, OFFSETS, FolderStore, Store, maintenance, scratch_database, scratch_store
-from tallyweir.streaming.exactly_once import PositionsLost
 
 DEFAULT_REPAIR_DAY = datetime.date(2024, 3, 4)
 
@@ -68,14 +66,8 @@ def fail_on_lost_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = read_table(spark, data_dir, "saved_offsets")
     windows = source.offset_windows(1, positions=saved)
     with_runs = read_table(spark, data_dir, "log_records").select("topic").distinct().join(saved, "topic", "left_semi")
-    topics, failed = sorted(row.topic for row in with_runs.toLocalIterator()), []
-    for topic in topics:
-        try:
-            for window in windows:
-                start_error_totals(window, [topic], store, strict=True, tallies=True, drain=True).awaitTermination()
-        except PositionsLost as failure:
-            logger.error("the run of %s failed: %s", topic, failure)
-            failed.append(topic)
+    topics = sorted(row.topic for row in with_runs.toLocalIterator())
+    failed = count_topics_strictly(windows, topics, store)
     checked = check_start_offsets(reconcile_offsets(source.listing(topics), saved))
     return in_topics(progress_report(store.snapshot()), topics).join(checked, PARTITION).select(
         *PARTITION,
