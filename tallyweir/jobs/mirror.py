@@ -8,7 +8,6 @@ from tallyweir import schemas
 from tallyweir.operators.groups import GROUP_PARTITION, successful
 from tallyweir.operators.pages import in_offset_order
 from tallyweir.operators.ranges import with_records_below
-from tallyweir.operators.records import count_records
 from tallyweir.operators.sizing import lookup
 from tallyweir.schemas import PARTITION
 from tallyweir.sources import RecordSource, Topics
@@ -33,14 +32,14 @@ def start_mirror(
     and the batch would fail.
     """
 
-    def renumber(records: DataFrame, _ranges: DataFrame) -> dict[Table, DataFrame]:
+    def renumber(records: DataFrame, ranges: DataFrame) -> dict[Table, DataFrame]:
         ranked = lookup(in_offset_order(records).drop("previous"), mirror.read(MIRROR_ENDS), PARTITION, "left")
         return {
             MIRRORED_RECORDS: ranked.withColumn("mirror_offset", F.expr("coalesce(mirror_end, 0) + rank")),
-            MIRROR_ENDS: count_records(records, PARTITION, "mirror_end"),
+            MIRROR_ENDS: ranges.withColumnRenamed("records", "mirror_end"),
         }
 
-    return run_exactly_once(source, topics, mirror, renumber, interval=interval, drain=drain)
+    return run_exactly_once(source, topics, mirror, renumber, counted=True, interval=interval, drain=drain)
 
 
 def translate_positions(mirror: FolderStore, commits: DataFrame) -> DataFrame:
@@ -53,10 +52,12 @@ def translate_positions(mirror: FolderStore, commits: DataFrame) -> DataFrame:
     topics = tables.read(MIRROR_ENDS).agg(F.collect_set("topic")).scalar()
     positions = successful(commits).where(F.array_contains(topics, F.col("topic")))
     placed = with_records_below(
-        positions.select(*GROUP_PARTITION, "committed_offset").distinct(), "committed_offset", copied
-    ).withColumnRenamed("records_below", "mirror_offset")
-    sources = copied.select(*PARTITION, "mirror_offset", F.col("record_offset").alias("source_offset"))
-    return mirror.replace(TRANSLATED_POSITIONS, placed.join(sources, [*PARTITION, "mirror_offset"], "left"))
+        positions.select(*GROUP_PARTITION, "committed_offset").distinct(),
+        "committed_offset",
+        copied,
+        next_record="source_offset",
+    )
+    return mirror.replace(TRANSLATED_POSITIONS, placed.withColumnRenamed("records_below", "mirror_offset"))
 
 
 def mirror_and_translate(source: RecordSource, topics: Topics, commits: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.bitmaps import BLOCK_BITS, bits_from, offset_block
+from tallyweir.functions.bitmaps import BLOCK_BITS, bits_from, first_offset, offset_block
 from tallyweir.operators.pages import record_pages
 from tallyweir.operators.records import offset_bitmaps
 from tallyweir.operators.windows import with_preceding
@@ -68,24 +68,27 @@ def count_in_ranges(bitmaps: DataFrame, ranges: DataFrame) -> DataFrame:
     return blocks.join(touching, [*PARTITION, "_block"]).withColumn("records", F.bit_count(inside)).drop("_block")
 
 
-def with_records_below(marks: DataFrame, offset: str, records: DataFrame) -> DataFrame:
+def with_records_below(marks: DataFrame, offset: str, records: DataFrame, next_record: str | None = None) -> DataFrame:
     """Add ``records_below`` to ``marks``: how many records of the partition lie below column ``offset``.
 
+    ``next_record`` names a further column for the offset of the first record from the mark on, null if there is none.
     Records are reduced to bitmaps, and each mark is sorted in right after the bitmap of its own block.
     """
     mark_block = offset_block(offset)
     events = marks.unionByName(offset_bitmaps(records), allowMissingColumns=True)
     is_mark = F.col("bits").isNull()
     swept = with_preceding(
-        events,
+        events.withColumn("_first", first_offset(F.col("block"), F.col("bits"))),
         PARTITION,
         F.when(is_mark, mark_block * 2 + 1).otherwise(F.col("block") * 2),
+        fill_back="_first" if next_record else None,
         _through_block=(F.sum, F.bit_count("bits").cast("bigint")),
         _nearest=(F.max, F.when(~is_mark, F.struct("block", "bits"))),
     )
     rest_of_block = F.when(
-        F.col("_nearest.block") == mark_block,
-        F.bit_count(F.col("_nearest.bits").bitwiseAND(bits_from(offset))),
+        F.col("_nearest.block") == mark_block, F.col("_nearest.bits").bitwiseAND(bits_from(offset))
     ).otherwise(0)
-    below = F.coalesce(F.col("_through_block") - rest_of_block, F.lit(0))
-    return swept.where(is_mark).select(*marks.columns, below.alias("records_below"))
+    found = [F.coalesce(F.col("_through_block") - F.bit_count(rest_of_block), F.lit(0)).alias("records_below")]
+    if next_record:
+        found.append(F.coalesce(first_offset(mark_block, rest_of_block), "_first").alias(next_record))
+    return swept.where(is_mark).select(*marks.columns, *found)

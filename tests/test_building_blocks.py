@@ -75,6 +75,19 @@ def test_records_below_a_mark_are_counted_exactly(spark, rng, identities):
     )
 
 
+def test_the_next_record_is_found_across_blocks_and_buckets(spark, rng, identities):
+    steps = [-(2**20), -1, 0, 1, 500, 2**20]
+    marks = [("logs", rng.choice([0, 1, 2, None]), row[2] + rng.choice(steps)) for row in identities]
+    marks += [("logs", 0, LOWEST_OFFSET), ("logs", 0, HIGHEST_OFFSET)]
+    found = with_records_below(
+        frame(spark, marks, schemas.POSITIONS), "next_offset", frame(spark, identities, schemas.IDENTITY), "following"
+    )
+    assert rows_of(found.drop("records_below")) == in_order(
+        (*mark, min((row[2] for row in identities if row[1] == mark[1] and row[2] >= mark[2]), default=None))
+        for mark in marks
+    )
+
+
 @pytest.mark.parametrize("bucket_bits", [0, 3, 20])
 def test_preceding_aggregates_do_not_depend_on_the_buckets(spark, rng, bucket_bits):
     rows = [(rng.choice(["a", None]), rng.randint(-50, 50), rng.choice([None, 1, 5, 9])) for _ in range(150)]
