@@ -11,11 +11,13 @@ import threading
 import time
 import uuid
 from collections import deque
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.concurrency import together
 from tallyweir.filesystem import FileSystem
@@ -109,13 +111,22 @@ class Transaction:
         return table.conform(reader.parquet(*(self._folder(table.name, segment) for segment in segments)))
 
 
-def _raise_on_conflict(judged: DataFrame) -> None:
-    failure = judged.where(FAILS).first()
-    if failure:
-        raise PositionConflict(
-            f"the batch doesn't start at the stored position of {failure.topic}/{failure.partition_id}, "
-            f"which is {failure.saved_offset}"
-        )
+@contextmanager
+def _raise_on_conflict(judged: DataFrame) -> Iterator[DataFrame]:
+    """Give a ``with`` block the new positions, whose write fails with ``PositionConflict`` if a range conflicts.
+
+    The write makes the check itself, so the ranges are judged a second time only to explain a failure.
+    """
+    refusal = F.raise_error("a range doesn't start at its stored position")
+    try:
+        yield judged.withColumn("next_offset", F.when(F.expr(FAILS), refusal).otherwise(F.col("next_offset")))
+    except Exception:
+        if failure := judged.where(FAILS).first():
+            raise PositionConflict(
+                f"the batch doesn't start at the stored position of {failure.topic}/{failure.partition_id}, "
+                f"which is {failure.saved_offset}"
+            ) from None
+        raise
 
 
 class FolderStore:
@@ -177,14 +188,12 @@ class FolderStore:
     def commit_batch(self, ranges: DataFrame, results: Mapping[Table, DataFrame], seed: bool = False) -> None:
         """Add ``results`` and move the positions over ``ranges``, all of it or none."""
 
+        def move_positions(transaction: Transaction) -> None:
+            with _raise_on_conflict(judge_ranges(transaction.read(OFFSETS), ranges, seed)) as positions:
+                transaction.replace(OFFSETS, positions)
+
         def change(transaction: Transaction) -> None:
-            judged = judge_ranges(transaction.read(OFFSETS), ranges, seed)
-            together(
-                self.spark,
-                lambda: _raise_on_conflict(judged),
-                lambda: transaction.replace(OFFSETS, judged),
-                lambda: transaction.add_all(results),
-            )
+            together(self.spark, lambda: move_positions(transaction), lambda: transaction.add_all(results))
 
         self.update(change)
 

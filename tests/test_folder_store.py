@@ -5,9 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyweir.filesystem import FileSystem
-from tallyweir.stores import Combine, FolderStore, Table, commit_log, folder
+from tallyweir.stores import OFFSETS, Combine, FolderStore, PositionConflict, Table, commit_log, folder
 from tallyweir.stores.commit_log import CommitLog
-from tests.support import frame, rows_of
+from tests.support import frame, positions, ranges, rows_of, watching_writes
 
 COUNTS = Table("counts", "word string, n bigint", Combine(n="sum"))
 JOURNAL = Table("journal", "word string, n bigint", partition_by=["word"])
@@ -56,6 +56,36 @@ def test_a_failed_transaction_leaves_nothing_behind(spark, tmp_path, counts):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_a_commit_checks_and_moves_the_positions_in_one_job(plain_session, tmp_path):
+    store, context = FolderStore(plain_session, str(tmp_path)), plain_session.sparkContext
+    store.replace(OFFSETS, positions(plain_session, {0: 2, 1: 7}))
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        store.commit_batch(ranges(plain_session, {0: (2, 5)}), {})
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(store.read(OFFSETS)) == [("logs", 0, 5), ("logs", 1, 7)]
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) == 1
+
+
+@pytest.mark.parametrize("partition, saved", [(1, 7), (2, None), (None, None)])
+def test_a_conflict_names_its_partition_and_commits_nothing(spark, tmp_path, counts, partition, saved):
+    store = FolderStore(spark, str(tmp_path))
+    store.replace(OFFSETS, positions(spark, {0: 2, 1: 7}))
+    with pytest.raises(PositionConflict, match=f"position of logs/{partition}, which is {saved}"):
+        store.commit_batch(ranges(spark, {0: (2, 5), partition: (4, 7)}), {COUNTS: counts(a=1)})
+    assert rows_of(store.read(OFFSETS)) == [("logs", 0, 2), ("logs", 1, 7)]
+    assert rows_of(store.read(COUNTS)) == store.unused_folders() == []
+
+
+def test_a_failed_write_of_positions_is_not_taken_for_a_conflict(spark, tmp_path):
+    def fail(_rows):
+        raise OSError("made-up failure")
+
+    with watching_writes(fail), pytest.raises(OSError, match="made-up"):
+        FolderStore(spark, str(tmp_path)).commit_batch(ranges(spark, {0: (2, 5)}), {}, seed=True)
+
+
 def test_the_loser_of_a_race_starts_again_from_the_winners_tables(spark, tmp_path, counts):
     store, rival = FolderStore(spark, str(tmp_path)), FolderStore(spark, str(tmp_path))
     seen = []
