@@ -56,6 +56,7 @@ def translate_positions(mirror: FolderStore, commits: DataFrame) -> DataFrame:
         "committed_offset",
         copied,
         next_record="source_offset",
+        staged=True,
     )
     return mirror.replace(TRANSLATED_POSITIONS, placed.withColumnRenamed("records_below", "mirror_offset"))
 

@@ -8,6 +8,7 @@ from tallyweir.operators.pages import record_pages
 from tallyweir.operators.records import offset_bitmaps
 from tallyweir.operators.windows import with_preceding
 from tallyweir.schemas import PARTITION
+from tallyweir.workspace import materialize
 
 # A cell of the grid at scale s holds 2**s blocks. Each scale is 256 times coarser than the one before.
 SCALE_STEP = 8
@@ -68,14 +69,18 @@ def count_in_ranges(bitmaps: DataFrame, ranges: DataFrame) -> DataFrame:
     return blocks.join(touching, [*PARTITION, "_block"]).withColumn("records", F.bit_count(inside)).drop("_block")
 
 
-def with_records_below(marks: DataFrame, offset: str, records: DataFrame, next_record: str | None = None) -> DataFrame:
+def with_records_below(
+    marks: DataFrame, offset: str, records: DataFrame, next_record: str | None = None, *, staged: bool = False
+) -> DataFrame:
     """Add ``records_below`` to ``marks``: how many records of the partition lie below column ``offset``.
 
     ``next_record`` names a further column for the offset of the first record from the mark on, null if there is none.
     Records are reduced to bitmaps, and each mark is sorted in right after the bitmap of its own block.
+    The bitmaps are used twice. ``staged`` writes them first, for records whose scan Spark would otherwise repeat.
     """
     mark_block = offset_block(offset)
-    events = marks.unionByName(offset_bitmaps(records), allowMissingColumns=True)
+    bitmaps = offset_bitmaps(records)
+    events = marks.unionByName(materialize(bitmaps, "offset-bitmaps") if staged else bitmaps, allowMissingColumns=True)
     is_mark = F.col("bits").isNull()
     swept = with_preceding(
         events.withColumn("_first", first_offset(F.col("block"), F.col("bits"))),
@@ -83,10 +88,12 @@ def with_records_below(marks: DataFrame, offset: str, records: DataFrame, next_r
         F.when(is_mark, mark_block * 2 + 1).otherwise(F.col("block") * 2),
         fill_back="_first" if next_record else None,
         _through_block=(F.sum, F.bit_count("bits").cast("bigint")),
-        _nearest=(F.max, F.when(~is_mark, F.struct("block", "bits"))),
+        # The maximum of a struct of both would make Spark sort all the rows that it aggregates.
+        _nearest_block=(F.max, F.col("block")),
+        _nearest_bits=(lambda bits: F.max_by(bits, "_nearest_block"), F.col("bits")),
     )
     rest_of_block = F.when(
-        F.col("_nearest.block") == mark_block, F.col("_nearest.bits").bitwiseAND(bits_from(offset))
+        F.col("_nearest_block") == mark_block, F.col("_nearest_bits").bitwiseAND(bits_from(offset))
     ).otherwise(0)
     found = [F.coalesce(F.col("_through_block") - F.bit_count(rest_of_block), F.lit(0)).alias("records_below")]
     if next_record:

@@ -40,6 +40,7 @@ def test_translating_reads_the_mirror_once_and_joins_nothing(plain_session, tmp_
     plans = all_plans(lambda: translate_positions(mirror, commits))
     assert len(re.findall(r"FileScan parquet \[[^]]*record_offset", plans)) == 1
     assert "Join" not in plans
+    assert "SortAggregate" not in plans
 
 
 def test_nulls_repeats_and_holes_are_translated(spark, tmp_path):
